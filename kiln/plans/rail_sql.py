@@ -36,3 +36,6 @@ SELECT train_number, station_name, arrival_time, departure_time, count(*) AS mes
 FROM decoded
 WHERE valid AND train_number IS NOT NULL AND station_name IS NOT NULL AND arrival_time IS NOT NULL
 GROUP BY train_number, station_name, arrival_time, departure_time"""
+
+RAIL_STREAM_RESTART_SQL = DECODED + """
+SELECT partition, "offset", train_number, station_name, arrival_time, departure_time FROM decoded"""

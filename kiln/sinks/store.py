@@ -2,7 +2,8 @@
 
 Parquet folders cannot be updated in place, and overwriting a folder while a
 job still reads it destroys it.  So every write goes to a fresh folder, and a
-numbered commit file then names the current folder of every table.  Readers
+numbered commit file then names the current folders of every table (a
+rewrite replaces a table's folders, an append adds one).  Readers
 follow the newest commit, which makes a run that stages several tables show
 all of them at once or none of them.  A crash between staging and the commit
 leaves the previous state visible; rerunning the idempotent load repairs it.
@@ -43,8 +44,8 @@ class TableStore:
         nums = [int(n.split(".")[0]) for n in names if n.endswith(".json")]
         return max(nums, default=0)
 
-    def tables(self, version: int | None = None) -> dict[str, str]:
-        """Folder of each table as of ``version`` (default: newest)."""
+    def tables(self, version: int | None = None) -> dict[str, list[str]]:
+        """Folders of each table as of ``version`` (default: newest)."""
         v = self.version() if version is None else version
         if v == 0:
             return {}
@@ -54,10 +55,15 @@ class TableStore:
         finally:
             stream.close()
 
-    def publish(self, staged: dict[str, str]) -> int:
-        """Make the staged folders current, all in one commit."""
+    def publish(self, staged: dict[str, str], appended: dict[str, str] | None = None) -> int:
+        """Make the staged folders current, all in one commit.
+
+        ``staged`` folders replace their tables; ``appended`` folders are
+        added to their tables' existing folders."""
         current = self.tables()
-        current.update(staged)
+        current.update({name: [folder] for name, folder in staged.items()})
+        for name, folder in (appended or {}).items():
+            current[name] = current.get(name, []) + [folder]
         v = self.version() + 1
         out = self._fs.create(self._Path(f"{self.root}/{COMMITS}/{v:020d}.json"), False)
         try:
@@ -78,13 +84,13 @@ class TableStore:
 
     def read(self, name: str, schema: str | None = None, version: int | None = None) -> DataFrame:
         """Current contents of ``name``; an empty frame of ``schema`` if absent."""
-        folder = self.tables(version).get(name)
-        if folder is None:
+        folders = self.tables(version).get(name)
+        if folders is None:
             if schema is None:
                 raise KeyError(name)
             return self.spark.createDataFrame([], schema)
         reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(folder)
+        return reader.parquet(*folders)
 
     def create_if_absent(self, schemas: dict[str, str]) -> None:
         """Publish empty tables for every name in ``schemas`` not yet present."""
@@ -93,6 +99,10 @@ class TableStore:
         if missing:
             self.publish({n: self.stage(n, self.spark.createDataFrame([], s)) for n, s in missing.items()})
 
+    def append(self, rows: dict[str, DataFrame]) -> int:
+        """Add rows to tables without rewriting them, in one commit."""
+        return self.publish({}, {name: self.stage(name, df) for name, df in rows.items()})
+
     def replace(self, name: str, df: DataFrame) -> DataFrame:
         """Stage and publish ``df`` as the whole new content of ``name``."""
         self.publish({name: self.stage(name, df)})
