@@ -48,3 +48,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(p))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy per-row work (document parsing) at least one task per
+    core.  A scan of a few large files can yield fewer partitions than the
+    cluster has cores; only then are the rows redistributed round-robin.
+    Wide scans are left as they are, so no shuffle is added at scale."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
