@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.functions.time import object_id_seconds
+from kiln.operators.checks import (max_length_violations, not_null_violations, orphans,
+                                   primary_key_violations)
 from kiln.operators.merge import child_rows, replace_children
 from kiln.operators.versions import Rule, latest_valid, rejects, too_long, version_audit
 from kiln.sinks.store import TableStore
@@ -358,3 +360,60 @@ def sessions_incremental_upsert(spark: SparkSession, tables_dir: str) -> DataFra
     return (final.join(after_first, SESSIONS.key, "left")
             .select(SESSIONS.key, batch.alias("batch"),
                     ((batch == 2) & F.coalesce(F.col("_had"), F.lit(False))).alias("replaced")))
+
+
+# --------------------------------------------------------------------------- constraints
+
+@dataclass(frozen=True)
+class Constraints:
+    key: tuple[str, ...]
+    required: tuple[str, ...]
+    lengths: tuple[tuple[str, int], ...] = ()
+    parent: tuple[str, str] | None = None      # (parent table, key column)
+
+
+# The declared constraints of the six relational tables.
+TABLE_CONSTRAINTS = {
+    "user_sessions": Constraints(("session_id",), ("session_id", "user_id", "start_time", "end_time"),
+                                 (("session_id", 50), ("user_id", 50), ("device", 20))),
+    "session_pages": Constraints(("session_id", "page_order"), ("session_id", "page_order"),
+                                 (("session_id", 50),), ("user_sessions", "session_id")),
+    "session_actions": Constraints(("session_id", "action_order"), ("session_id", "action_order"),
+                                   (("session_id", 50), ("action_name", 100)), ("user_sessions", "session_id")),
+    "event_logs": Constraints(("event_id",), ("event_id", "event_timestamp", "event_type"),
+                              (("event_id", 50), ("event_type", 50))),
+    "support_tickets": Constraints(("ticket_id",), ("ticket_id", "user_id", "status", "issue_type",
+                                                    "created_at", "updated_at"),
+                                   (("ticket_id", 50), ("user_id", 50), ("status", 30), ("issue_type", 50))),
+    "ticket_messages": Constraints(("ticket_id", "message_order"),
+                                   ("ticket_id", "message_order", "sender", "message", "message_timestamp"),
+                                   (("ticket_id", 50), ("sender", 30)), ("support_tickets", "ticket_id")),
+}
+
+
+def constraint_violations(store: TableStore) -> DataFrame:
+    """Violating row counts of every declared constraint of the stored tables."""
+    out = []
+    for table, c in TABLE_CONSTRAINTS.items():
+        df = store.read(table)
+        checks = [("primary_key", primary_key_violations(df, c.key)),
+                  ("not_null", not_null_violations(df, c.required)),
+                  ("max_length", max_length_violations(df, dict(c.lengths)))]
+        if c.parent:
+            checks.append(("foreign_key", orphans(df, store.read(c.parent[0]), c.parent[1])))
+        for name, bad in checks:
+            out.append(bad.agg(F.count(F.lit(1)).alias("violations"))
+                       .select(F.lit(table).alias("table_name"), F.lit(name).alias("constraint_name"),
+                               "violations"))
+    result = out[0]
+    for part in out[1:]:
+        result = result.unionByName(part)
+    return result
+
+
+def table_constraint_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load all three collections, then check every declared key, required
+    column, text length and parent link of the six tables."""
+    store = fresh_store(spark, "constraint-report")
+    load(store, [(s, docs_table(spark, tables_dir, s)) for s in (SESSIONS, EVENTS, TICKETS)])
+    return constraint_violations(store)

@@ -145,3 +145,20 @@ def test_daily_sizes_equal_literal_replay(spark, scratch):
     want = M.replay_daily_batches(TableStore(spark, scratch), docs)
     assert got == sorted(want)
     assert [g[1] for g in got] == [2, 2, 2, 2]
+
+
+def test_constraint_report_finds_nothing_after_a_load(spark, sf001):
+    rows = C.table_constraint_report(spark, sf001).collect()
+    assert len(rows) == 21
+    assert all(r.violations == 0 for r in rows), [r for r in rows if r.violations]
+
+
+def test_constraint_checks_find_planted_violations(spark):
+    from kiln.operators.checks import max_length_violations, not_null_violations, orphans, primary_key_violations
+    df = spark.createDataFrame([("a", 1, "x"), ("a", 1, "y"), (None, 2, "z"), ("b", 3, "w" * 5)],
+                               "k string, n int, t string")
+    assert sorted((r.k or "-", r.rows) for r in primary_key_violations(df, ["k", "n"]).collect()) == [("-", 1), ("a", 2)]
+    assert [r.missing_column for r in not_null_violations(df, ["k", "n"]).collect()] == ["k"]
+    assert [r.t for r in max_length_violations(df, {"t": 4}).collect()] == ["wwwww"]
+    parents = spark.createDataFrame([("a",)], "k string")
+    assert sorted(r.k or "-" for r in orphans(df, parents, "k").collect()) == ["-", "b"]
