@@ -18,12 +18,15 @@ def parse_day_first(text: Column) -> Column:
     """Parse day-first ``d-M-yyyy H:m`` text to ``timestamp_ntz``.
 
     Returns null for null text and for text that does not match the pattern
-    or names an impossible date or time (31-02, 24:00, minute 60).
+    or names an impossible date or time (31-02, 24:00, minute 60).  One
+    pattern test gates the text, one split yields its five numbers.
     """
+    parts = F.split(text, "[- :]")
+
     def part(i: int) -> Column:
-        return F.regexp_extract(text, DAY_FIRST_PATTERN, i).cast("int")
+        return F.get(parts, i).cast("int")
 
-    parsed = F.try_make_timestamp_ntz(part(3), part(2), part(1), part(4), part(5), F.lit(0))
+    parsed = F.try_make_timestamp_ntz(part(2), part(1), part(0), part(3), part(4), F.lit(0))
     return F.when(text.rlike(DAY_FIRST_PATTERN), parsed)
 
 

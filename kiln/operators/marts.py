@@ -37,6 +37,17 @@ def session_fanout(sessions: DataFrame, pages: DataFrame, actions: DataFrame,
                       w.cast("bigint").alias("joined_rows"))
 
 
+def fanout_from_arrays(winners: DataFrame, pages_col: str, actions_col: str,
+                       key: str = "session_id") -> DataFrame:
+    """The same per-session counts straight from each session's arrays, for
+    callers that still hold the documents: no explode, no extra shuffle."""
+    pages = F.size(pages_col).cast("bigint")
+    actions = F.size(actions_col).cast("bigint")
+    w = F.greatest(pages, F.lit(1)) * F.greatest(actions, F.lit(1))
+    return winners.select(key, "user_id", "start_time", "end_time", pages.alias("pages"),
+                          actions.alias("actions"), w.cast("bigint").alias("joined_rows"))
+
+
 def user_activity(sessions: DataFrame, pages: DataFrame, actions: DataFrame,
                   weighting: str = "join") -> DataFrame:
     """Per user: sessions, mean session seconds, pages visited, actions.
@@ -45,7 +56,11 @@ def user_activity(sessions: DataFrame, pages: DataFrame, actions: DataFrame,
     ``sum(d * w) / sum(w)``; ``weighting="session"`` is the plain mean.
     Durations are summed as exact microseconds and divided once at the end.
     """
-    per = session_fanout(sessions, pages, actions)
+    return activity_from_fanout(session_fanout(sessions, pages, actions), weighting)
+
+
+def activity_from_fanout(per: DataFrame, weighting: str = "join") -> DataFrame:
+    """Per-user activity from per-session counts (see ``user_activity``)."""
     micros = interval_micros(F.col("start_time"), F.col("end_time")).cast("decimal(38,0)")
     weight = F.col("joined_rows") if weighting == "join" else F.lit(1)
     if weighting not in ("join", "session"):

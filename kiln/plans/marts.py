@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kiln.functions.time import duration_hours, duration_seconds, object_id_day
-from kiln.operators.marts import session_fanout, support_stats, user_activity
+from kiln.operators.marts import activity_from_fanout, fanout_from_arrays, support_stats, user_activity
 from kiln.operators.merge import delete_keys
 from kiln.operators.versions import first_failure
 from kiln.plans.collections import (SESSIONS, SPLIT_SECONDS, TICKETS, VERSION, docs_table,
                                     fresh_store, inserted_before, load, normalized_frames,
-                                    read_child, read_stored)
+                                    read_child, read_stored, winners)
 from kiln.sinks.store import TableStore
 
 USER_ACTIVITY_SCHEMA = ("user_id string, sessions_count bigint, avg_session_duration_sec double, "
@@ -26,9 +26,13 @@ USER_ACTIVITY_SCHEMA = ("user_id string, sessions_count bigint, avg_session_dura
 SUPPORT_STATS_SCHEMA = "status string, issue_type string, tickets_count bigint, avg_resolution_hours double"
 
 
-def _session_frames(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    f = normalized_frames(docs_table(spark, tables_dir, SESSIONS), SESSIONS)
-    return f["user_sessions"], f["session_pages"], f["session_actions"]
+def _session_winners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The loaded version of every session, arrays included (one aggregation)."""
+    return winners(docs_table(spark, tables_dir, SESSIONS), SESSIONS)
+
+
+def _session_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fanout_from_arrays(_session_winners(spark, tables_dir), "pages_visited", "actions")
 
 
 def _tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,8 +66,7 @@ def user_activity_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def user_activity_plain_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The activity mart with each session counted once in the mean."""
-    sessions, pages, actions = _session_frames(spark, tables_dir)
-    return user_activity(sessions, pages, actions, weighting="session")
+    return activity_from_fanout(_session_counts(spark, tables_dir), weighting="session")
 
 
 def support_stats_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,21 +92,17 @@ def support_stats_create_once(spark: SparkSession, tables_dir: str) -> DataFrame
 def sessions_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct loaded sessions per user.  Sessions are unique by key, so a
     plain count is the distinct count and combines on the map side."""
-    sessions, _, _ = _session_frames(spark, tables_dir)
-    return sessions.groupBy("user_id").agg(F.count(F.lit(1)).alias("sessions"))
+    return _session_winners(spark, tables_dir).groupBy("user_id").agg(F.count(F.lit(1)).alias("sessions"))
 
 
 def session_join_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per session: page rows, action rows and its rows in the left join."""
-    sessions, pages, actions = _session_frames(spark, tables_dir)
-    return session_fanout(sessions, pages, actions).select(
-        "session_id", "user_id", "pages", "actions", "joined_rows")
+    return _session_counts(spark, tables_dir).select("session_id", "user_id", "pages", "actions", "joined_rows")
 
 
 def session_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Signed session length in seconds, exact to the microsecond."""
-    sessions, _, _ = _session_frames(spark, tables_dir)
-    return sessions.select("session_id", "user_id",
+    return _session_winners(spark, tables_dir).select("session_id", "user_id",
                            duration_seconds(F.col("start_time"), F.col("end_time")).alias("duration_sec"))
 
 
@@ -116,8 +115,7 @@ def ticket_resolution_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sessions per start day (exact) and distinct users (HyperLogLog++, ~1% error)."""
-    sessions, _, _ = _session_frames(spark, tables_dir)
-    return (sessions.groupBy(F.to_date("start_time").alias("day"))
+    return (_session_winners(spark, tables_dir).groupBy(F.to_date("start_time").alias("day"))
             .agg(F.approx_count_distinct("user_id", 0.01).cast("bigint").alias("users"),
                  F.count(F.lit(1)).alias("sessions")))
 
