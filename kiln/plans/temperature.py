@@ -23,6 +23,7 @@ from kiln.functions.time import day_first_is_bad, parse_day_first
 from kiln.operators.series import (approx_quantiles, daily_mean, exact_quantiles, top_k,
                                    trailing_window, within_band)
 from kiln.sinks.files import write_csv, write_date_partitions
+from kiln.sources.files import read_csv
 from kiln.workspace import new_run_dir, path_exists, read_table
 
 LOWER_Q, UPPER_Q = 0.05, 0.95
@@ -39,6 +40,17 @@ def readings_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "sensor_readings")
 
 
+def read_readings_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Readings exported as headed CSV, types inferred; the ``out/in`` column
+    of such exports is renamed ``out_in``.  ``noted_date`` stays text, so the
+    strict day-first check still sees what was written."""
+    df = read_csv(spark, path, infer=True, options={"mode": "PERMISSIVE"})
+    if "out/in" in df.columns:
+        df = df.withColumnRenamed("out/in", "out_in")
+    return df.withColumn("noted_date", F.col("noted_date").cast("string")) \
+             .withColumn("temp", F.col("temp").cast("double"))
+
+
 def is_indoor(out_in: Column) -> Column:
     return F.coalesce(out_in == F.lit(INDOOR_LABEL), F.lit(False))
 

@@ -56,3 +56,30 @@ def write_date_partitions(df: DataFrame, path: str, date_col: str, mode: str,
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
     return path
+
+
+# JSON timestamps with all six fractional digits (the default keeps three).
+JSON_TIME_OPTIONS = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
+
+def write_collection(docs: DataFrame, path: str, fmt: str = "json",
+                     options: dict[str, str] | None = None) -> str:
+    """Replace a collection with ``docs`` (JSON lines by default), nested
+    arrays and objects kept as they are."""
+    opts = dict(JSON_TIME_OPTIONS) if fmt == "json" else {}
+    opts.update(options or {})
+    docs.write.mode("overwrite").format(fmt).options(**opts).save(path)
+    return path
+
+
+def write_table(df: DataFrame, table: str, mode: str = "append", url: str | None = None,
+                properties: dict[str, str] | None = None) -> None:
+    """Append (or overwrite) rows to a catalog table, or with ``url`` a JDBC
+    table written in batches from every partition."""
+    if url is None:
+        df.write.mode(mode).saveAsTable(table)
+    else:
+        df.write.mode(mode).jdbc(url, table, properties=dict(properties or {}))
