@@ -89,15 +89,27 @@ class TableStore:
             if schema is None:
                 raise KeyError(name)
             return self.spark.createDataFrame([], schema)
-        reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(*folders)
+        if schema:
+            return self.spark.read.schema(schema).parquet(*folders)
+        written = [f for f in folders if self._fs.listStatus(self._Path(f))]
+        if not written:
+            raise KeyError(f"{name} is empty; read it with its schema")
+        return self.spark.read.parquet(*written)
 
     def create_if_absent(self, schemas: dict[str, str]) -> None:
-        """Publish empty tables for every name in ``schemas`` not yet present."""
+        """Publish empty tables for every name in ``schemas`` not yet present.
+
+        An empty table is an empty folder (no Spark job); readers pass the
+        table's schema, which is how every reader in this package reads."""
         have = self.tables()
-        missing = {n: s for n, s in schemas.items() if n not in have}
+        missing = [n for n in schemas if n not in have]
         if missing:
-            self.publish({n: self.stage(n, self.spark.createDataFrame([], s)) for n, s in missing.items()})
+            staged = {}
+            for name in missing:
+                folder = f"{self.root}/{name}/{uuid.uuid4().hex}"
+                self._fs.mkdirs(self._Path(folder))
+                staged[name] = folder
+            self.publish(staged)
 
     def append(self, rows: dict[str, DataFrame]) -> int:
         """Add rows to tables without rewriting them, in one commit."""
