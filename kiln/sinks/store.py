@@ -76,9 +76,13 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return name in self.tables()
 
-    def stage(self, name: str, df: DataFrame) -> str:
-        """Write ``df`` to a fresh folder for table ``name``; not yet visible."""
+    def stage(self, name: str, df: DataFrame, cluster_by: str | None = None) -> str:
+        """Write ``df`` to a fresh folder for table ``name``; not yet visible.
+        ``cluster_by`` sorts each written file by that column, so filters on
+        it skip row groups by their min/max statistics."""
         folder = f"{self.root}/{name}/{uuid.uuid4().hex}"
+        if cluster_by:
+            df = df.sortWithinPartitions(cluster_by)
         df.write.mode("errorifexists").parquet(folder)
         return folder
 
@@ -89,9 +93,9 @@ class TableStore:
             if schema is None:
                 raise KeyError(name)
             return self.spark.createDataFrame([], schema)
-        if schema:
-            return self.spark.read.schema(schema).parquet(*folders)
         written = [f for f in folders if self._fs.listStatus(self._Path(f))]
+        if schema:
+            return self.spark.read.schema(schema).parquet(*(written or folders[:1]))
         if not written:
             raise KeyError(f"{name} is empty; read it with its schema")
         return self.spark.read.parquet(*written)
@@ -111,9 +115,10 @@ class TableStore:
                 staged[name] = folder
             self.publish(staged)
 
-    def append(self, rows: dict[str, DataFrame]) -> int:
+    def append(self, rows: dict[str, DataFrame], cluster_by: dict[str, str] | None = None) -> int:
         """Add rows to tables without rewriting them, in one commit."""
-        return self.publish({}, {name: self.stage(name, df) for name, df in rows.items()})
+        keys = cluster_by or {}
+        return self.publish({}, {name: self.stage(name, df, keys.get(name)) for name, df in rows.items()})
 
     def replace(self, name: str, df: DataFrame) -> DataFrame:
         """Stage and publish ``df`` as the whole new content of ``name``."""
