@@ -55,23 +55,6 @@ def duration_hours(start: Column, end: Column) -> Column:
     return interval_micros(start, end).cast("double") / F.lit(3_600_000_000.0)
 
 
-def object_id_time(object_id: Column) -> Column:
-    """Insert time encoded in a 24-hex store id: its first 8 hex digits are
-    seconds since the epoch (UTC), returned as ``timestamp_ntz``."""
-    return _utc_ntz(object_id_seconds(object_id))
-
-
-def _utc_ntz(seconds: Column) -> Column:
-    # Build the UTC wall-clock value without consulting the session time zone.
-    days = F.floor(seconds / F.lit(86400)).cast("int")
-    secs = seconds - days.cast("bigint") * F.lit(86400)
-    day = F.date_add(F.lit("1970-01-01").cast("date"), days)
-    return F.make_timestamp_ntz(
-        F.year(day), F.month(day), F.dayofmonth(day),
-        (secs / 3600).cast("int"), ((secs % 3600) / 60).cast("int"), (secs % 60).cast("int"),
-    )
-
-
 def object_id_day(object_id: Column) -> Column:
     """UTC calendar date of the insert time encoded in a store id."""
     days = F.floor(object_id_seconds(object_id) / F.lit(86400)).cast("int")

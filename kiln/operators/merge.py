@@ -1,7 +1,7 @@
 """Keyed merges of a batch into stored tables, and numbered child rows.
 
-``merge_newer`` is the upsert: a batch row replaces the stored row of its key
-only when its version is greater, so reloading the same or an older batch
+``newer_rows`` and ``upsert`` make the merge: a batch row replaces the stored
+row of its key only when its version is greater, so reloading the same or an older batch
 changes nothing.  ``replace_children`` then swaps the child rows of exactly
 the parents that were replaced, even when their new arrays are empty.
 Both are anti/semi joins on the key; with adaptive execution a small batch
@@ -16,20 +16,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def merge_newer(target: DataFrame, batch: DataFrame, key: str | Sequence[str],
-                version_col: str) -> tuple[DataFrame, DataFrame]:
-    """Upsert ``batch`` into ``target`` where its version is newer.
-
-    Returns ``(merged, replaced)``: the new table and the batch rows that won.
-    """
+def newer_rows(target: DataFrame, batch: DataFrame, key: str | Sequence[str],
+               version_col: str) -> DataFrame:
+    """The batch rows whose key is new or whose version beats the stored one."""
     keys = [key] if isinstance(key, str) else list(key)
     stored = target.select(*keys, F.col(version_col).alias("_stored_version"))
-    newer = (batch.join(stored, keys, "left")
-                  .where(F.col("_stored_version").isNull()
-                         | (F.col(version_col) > F.col("_stored_version")))
-                  .drop("_stored_version"))
-    merged = target.join(newer.select(*keys), keys, "left_anti").unionByName(newer)
-    return merged, newer
+    return (batch.join(stored, keys, "left")
+                 .where(F.col("_stored_version").isNull() | (F.col(version_col) > F.col("_stored_version")))
+                 .drop("_stored_version"))
+
+
+def upsert(target: DataFrame, newer: DataFrame, key: str | Sequence[str]) -> DataFrame:
+    """``target`` with the rows of ``newer``'s keys replaced by ``newer``."""
+    keys = [key] if isinstance(key, str) else list(key)
+    return target.join(newer.select(*keys), keys, "left_anti").unionByName(newer)
 
 
 def replace_children(children: DataFrame, new_children: DataFrame, parent_keys: DataFrame,

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from kiln.functions.time import object_id_seconds
 from kiln.operators.checks import (max_length_violations, not_null_violations, orphans,
                                    primary_key_violations)
-from kiln.operators.merge import child_rows, replace_children
+from kiln.operators.merge import child_rows, newer_rows, replace_children, upsert
 from kiln.operators.versions import Rule, latest_valid, rejects, too_long, version_audit
 from kiln.sinks.store import TableStore
 from kiln.workspace import new_run_dir, read_table
@@ -199,16 +199,12 @@ def stage_load(store: TableStore, docs: DataFrame, spec: Collection) -> dict[str
     store.create_if_absent(all_schemas(spec))
     key = spec.key
     target = store.read(spec.table, spec.schema)
-    stored = target.select(key, F.col(VERSION).alias("_stored"))
-    batch = winners(docs, spec)
-    newer = batch.join(stored, key, "left").where(
-        F.col("_stored").isNull() | (F.col(VERSION) > F.col("_stored"))).drop("_stored")
+    newer = newer_rows(target, winners(docs, spec), key, VERSION)
     newer = spark.read.parquet(store.stage(f"_incoming_{spec.table}", newer))
     keys = newer.select(key)
 
     parent_cols = [name for name, _ in spec.columns] + [VERSION]
-    merged = target.join(keys, key, "left_anti").unionByName(newer.select(*parent_cols))
-    staged = {spec.table: store.stage(spec.table, merged)}
+    staged = {spec.table: store.stage(spec.table, upsert(target, newer.select(*parent_cols), key))}
     for c in spec.children:
         old = store.read(c.table, c.schema)
         fresh = child_rows(newer, key, c.array_col, c.order_col, c.fields)

@@ -25,6 +25,7 @@ def spark():
                .config("spark.ui.enabled", "false")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.checkpoint.dir", scratch)
+               .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
                .config("spark.driver.memory", "8g")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
