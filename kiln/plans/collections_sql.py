@@ -212,3 +212,21 @@ SELECT insert_day, count(upto.session_id) AS sessions,
        CAST(coalesce(sum(len(doc.actions)), 0) AS BIGINT) AS actions
 FROM days LEFT JOIN upto USING (insert_day)
 GROUP BY insert_day"""
+
+EVENT_LOG_DAILY_COUNTS_SQL = EVENT_CHECKS + """
+SELECT CAST("timestamp" AS DATE) AS day, event_type, count(*) AS events FROM latest GROUP BY 1, 2"""
+
+TICKET_FIRST_RESPONSE_MINUTES_SQL = TICKET_CHECKS + """
+SELECT ticket_id, issue_type,
+       CAST(epoch_us(list_filter(messages, lambda m: m.sender = 'support')[1]."timestamp") - epoch_us(created_at)
+            AS DOUBLE) / 60000000.0 AS first_response_minutes
+FROM latest"""
+
+SESSION_PAGE_PATHS_SQL = SESSION_CHECKS + """
+, marked AS (
+  SELECT session_id, page_path, page_order = 1 AS first,
+         page_order = max(page_order) OVER (PARTITION BY session_id) AS last FROM pages)
+SELECT page_path, count(*) AS visits, count(DISTINCT session_id) AS sessions,
+       count(DISTINCT session_id) FILTER (WHERE first) AS entry_sessions,
+       count(DISTINCT session_id) FILTER (WHERE last) AS exit_sessions
+FROM marked GROUP BY page_path"""

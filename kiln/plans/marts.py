@@ -12,11 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kiln.functions.time import duration_hours, duration_seconds, object_id_day
+from kiln.functions.time import duration_hours, duration_seconds, interval_micros, object_id_day
 from kiln.operators.marts import activity_from_fanout, fanout_from_arrays, support_stats, user_activity
 from kiln.operators.merge import delete_keys
 from kiln.operators.versions import first_failure
-from kiln.plans.collections import (SESSIONS, SPLIT_SECONDS, TICKETS, VERSION, docs_table,
+from kiln.plans.collections import (EVENTS, SESSIONS, SPLIT_SECONDS, TICKETS, VERSION, docs_table,
                                     fresh_store, inserted_before, load, normalized_frames,
                                     read_child, read_stored, winners)
 from kiln.sinks.store import TableStore
@@ -203,3 +203,35 @@ def sessions_daily_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = fresh_store(spark, "sessions-daily")
     load(store, [(SESSIONS, docs)])
     return daily_table_sizes(docs)
+
+
+def event_log_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events per calendar day and event type in the loaded event log."""
+    events = normalized_frames(docs_table(spark, tables_dir, EVENTS), EVENTS)["event_logs"]
+    return (events.groupBy(F.to_date("event_timestamp").alias("day"), "event_type")
+            .agg(F.count(F.lit(1)).alias("events")))
+
+
+def ticket_first_response_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per loaded ticket, minutes from creation to the first message sent by
+    support (null when support never wrote), read from the winning version's
+    message array without exploding it."""
+    best = winners(docs_table(spark, tables_dir, TICKETS), TICKETS)
+    first = F.get(F.filter("messages", lambda m: m["sender"] == F.lit("support")), 0)
+    minutes = interval_micros(F.col("created_at"), first["timestamp"]).cast("double") / F.lit(60_000_000.0)
+    return best.select("ticket_id", "issue_type", minutes.alias("first_response_minutes"))
+
+
+def session_page_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per page path: visits, distinct sessions visiting it, and how many
+    sessions started or ended on it, from the loaded pages."""
+    pages = normalized_frames(docs_table(spark, tables_dir, SESSIONS), SESSIONS)["session_pages"]
+    last = F.max("page_order").over(Window.partitionBy("session_id"))
+    marked = pages.select("session_id", "page_path", (F.col("page_order") == 1).alias("first"),
+                          (F.col("page_order") == last).alias("last"))
+    per_session = (marked.groupBy("page_path", "session_id")
+                   .agg(F.count(F.lit(1)).alias("visits"), F.max("first").alias("first"),
+                        F.max("last").alias("last")))
+    return per_session.groupBy("page_path").agg(
+        F.sum("visits").alias("visits"), F.count(F.lit(1)).alias("sessions"),
+        F.count_if("first").alias("entry_sessions"), F.count_if("last").alias("exit_sessions"))

@@ -35,6 +35,9 @@ ORACLE_CASES = [
     (M.support_stats_create_once, S.SUPPORT_STATS_CREATE_ONCE_SQL),
     (M.delete_user_cascade, S.DELETE_USER_CASCADE_SQL),
     (M.sessions_daily_replay, S.SESSIONS_DAILY_REPLAY_SQL),
+    (M.event_log_daily_counts, S.EVENT_LOG_DAILY_COUNTS_SQL),
+    (M.ticket_first_response_minutes, S.TICKET_FIRST_RESPONSE_MINUTES_SQL),
+    (M.session_page_paths, S.SESSION_PAGE_PATHS_SQL),
 ]
 
 
