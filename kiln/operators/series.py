@@ -55,9 +55,10 @@ def _values_at_ranks(values: DataFrame, n: int, ranks: Sequence[int],
                      exact_limit: int, accuracy: int) -> dict[int, float]:
     lo_rank, hi_rank = min(ranks), max(ranks)
     sub, below, m = values, 0, n
+    margin = 2.0 / accuracy
     while m > exact_limit:
-        p_lo = max(0.0, (lo_rank - below) / m - 2.0 / accuracy)
-        p_hi = min(1.0, (hi_rank - below + 1) / m + 2.0 / accuracy)
+        p_lo = max(0.0, (lo_rank - below) / m - margin)
+        p_hi = min(1.0, (hi_rank - below + 1) / m + margin)
         bounds = sub.agg(F.percentile_approx("x", [p_lo, p_hi], accuracy).alias("b")).first()["b"]
         a, b = float(bounds[0]), float(bounds[1])
         check = sub.agg(
@@ -66,10 +67,16 @@ def _values_at_ranks(values: DataFrame, n: int, ranks: Sequence[int],
         ).first()
         lt, le = int(check["lt"]), int(check["le"])
         if not (lt <= lo_rank - below and le > hi_rank - below):
-            break  # the sketch missed; finish exactly on the current set
+            margin *= 4          # the bracket missed a rank: widen it and try again
+            if margin > 1.0:
+                raise RuntimeError("quantile bracket did not converge")
+            continue
         if a == b:
             return {r: a for r in ranks}
         if le - lt >= m:
+            distinct = sub.select("x").distinct().count()
+            if distinct > exact_limit:
+                raise RuntimeError("too many distinct values to rank in one task")
             break
         sub = sub.where(F.col("x").between(F.lit(a), F.lit(b)))
         below, m = below + lt, le - lt

@@ -161,10 +161,12 @@ def temperature_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole job: clean, average by day, write the hottest and coldest five days
     as two CSV files (``noted_date,temp``) and return both, tagged by ``kind``."""
     cleaned = clean_readings(readings_table(spark, tables_dir)).rows
-    daily = daily_mean(cleaned, "noted_date", "temp").select("noted_date", "temp").cache()
+    out = new_run_dir(spark, "temperature-extremes")
+    # one row per day: staged once, then ranked twice without rescanning the log
+    daily_mean(cleaned, "noted_date", "temp").select("noted_date", "temp").write.parquet(f"{out}/daily")
+    daily = spark.read.parquet(f"{out}/daily")
     hot = top_k(daily, "temp", TOP_DAYS, descending=True, tie_break="noted_date")
     cold = top_k(daily, "temp", TOP_DAYS, descending=False, tie_break="noted_date")
-    out = new_run_dir(spark, "temperature-extremes")
     for name, days in (("hottest_days", hot), ("coldest_days", cold)):
         write_csv(days.select("rank", "noted_date", "temp"), f"{out}/{name}", single_file=True,
                   order_by=["rank"], columns=["noted_date", "temp"])
