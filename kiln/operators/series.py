@@ -16,7 +16,7 @@ data at scale.  Instead:
 3. The remaining bracket, at most ``exact_limit`` rows, is grouped by value
    and ranked with a running sum to read the exact order statistics.
 
-Only a handful of scalars per round reach the driver.
+Only a handful of scalars per round reach Spark's driver.
 """
 
 from __future__ import annotations
