@@ -188,42 +188,89 @@ def normalized_frames(docs: DataFrame, spec: Collection) -> dict[str, DataFrame]
 
 # --------------------------------------------------------------------------- loads
 
-def stage_load(store: TableStore, docs: DataFrame, spec: Collection) -> dict[str, str]:
-    """Stage the merge of ``docs`` into the store's tables; returns staged folders.
+BUCKET = "_bucket"
+# Key buckets of the relational tables: a merge rewrites only the buckets its
+# newer rows fall in.  Fixed for the life of a store.
+BUCKETS = 16
 
-    The batch rows that win against the stored versions are written once and
-    reread, which cuts their lineage and lets the parent and child merges
-    share them without recomputing the aggregation.
+
+def bucket_of(key: str) -> Column:
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(BUCKETS)).cast("int")
+
+
+def _buckets_of(df: DataFrame) -> list[int]:
+    """Distinct bucket numbers present in ``df``: at most ``BUCKETS`` values."""
+    return sorted(r[BUCKET] for r in df.select(BUCKET).distinct().collect())
+
+
+def stage_load(store: TableStore, docs: DataFrame, spec: Collection) -> tuple[dict, dict]:
+    """Stage the merge of ``docs`` into the store's tables.
+
+    Returns ``(appended, buckets)`` for ``TableStore.publish``.  Only the key
+    buckets that receive a newer version are read and rewritten, in the
+    parent and child tables alike (children are bucketed by their parent's
+    key).  The winning rows are written once and reread, which cuts their
+    lineage and lets the parent and child merges share them.
     """
     spark = store.spark
-    store.create_if_absent(all_schemas(spec))
+    store.create_if_absent({n: s for n, s in all_schemas(spec).items() if n != spec.rejects_table},
+                           bucketed=True)
+    store.create_if_absent({spec.rejects_table: REJECTS_SCHEMA})
     key = spec.key
-    target = store.read(spec.table, spec.schema)
-    newer = newer_rows(target, winners(docs, spec), key, VERSION)
+    batch = winners(docs, spec).withColumn(BUCKET, bucket_of(key))
+    target = store.read_buckets(spec.table, spec.schema, _buckets_of(batch))
+    newer = newer_rows(target, batch, key, VERSION)
     newer = spark.read.parquet(store.stage(f"_incoming_{spec.table}", newer))
+    changed = _buckets_of(newer)
     keys = newer.select(key)
 
     parent_cols = [name for name, _ in spec.columns] + [VERSION]
-    staged = {spec.table: store.stage(spec.table, upsert(target, newer.select(*parent_cols), key))}
+    target = store.read_buckets(spec.table, spec.schema, changed)
+    merged = upsert(target, newer.select(*parent_cols), key).withColumn(BUCKET, bucket_of(key))
+    buckets = {spec.table: store.stage_buckets(spec.table, merged, BUCKET, changed)}
     for c in spec.children:
-        old = store.read(c.table, c.schema)
+        old = store.read_buckets(c.table, c.schema, changed)
         fresh = child_rows(newer, key, c.array_col, c.order_col, c.fields)
-        staged[c.table] = store.stage(c.table, replace_children(old, fresh, keys, key))
+        rows = replace_children(old, fresh, keys, key).withColumn(BUCKET, bucket_of(key))
+        buckets[c.table] = store.stage_buckets(c.table, rows, BUCKET, changed)
 
-    old_rejects = store.read(spec.rejects_table, REJECTS_SCHEMA)
+    old_rejects = store.read(spec.rejects_table, REJECTS_SCHEMA).select(VERSION)
     new_rejects = rejects(docs, spec.rules(), VERSION, key).select(
-        VERSION, F.col(key).alias("key"), "reason")
-    all_rejects = old_rejects.unionByName(new_rejects.join(old_rejects.select(VERSION), VERSION, "left_anti"))
-    staged[spec.rejects_table] = store.stage(spec.rejects_table, all_rejects)
-    return staged
+        VERSION, F.col(key).alias("key"), "reason").join(old_rejects, VERSION, "left_anti")
+    appended = {spec.rejects_table: store.stage(spec.rejects_table, new_rejects)}
+    return appended, buckets
 
 
 def load(store: TableStore, batches: Sequence[tuple[Collection, DataFrame]]) -> int:
     """Merge every batch and publish all touched tables in one commit."""
-    staged: dict[str, str] = {}
+    appended: dict[str, str] = {}
+    buckets: dict[str, dict[int, str | None]] = {}
     for spec, docs in batches:
-        staged.update(stage_load(store, docs, spec))
-    return store.publish(staged)
+        a, b = stage_load(store, docs, spec)
+        appended.update(a)
+        buckets.update(b)
+    return store.publish({}, appended, buckets)
+
+
+def delete_parents(store: TableStore, spec: Collection, doomed: DataFrame) -> int:
+    """Delete the parents whose keys are in ``doomed`` and, by cascade, their
+    children; only the buckets holding those keys are rewritten, in one commit."""
+    doomed = doomed.select(spec.key).withColumn(BUCKET, bucket_of(spec.key))
+    touched = _buckets_of(doomed)
+    buckets = {}
+    for name, schema in [(spec.table, spec.schema)] + [(c.table, c.schema) for c in spec.children]:
+        kept = store.read_buckets(name, schema, touched).join(doomed.select(spec.key), spec.key, "left_anti")
+        buckets[name] = store.stage_buckets(name, kept.withColumn(BUCKET, bucket_of(spec.key)), BUCKET, touched)
+    return store.publish({}, buckets=buckets)
+
+
+def table_schema(name: str) -> str:
+    """Stored schema of any of the six relational tables."""
+    for spec in (SESSIONS, EVENTS, TICKETS):
+        for table, schema in all_schemas(spec).items():
+            if table == name:
+                return schema
+    raise KeyError(name)
 
 
 def read_stored(store: TableStore, spec: Collection) -> DataFrame:
@@ -287,7 +334,7 @@ def normalize_all_collections(spark: SparkSession, tables_dir: str) -> DataFrame
     specs = (SESSIONS, EVENTS, TICKETS)
     load(store, [(s, docs_table(spark, tables_dir, s)) for s in specs])
     names = [t for s in specs for t in [s.table] + [c.table for c in s.children]]
-    frames = [store.read(n).select(F.lit(n).alias("table_name")) for n in names]
+    frames = [store.read(n, table_schema(n)).select(F.lit(n).alias("table_name")) for n in names]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
@@ -391,12 +438,13 @@ def constraint_violations(store: TableStore) -> DataFrame:
     """Violating row counts of every declared constraint of the stored tables."""
     out = []
     for table, c in TABLE_CONSTRAINTS.items():
-        df = store.read(table)
+        df = store.read(table, table_schema(table))
         checks = [("primary_key", primary_key_violations(df, c.key)),
                   ("not_null", not_null_violations(df, c.required)),
                   ("max_length", max_length_violations(df, dict(c.lengths)))]
         if c.parent:
-            checks.append(("foreign_key", orphans(df, store.read(c.parent[0]), c.parent[1])))
+            checks.append(("foreign_key", orphans(df, store.read(c.parent[0], table_schema(c.parent[0])),
+                                                  c.parent[1])))
         for name, bad in checks:
             out.append(bad.agg(F.count(F.lit(1)).alias("violations"))
                        .select(F.lit(table).alias("table_name"), F.lit(name).alias("constraint_name"),

@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 
 from kiln.functions.time import duration_hours, duration_seconds, interval_micros, object_id_day
 from kiln.operators.marts import activity_from_fanout, fanout_from_arrays, support_stats, user_activity
-from kiln.operators.merge import delete_keys
 from kiln.operators.versions import first_failure
 from kiln.plans.collections import (EVENTS, SESSIONS, SPLIT_SECONDS, TICKETS, VERSION, docs_table,
                                     fresh_store, inserted_before, load, normalized_frames,
-                                    read_child, read_stored, winners)
+                                    delete_parents, read_child, read_stored, table_schema, winners)
 from kiln.sinks.store import TableStore
 
 USER_ACTIVITY_SCHEMA = ("user_id string, sessions_count bigint, avg_session_duration_sec double, "
@@ -128,15 +127,11 @@ def delete_user_cascade(spark: SparkSession, tables_dir: str, user_id: str = "us
     doomed = sessions.where(F.col("user_id") == F.lit(user_id)).select("session_id")
     doomed = spark.read.parquet(store.stage("_deleted_sessions", doomed))
     before = store.version()
-    staged = {SESSIONS.table: store.stage(SESSIONS.table,
-                                          delete_keys(store.read(SESSIONS.table), doomed, "session_id"))}
-    for child in SESSIONS.children:
-        staged[child.table] = store.stage(child.table, delete_keys(store.read(child.table), doomed, "session_id"))
-    store.publish(staged)
+    delete_parents(store, SESSIONS, doomed)
     out = None
     for name in [SESSIONS.table] + [c.table for c in SESSIONS.children]:
-        old = store.read(name, version=before).select(F.lit(1).alias("o"), F.lit(0).alias("n"))
-        new = store.read(name).select(F.lit(0).alias("o"), F.lit(1).alias("n"))
+        old = store.read(name, table_schema(name), version=before).select(F.lit(1).alias("o"), F.lit(0).alias("n"))
+        new = store.read(name, table_schema(name)).select(F.lit(0).alias("o"), F.lit(1).alias("n"))
         one = old.unionByName(new).agg(F.sum("o").alias("o"), F.sum("n").alias("n")).select(
             F.lit(name).alias("table_name"),
             (F.coalesce(F.col("o"), F.lit(0)) - F.coalesce(F.col("n"), F.lit(0))).cast("bigint").alias("deleted_rows"),
@@ -190,7 +185,7 @@ def replay_daily_batches(store: TableStore, docs: DataFrame) -> list[tuple]:
     out = []
     for day in days:
         load(store, [(SESSIONS, dated.where(F.col("_day") == F.lit(day)).drop("_day"))])
-        sizes = [store.read(t).count() for t in
+        sizes = [store.read(t, table_schema(t)).count() for t in
                  [SESSIONS.table] + [c.table for c in SESSIONS.children]]
         out.append((day, *sizes))
     return out

@@ -44,37 +44,63 @@ class TableStore:
         nums = [int(n.split(".")[0]) for n in names if n.endswith(".json")]
         return max(nums, default=0)
 
-    def tables(self, version: int | None = None) -> dict[str, list[str]]:
-        """Folders of each table as of ``version`` (default: newest)."""
+    def _commit(self, version: int | None = None) -> dict:
         v = self.version() if version is None else version
         if v == 0:
-            return {}
+            return {"tables": {}, "buckets": {}}
         stream = self._fs.open(self._Path(f"{self.root}/{COMMITS}/{v:020d}.json"))
         try:
             return json.loads(self._io.toString(stream, "UTF-8"))
         finally:
             stream.close()
 
-    def publish(self, staged: dict[str, str], appended: dict[str, str] | None = None) -> int:
+    def tables(self, version: int | None = None) -> dict[str, list[str]]:
+        """Folders of each table as of ``version`` (default: newest)."""
+        commit = self._commit(version)
+        out = {name: list(folders) for name, folders in commit["tables"].items()}
+        for name, buckets in commit["buckets"].items():
+            out[name] = [buckets[k] for k in sorted(buckets, key=int)]
+        return out
+
+    def bucket_folders(self, name: str, version: int | None = None) -> dict[int, str]:
+        """Folder of each non-empty key bucket of a bucketed table."""
+        return {int(k): f for k, f in self._commit(version)["buckets"].get(name, {}).items()}
+
+    def publish(self, staged: dict[str, str], appended: dict[str, str] | None = None,
+                buckets: dict[str, dict[int, str | None]] | None = None) -> int:
         """Make the staged folders current, all in one commit.
 
         ``staged`` folders replace their tables; ``appended`` folders are
-        added to their tables' existing folders."""
-        current = self.tables()
-        current.update({name: [folder] for name, folder in staged.items()})
+        added to their tables' existing folders; ``buckets`` replaces single
+        buckets of bucketed tables (``None`` empties a bucket)."""
+        commit = self._commit()
+        tables, bucketed = commit["tables"], commit["buckets"]
+        for name, folder in staged.items():
+            tables[name] = [folder]
+            bucketed.pop(name, None)
         for name, folder in (appended or {}).items():
-            current[name] = current.get(name, []) + [folder]
+            tables[name] = tables.get(name, []) + [folder]
+        for name, updates in (buckets or {}).items():
+            tables.pop(name, None)
+            current = bucketed.setdefault(name, {})
+            for k, folder in updates.items():
+                if folder is None:
+                    current.pop(str(k), None)
+                else:
+                    current[str(k)] = folder
         v = self.version() + 1
         out = self._fs.create(self._Path(f"{self.root}/{COMMITS}/{v:020d}.json"), False)
         try:
-            out.write(bytearray(json.dumps(current, sort_keys=True).encode("utf-8")))
+            out.write(bytearray(json.dumps({"tables": tables, "buckets": bucketed}, sort_keys=True)
+                                .encode("utf-8")))
         finally:
             out.close()
         return v
 
     # ------------------------------------------------------------------ tables
     def exists(self, name: str) -> bool:
-        return name in self.tables()
+        commit = self._commit()
+        return name in commit["tables"] or name in commit["buckets"]
 
     def stage(self, name: str, df: DataFrame, cluster_by: str | None = None) -> str:
         """Write ``df`` to a fresh folder for table ``name``; not yet visible.
@@ -89,6 +115,12 @@ class TableStore:
     def read(self, name: str, schema: str | None = None, version: int | None = None) -> DataFrame:
         """Current contents of ``name``; an empty frame of ``schema`` if absent."""
         folders = self.tables(version).get(name)
+        if folders is None and name in self._commit(version)["buckets"]:
+            folders = []
+        if folders is not None and not folders:
+            if schema is None:
+                raise KeyError(f"{name} is empty; read it with its schema")
+            return self.spark.createDataFrame([], schema)
         if folders is None:
             if schema is None:
                 raise KeyError(name)
@@ -100,14 +132,41 @@ class TableStore:
             raise KeyError(f"{name} is empty; read it with its schema")
         return self.spark.read.parquet(*written)
 
-    def create_if_absent(self, schemas: dict[str, str]) -> None:
+    def read_buckets(self, name: str, schema: str, buckets: list[int]) -> DataFrame:
+        """Rows of the given key buckets only; other buckets are not read."""
+        have = self.bucket_folders(name)
+        folders = [have[b] for b in buckets if b in have]
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*folders)
+
+    def stage_buckets(self, name: str, df: DataFrame, bucket_col: str,
+                      buckets: list[int]) -> dict[int, str | None]:
+        """Write the rows of ``buckets`` (``bucket_col`` holds each row's
+        bucket) to a fresh folder, one sub-folder per bucket, and return the
+        bucket-to-folder updates; a listed bucket left without rows is
+        emptied.  Rows are hash-partitioned by bucket (a hot bucket is split
+        by adaptive execution), so each bucket gets few files."""
+        root = f"{self.root}/{name}/{uuid.uuid4().hex}"
+        df.hint("rebalance", bucket_col).write.mode("errorifexists").partitionBy(bucket_col).parquet(root)
+        updates: dict[int, str | None] = {b: None for b in buckets}
+        prefix = f"{bucket_col}="
+        for status in self._fs.listStatus(self._Path(root)):
+            part = status.getPath().getName()
+            if status.isDirectory() and part.startswith(prefix):
+                updates[int(part[len(prefix):])] = f"{root}/{part}"
+        return updates
+
+    def create_if_absent(self, schemas: dict[str, str], bucketed: bool = False) -> None:
         """Publish empty tables for every name in ``schemas`` not yet present.
 
-        An empty table is an empty folder (no Spark job); readers pass the
-        table's schema, which is how every reader in this package reads."""
+        An empty table is an empty folder, or for a bucketed table no bucket
+        at all (no Spark job); readers pass the table's schema."""
         have = self.tables()
-        missing = [n for n in schemas if n not in have]
-        if missing:
+        missing = [n for n in schemas if n not in have and n not in self._commit()["buckets"]]
+        if missing and bucketed:
+            self.publish({}, buckets={n: {} for n in missing})
+        elif missing:
             staged = {}
             for name in missing:
                 folder = f"{self.root}/{name}/{uuid.uuid4().hex}"

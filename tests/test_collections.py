@@ -165,3 +165,20 @@ def test_constraint_checks_find_planted_violations(spark):
     assert [r.t for r in max_length_violations(df, {"t": 4}).collect()] == ["wwwww"]
     parents = spark.createDataFrame([("a",)], "k string")
     assert sorted(r.k or "-" for r in orphans(df, parents, "k").collect()) == ["-", "b"]
+
+
+def test_small_batch_rewrites_only_its_bucket(spark, sf0001, scratch):
+    store = TableStore(spark, scratch)
+    docs = C.docs_table(spark, sf0001, C.SESSIONS)
+    C.load(store, [(C.SESSIONS, docs)])
+    before = {t: store.bucket_folders(t) for t in ("user_sessions", "session_pages", "session_actions")}
+    one = C.winners(docs, C.SESSIONS).orderBy("session_id").first()
+    newer = [("ffffffff" + "0" * 16, one.session_id, one.user_id, one.start_time, one.end_time,
+              ["/only"], "mobile", ["x"])]
+    C.load(store, [(C.SESSIONS, spark.createDataFrame(newer, SESSION_SCHEMA))])
+    for table, old in before.items():
+        new = store.bucket_folders(table)
+        changed = {b for b in set(old) | set(new) if old.get(b) != new.get(b)}
+        assert len(changed) == 1, (table, changed)
+    pages = C.read_child(store, C.SESSIONS, "session_pages").where(f"session_id = '{one.session_id}'").collect()
+    assert [(p.page_order, p.page_path) for p in pages] == [(1, "/only")]
