@@ -179,6 +179,14 @@ class TableStore:
         keys = cluster_by or {}
         return self.publish({}, {name: self.stage(name, df, keys.get(name)) for name, df in rows.items()})
 
+    def compact(self, name: str, schema: str, files: int | None = None) -> int:
+        """Rewrite an appended table's many folders as one folder of
+        ``files`` files (default: as many as the read yields), one commit."""
+        rows = self.read(name, schema)
+        if files:
+            rows = rows.repartition(files)
+        return self.publish({name: self.stage(name, rows)})
+
     def replace(self, name: str, df: DataFrame) -> DataFrame:
         """Stage and publish ``df`` as the whole new content of ``name``."""
         self.publish({name: self.stage(name, df)})

@@ -182,3 +182,13 @@ def test_small_batch_rewrites_only_its_bucket(spark, sf0001, scratch):
         assert len(changed) == 1, (table, changed)
     pages = C.read_child(store, C.SESSIONS, "session_pages").where(f"session_id = '{one.session_id}'").collect()
     assert [(p.page_order, p.page_path) for p in pages] == [(1, "/only")]
+
+
+def test_compaction_keeps_rows_and_leaves_one_folder(spark, scratch):
+    store = TableStore(spark, scratch)
+    for i in range(3):
+        store.append({"log": spark.range(i * 10, i * 10 + 10).toDF("x")})
+    assert len(store.tables()["log"]) == 3
+    store.compact("log", "x bigint", files=2)
+    assert len(store.tables()["log"]) == 1
+    assert sorted(r.x for r in store.read("log", "x bigint").collect()) == list(range(30))
