@@ -39,10 +39,6 @@ def replace_children(children: DataFrame, new_children: DataFrame, parent_keys:
     return kept.unionByName(new_children.join(parent_keys, key, "left_semi"))
 
 
-def delete_keys(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    return table.join(keys, key, "left_anti")
-
-
 def child_rows(parents: DataFrame, key: str, array_col: str, order_col: str,
                fields: Sequence[tuple[str, str | None]]) -> DataFrame:
     """One row per array element, numbered 1..n in array order.
