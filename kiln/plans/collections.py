@@ -218,7 +218,9 @@ def stage_load(store: TableStore, docs: DataFrame, spec: Collection) -> tuple[di
     store.create_if_absent({spec.rejects_table: REJECTS_SCHEMA})
     key = spec.key
     batch = winners(docs, spec).withColumn(BUCKET, bucket_of(key))
-    target = store.read_buckets(spec.table, spec.schema, _buckets_of(batch))
+    # buckets the batch may touch, from the documents' key column alone
+    candidates = _buckets_of(docs.where(F.col(key).isNotNull()).select(bucket_of(key).alias(BUCKET)))
+    target = store.read_buckets(spec.table, spec.schema, candidates)
     newer = newer_rows(target, batch, key, VERSION)
     newer = spark.read.parquet(store.stage(f"_incoming_{spec.table}", newer))
     changed = _buckets_of(newer)
