@@ -26,10 +26,11 @@ def shared_root(spark: SparkSession) -> str:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
         )
-    root = tempfile.mkdtemp(prefix="kiln-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    # a local session: register a fresh folder; later calls find it through
+    # the context's checkpoint folder (spark.checkpoint.dir itself is fixed
+    # once the context runs)
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="kiln-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:
