@@ -17,6 +17,7 @@ All tables touched by one load are staged first and published in one commit.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -213,9 +214,6 @@ def stage_load(store: TableStore, docs: DataFrame, spec: Collection) -> tuple[di
     lineage and lets the parent and child merges share them.
     """
     spark = store.spark
-    store.create_if_absent({n: s for n, s in all_schemas(spec).items() if n != spec.rejects_table},
-                           bucketed=True)
-    store.create_if_absent({spec.rejects_table: REJECTS_SCHEMA})
     key = spec.key
     batch = winners(docs, spec).withColumn(BUCKET, bucket_of(key))
     # buckets the batch may touch, from the documents' key column alone
@@ -243,12 +241,29 @@ def stage_load(store: TableStore, docs: DataFrame, spec: Collection) -> tuple[di
     return appended, buckets
 
 
+def create_tables(store: TableStore, spec: Collection) -> None:
+    """Create the collection's tables (bucketed) and its reject log if absent."""
+    store.create_if_absent({n: s for n, s in all_schemas(spec).items() if n != spec.rejects_table},
+                           bucketed=True)
+    store.create_if_absent({spec.rejects_table: REJECTS_SCHEMA})
+
+
 def load(store: TableStore, batches: Sequence[tuple[Collection, DataFrame]]) -> int:
-    """Merge every batch and publish all touched tables in one commit."""
+    """Merge every batch and publish all touched tables in one commit.
+
+    Batches of different collections are independent, so they are staged
+    from parallel threads and Spark runs their jobs side by side; nothing is
+    visible until the single commit at the end."""
+    for spec, _ in batches:
+        create_tables(store, spec)
+    if len(batches) == 1:
+        results = [stage_load(store, batches[0][1], batches[0][0])]
+    else:
+        with ThreadPoolExecutor(max_workers=len(batches)) as pool:
+            results = list(pool.map(lambda b: stage_load(store, b[1], b[0]), batches))
     appended: dict[str, str] = {}
     buckets: dict[str, dict[int, str | None]] = {}
-    for spec, docs in batches:
-        a, b = stage_load(store, docs, spec)
+    for a, b in results:
         appended.update(a)
         buckets.update(b)
     return store.publish({}, appended, buckets)
