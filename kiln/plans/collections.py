@@ -226,18 +226,22 @@ def stage_load(store: TableStore, docs: DataFrame, spec: Collection) -> tuple[di
 
     parent_cols = [name for name, _ in spec.columns] + [VERSION]
     target = store.read_buckets(spec.table, spec.schema, changed)
-    merged = upsert(target, newer.select(*parent_cols), key).withColumn(BUCKET, bucket_of(key))
-    buckets = {spec.table: store.stage_buckets(spec.table, merged, BUCKET, changed)}
+    writes = {spec.table: upsert(target, newer.select(*parent_cols), key)}
     for c in spec.children:
         old = store.read_buckets(c.table, c.schema, changed)
         fresh = child_rows(newer, key, c.array_col, c.order_col, c.fields)
-        rows = replace_children(old, fresh, keys, key).withColumn(BUCKET, bucket_of(key))
-        buckets[c.table] = store.stage_buckets(c.table, rows, BUCKET, changed)
+        writes[c.table] = replace_children(old, fresh, keys, key)
 
     old_rejects = store.read(spec.rejects_table, REJECTS_SCHEMA).select(VERSION)
     new_rejects = rejects(docs, spec.rules(), VERSION, key).select(
         VERSION, F.col(key).alias("key"), "reason").join(old_rejects, VERSION, "left_anti")
-    appended = {spec.rejects_table: store.stage(spec.rejects_table, new_rejects)}
+    # the table writes are independent: Spark runs them side by side
+    with ThreadPoolExecutor(max_workers=len(writes) + 1) as pool:
+        staged = {name: pool.submit(store.stage_buckets, name, df.withColumn(BUCKET, bucket_of(key)),
+                                    BUCKET, changed) for name, df in writes.items()}
+        rejected = pool.submit(store.stage, spec.rejects_table, new_rejects)
+        buckets = {name: f.result() for name, f in staged.items()}
+        appended = {spec.rejects_table: rejected.result()}
     return appended, buckets
 
 
@@ -274,10 +278,15 @@ def delete_parents(store: TableStore, spec: Collection, doomed: DataFrame) -> in
     children; only the buckets holding those keys are rewritten, in one commit."""
     doomed = doomed.select(spec.key).withColumn(BUCKET, bucket_of(spec.key))
     touched = _buckets_of(doomed)
-    buckets = {}
-    for name, schema in [(spec.table, spec.schema)] + [(c.table, c.schema) for c in spec.children]:
+    tables = [(spec.table, spec.schema)] + [(c.table, c.schema) for c in spec.children]
+
+    def rewrite(name: str, schema: str) -> dict[int, str | None]:
         kept = store.read_buckets(name, schema, touched).join(doomed.select(spec.key), spec.key, "left_anti")
-        buckets[name] = store.stage_buckets(name, kept.withColumn(BUCKET, bucket_of(spec.key)), BUCKET, touched)
+        return store.stage_buckets(name, kept.withColumn(BUCKET, bucket_of(spec.key)), BUCKET, touched)
+
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        futures = {name: pool.submit(rewrite, name, schema) for name, schema in tables}
+        buckets = {name: f.result() for name, f in futures.items()}
     return store.publish({}, buckets=buckets)
 
 
