@@ -204,10 +204,12 @@ def _buckets_of(df: DataFrame) -> list[int]:
     return sorted(r[BUCKET] for r in df.select(BUCKET).distinct().collect())
 
 
-def stage_load(store: TableStore, docs: DataFrame, spec: Collection) -> tuple[dict, dict]:
+def stage_load(store: TableStore, docs: DataFrame, spec: Collection) -> tuple[dict, dict, str]:
     """Stage the merge of ``docs`` into the store's tables.
 
-    Returns ``(appended, buckets)`` for ``TableStore.publish``.  Only the key
+    Returns ``(appended, buckets, scratch)``: the first two for
+    ``TableStore.publish``, the last a folder of this load's own that can go
+    once the commit is written.  Only the key
     buckets that receive a newer version are read and rewritten, in the
     parent and child tables alike (children are bucketed by their parent's
     key).  The winning rows are written once and reread, which cuts their
@@ -220,14 +222,15 @@ def stage_load(store: TableStore, docs: DataFrame, spec: Collection) -> tuple[di
     candidates = _buckets_of(docs.where(F.col(key).isNotNull()).select(bucket_of(key).alias(BUCKET)))
     target = store.read_buckets(spec.table, spec.schema, candidates)
     newer = newer_rows(target, batch, key, VERSION)
-    newer = spark.read.parquet(store.stage(f"_incoming_{spec.table}", newer))
+    scratch = store.stage(f"_incoming_{spec.table}", newer)
+    newer = spark.read.parquet(scratch)
     changed = _buckets_of(newer)
     keys = newer.select(key)
 
     parent_cols = [name for name, _ in spec.columns] + [VERSION]
     target = store.read_buckets(spec.table, spec.schema, changed)
-    writes = {spec.table: upsert(target, newer.select(*parent_cols), key)}
-    for c in spec.children:
+    writes = {spec.table: upsert(target, newer.select(*parent_cols), key)} if changed else {}
+    for c in (spec.children if changed else ()):
         old = store.read_buckets(c.table, c.schema, changed)
         fresh = child_rows(newer, key, c.array_col, c.order_col, c.fields)
         writes[c.table] = replace_children(old, fresh, keys, key)
@@ -242,7 +245,7 @@ def stage_load(store: TableStore, docs: DataFrame, spec: Collection) -> tuple[di
         rejected = pool.submit(store.stage, spec.rejects_table, new_rejects)
         buckets = {name: f.result() for name, f in staged.items()}
         appended = {spec.rejects_table: rejected.result()}
-    return appended, buckets
+    return appended, buckets, scratch
 
 
 def create_tables(store: TableStore, spec: Collection) -> None:
@@ -267,10 +270,13 @@ def load(store: TableStore, batches: Sequence[tuple[Collection, DataFrame]]) ->
             results = list(pool.map(lambda b: stage_load(store, b[1], b[0]), batches))
     appended: dict[str, str] = {}
     buckets: dict[str, dict[int, str | None]] = {}
-    for a, b in results:
+    for a, b, _ in results:
         appended.update(a)
         buckets.update(b)
-    return store.publish({}, appended, buckets)
+    version = store.publish({}, appended, buckets)
+    for _, _, scratch in results:
+        store.discard(scratch)
+    return version
 
 
 def delete_parents(store: TableStore, spec: Collection, doomed: DataFrame) -> int:

@@ -179,6 +179,12 @@ class TableStore:
         keys = cluster_by or {}
         return self.publish({}, {name: self.stage(name, df, keys.get(name)) for name, df in rows.items()})
 
+    def discard(self, folder: str) -> None:
+        """Delete a staging folder this store wrote and no commit names."""
+        named = {f for folders in self.tables().values() for f in folders}
+        if folder.startswith(self.root + "/") and not any(f.startswith(folder) for f in named):
+            self._fs.delete(self._Path(folder), True)
+
     def compact(self, name: str, schema: str, files: int | None = None) -> int:
         """Rewrite an appended table's many folders as one folder of
         ``files`` files (default: as many as the read yields), one commit."""
