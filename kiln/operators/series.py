@@ -151,15 +151,12 @@ def top_k(df: DataFrame, by: str, k: int, descending: bool, tie_break: str) -> D
     return head.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
-def trailing_window(df: DataFrame, date_col: str, days: int) -> tuple[DataFrame, DataFrame]:
+def trailing_window(df: DataFrame, date_col: str, days: int) -> tuple[DataFrame, Column]:
     """Rows dated from ``max(date) - days`` through ``max(date)``.
 
-    Returns ``(rows, bounds)``; ``bounds`` is the one-row frame
-    ``latest_date, border_date``.  The bound joins back as a one-row
-    broadcast, so the scalar stays inside the plan.
+    Returns ``(rows, latest)``: ``latest`` is the maximum date as a scalar
+    subquery, so it stays inside the plan (computed once, no join).
     """
-    bounds = df.agg(F.max(date_col).alias("latest_date")).select(
-        "latest_date", F.date_sub("latest_date", days).alias("border_date"))
-    rows = df.join(F.broadcast(bounds), on=F.col(date_col).between(F.col("border_date"), F.col("latest_date")),
-                   how="inner").drop("latest_date", "border_date")
-    return rows, bounds
+    latest = df.agg(F.max(date_col)).scalar()
+    rows = df.where(F.col(date_col).between(F.date_sub(latest, days), latest))
+    return rows, latest

@@ -192,14 +192,9 @@ def trailing_window_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     cleaned rows fall in the window."""
     cleaned = clean_readings(readings_table(spark, tables_dir)).rows
     dated = cleaned.where(F.col("noted_date").isNotNull()).select("noted_date")
-    bounds = dated.agg(F.max("noted_date").alias("latest_date")).select(
-        "latest_date", F.date_sub("latest_date", WINDOW_DAYS).alias("border_date"))
-    in_window = F.col("noted_date").between(F.col("border_date"), F.col("latest_date"))
-    # bounds is a single row, so broadcasting it is always safe
-    return dated.crossJoin(F.broadcast(bounds)).agg(
-        F.max("latest_date").alias("latest_date"),
-        F.max("border_date").alias("border_date"),
-        F.count_if(in_window).cast("bigint").alias("window_rows"))
+    window, latest = trailing_window(dated, "noted_date", WINDOW_DAYS)
+    return window.agg(F.count(F.lit(1)).cast("bigint").alias("window_rows")).select(
+        latest.alias("latest_date"), F.date_sub(latest, WINDOW_DAYS).alias("border_date"), "window_rows")
 
 
 def reading_date_failures(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -94,3 +94,10 @@ def test_exact_quantiles_refine_large_sets(spark):
     assert (q05, q95) == (10_000.0, 190_000.0)
     n, (q,) = exact_quantiles(df, "v", [0.333], exact_limit=5_000, accuracy=200)
     assert abs(q - 66_600.0) < 1e-9
+
+
+def test_window_bounds_without_cleaned_dates(spark, scratch):
+    d = _write_readings(spark, scratch, [("o", "room", "1-1-2024 10:00", 20.0, "Out")])
+    b = T.trailing_window_bounds(spark, d).collect()
+    assert [(r.latest_date, r.border_date, r.window_rows) for r in b] == [(None, None, 0)]
+    assert T.temperature_tail_append(spark, d).count() == 0
