@@ -241,18 +241,25 @@ def replace_tail(cleaned: DataFrame, path: str) -> None:
                           replace_partitions_only=True)
 
 
+def staged_cleaning(spark: SparkSession, readings: DataFrame, folder: str) -> DataFrame:
+    """Clean once and keep ``(noted_date, temp)`` in ``folder``; the full and
+    window loads then read this small copy instead of rescanning the log."""
+    clean_readings(readings).rows.select("noted_date", "temp").write.mode("overwrite").parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def temperature_full_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full load of cleaned readings into the temperature table; returns its contents."""
-    cleaned = clean_readings(readings_table(spark, tables_dir)).rows
     path = new_run_dir(spark, "temperature-table")
+    cleaned = staged_cleaning(spark, readings_table(spark, tables_dir), f"{path}-cleaned")
     full_load(spark, cleaned, path)
     return _read_temperature_table(spark, path)
 
 
 def temperature_tail_append(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Full load, then append the last four dates again, as the original job did."""
-    cleaned = clean_readings(readings_table(spark, tables_dir)).rows
+    """Full load, then append the last four dates again (window rows twice)."""
     path = new_run_dir(spark, "temperature-table")
+    cleaned = staged_cleaning(spark, readings_table(spark, tables_dir), f"{path}-cleaned")
     full_load(spark, cleaned, path)
     append_tail(cleaned, path)
     return _read_temperature_table(spark, path)
@@ -260,8 +267,8 @@ def temperature_tail_append(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def temperature_tail_replace(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full load, then the idempotent window load (run twice to show it)."""
-    cleaned = clean_readings(readings_table(spark, tables_dir)).rows
     path = new_run_dir(spark, "temperature-table")
+    cleaned = staged_cleaning(spark, readings_table(spark, tables_dir), f"{path}-cleaned")
     full_load(spark, cleaned, path)
     replace_tail(cleaned, path)
     replace_tail(cleaned, path)
