@@ -107,3 +107,23 @@ def food_price_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.count_distinct("market_id").alias("markets"),
                  F.count_distinct(SOURCE).alias("files"))
             .where(F.col("rows") >= 2))
+
+
+def monthly_series(keyed_rows: DataFrame) -> DataFrame:
+    """Per country, commodity, currency and month of the keyed table: rows,
+    rows with a numeric price, and the mean, lowest and highest price.  The
+    stored text stays untouched; prices are parsed only here (empty or
+    non-numeric text counts as missing)."""
+    price = F.col("price").try_cast("double")
+    return (keyed_rows.withColumn("month", F.substring("date", 1, 7))
+            .groupBy("countryiso3", "commodity_id", "commodity", "currency", "month")
+            .agg(F.count(F.lit(1)).alias("rows"), F.count(price).alias("priced_rows"),
+                 F.avg(price).alias("mean_price"), F.min(price).alias("min_price"),
+                 F.max(price).alias("max_price")))
+
+
+def food_price_monthly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Import the price rows into the keyed table, then chart-ready monthly
+    price figures per country, commodity and currency."""
+    store = TableStore(spark, new_run_dir(spark, "food-prices"))
+    return monthly_series(import_keyed(store, _rows(spark, tables_dir)))

@@ -26,3 +26,11 @@ SELECT countryiso3, date, commodity_id, count(*) AS rows, count(DISTINCT market_
 FROM food_price_rows WHERE NOT coalesce(starts_with(countryiso3, '#'), false)
 GROUP BY countryiso3, date, commodity_id HAVING count(*) >= 2
 """
+
+FOOD_PRICE_MONTHLY_SERIES_SQL = "WITH keyed AS (" + KEYED_FOOD_PRICES_SQL + """)
+SELECT countryiso3, commodity_id, commodity, currency, substr(date, 1, 7) AS month,
+       count(*) AS rows, count(TRY_CAST(price AS DOUBLE)) AS priced_rows,
+       avg(TRY_CAST(price AS DOUBLE)) AS mean_price, min(TRY_CAST(price AS DOUBLE)) AS min_price,
+       max(TRY_CAST(price AS DOUBLE)) AS max_price
+FROM keyed GROUP BY countryiso3, commodity_id, commodity, currency, substr(date, 1, 7)
+"""

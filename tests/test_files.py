@@ -16,6 +16,7 @@ ORACLE_CASES = [
     (FP.food_prices_export_parquet, PS.FOOD_PRICES_EXPORT_PARQUET_SQL),
     (FP.food_price_key_conflicts, PS.FOOD_PRICE_KEY_CONFLICTS_SQL),
     (FA.face_csv_to_parquet_copy, FS.FACE_CSV_TO_PARQUET_COPY_SQL),
+    (FP.food_price_monthly_series, PS.FOOD_PRICE_MONTHLY_SERIES_SQL),
 ]
 
 
