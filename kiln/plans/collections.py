@@ -190,17 +190,16 @@ def normalized_frames(docs: DataFrame, spec: Collection) -> dict[str, DataFrame]
 # --------------------------------------------------------------------------- loads
 
 BUCKET = "_bucket"
-# Key buckets of the relational tables: a merge rewrites only the buckets its
-# newer rows fall in.  Fixed for the life of a store.
-BUCKETS = 16
 
 
-def bucket_of(key: str) -> Column:
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(BUCKETS)).cast("int")
+def bucket_of(key: str, buckets: int) -> Column:
+    """Key bucket of the relational tables: a merge rewrites only the buckets
+    its newer rows fall in (the count is the store's, fixed for its life)."""
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
 def _buckets_of(df: DataFrame) -> list[int]:
-    """Distinct bucket numbers present in ``df``: at most ``BUCKETS`` values."""
+    """Distinct bucket numbers present in ``df``: at most the bucket count."""
     return sorted(r[BUCKET] for r in df.select(BUCKET).distinct().collect())
 
 
@@ -217,9 +216,10 @@ def stage_load(store: TableStore, docs: DataFrame, spec: Collection) -> tuple[di
     """
     spark = store.spark
     key = spec.key
-    batch = winners(docs, spec).withColumn(BUCKET, bucket_of(key))
+    n = store.bucket_count
+    batch = winners(docs, spec).withColumn(BUCKET, bucket_of(key, n))
     # buckets the batch may touch, from the documents' key column alone
-    candidates = _buckets_of(docs.where(F.col(key).isNotNull()).select(bucket_of(key).alias(BUCKET)))
+    candidates = _buckets_of(docs.where(F.col(key).isNotNull()).select(bucket_of(key, n).alias(BUCKET)))
     target = store.read_buckets(spec.table, spec.schema, candidates)
     newer = newer_rows(target, batch, key, VERSION)
     scratch = store.stage(f"_incoming_{spec.table}", newer)
@@ -240,7 +240,7 @@ def stage_load(store: TableStore, docs: DataFrame, spec: Collection) -> tuple[di
         VERSION, F.col(key).alias("key"), "reason").join(old_rejects, VERSION, "left_anti")
     # the table writes are independent: Spark runs them side by side
     with ThreadPoolExecutor(max_workers=len(writes) + 1) as pool:
-        staged = {name: pool.submit(store.stage_buckets, name, df.withColumn(BUCKET, bucket_of(key)),
+        staged = {name: pool.submit(store.stage_buckets, name, df.withColumn(BUCKET, bucket_of(key, n)),
                                     BUCKET, changed) for name, df in writes.items()}
         rejected = pool.submit(store.stage, spec.rejects_table, new_rejects)
         buckets = {name: f.result() for name, f in staged.items()}
@@ -282,13 +282,14 @@ def load(store: TableStore, batches: Sequence[tuple[Collection, DataFrame]]) ->
 def delete_parents(store: TableStore, spec: Collection, doomed: DataFrame) -> int:
     """Delete the parents whose keys are in ``doomed`` and, by cascade, their
     children; only the buckets holding those keys are rewritten, in one commit."""
-    doomed = doomed.select(spec.key).withColumn(BUCKET, bucket_of(spec.key))
+    n = store.bucket_count
+    doomed = doomed.select(spec.key).withColumn(BUCKET, bucket_of(spec.key, n))
     touched = _buckets_of(doomed)
     tables = [(spec.table, spec.schema)] + [(c.table, c.schema) for c in spec.children]
 
     def rewrite(name: str, schema: str) -> dict[int, str | None]:
         kept = store.read_buckets(name, schema, touched).join(doomed.select(spec.key), spec.key, "left_anti")
-        return store.stage_buckets(name, kept.withColumn(BUCKET, bucket_of(spec.key)), BUCKET, touched)
+        return store.stage_buckets(name, kept.withColumn(BUCKET, bucket_of(spec.key, n)), BUCKET, touched)
 
     with ThreadPoolExecutor(max_workers=len(tables)) as pool:
         futures = {name: pool.submit(rewrite, name, schema) for name, schema in tables}

@@ -20,16 +20,25 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 COMMITS = "_commits"
+DEFAULT_BUCKETS = 16
 
 
 class TableStore:
-    def __init__(self, spark: SparkSession, root: str):
+    """Tables under ``root``.  ``buckets`` is the number of key buckets of
+    bucketed tables; it is fixed when the store is first written (aim for
+    buckets of a few tens of gigabytes) and read back from its commits."""
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self._io = jvm.org.apache.commons.io.IOUtils
+        recorded = self._commit().get("bucket_count")
+        if recorded is not None and buckets is not None and recorded != buckets:
+            raise ValueError(f"store has {recorded} buckets, not {buckets}")
+        self.bucket_count = recorded or buckets or DEFAULT_BUCKETS
 
     # ------------------------------------------------------------------ commits
     def _commit_dir(self):
@@ -91,8 +100,8 @@ class TableStore:
         v = self.version() + 1
         out = self._fs.create(self._Path(f"{self.root}/{COMMITS}/{v:020d}.json"), False)
         try:
-            out.write(bytearray(json.dumps({"tables": tables, "buckets": bucketed}, sort_keys=True)
-                                .encode("utf-8")))
+            body = {"tables": tables, "buckets": bucketed, "bucket_count": self.bucket_count}
+            out.write(bytearray(json.dumps(body, sort_keys=True).encode("utf-8")))
         finally:
             out.close()
         return v

@@ -192,3 +192,11 @@ def test_compaction_keeps_rows_and_leaves_one_folder(spark, scratch):
     store.compact("log", "x bigint", files=2)
     assert len(store.tables()["log"]) == 1
     assert sorted(r.x for r in store.read("log", "x bigint").collect()) == list(range(30))
+
+
+def test_bucket_count_is_fixed_per_store(spark, scratch):
+    store = TableStore(spark, scratch, buckets=4)
+    store.append({"t": spark.range(1).toDF("x")})
+    assert TableStore(spark, scratch).bucket_count == 4
+    with pytest.raises(ValueError):
+        TableStore(spark, scratch, buckets=8)
