@@ -200,3 +200,27 @@ def test_bucket_count_is_fixed_per_store(spark, scratch):
     assert TableStore(spark, scratch).bucket_count == 4
     with pytest.raises(ValueError):
         TableStore(spark, scratch, buckets=8)
+
+
+def test_failed_load_leaves_previous_state_and_rerun_repairs(spark, sf0001, scratch):
+    store = TableStore(spark, scratch)
+    docs = C.docs_table(spark, sf0001, C.SESSIONS)
+    C.load(store, [(C.SESSIONS, docs.where("_id < '6a9'"))])
+    before, version = _state(store), store.version()
+    commit = store.publish
+
+    def crash(staged, appended=None, buckets=None):
+        if buckets:
+            # a made-up failure, standing in for a job lost before its commit
+            raise RuntimeError("injected failure before the commit")
+        return commit(staged, appended, buckets)
+
+    store.publish = crash
+    with pytest.raises(RuntimeError):
+        C.load(store, [(C.SESSIONS, docs)])
+    store.publish = commit
+    assert store.version() == version and _state(store) == before
+    C.load(store, [(C.SESSIONS, docs)])
+    batch = C.normalized_frames(docs, C.SESSIONS)
+    got = C.read_stored(store, C.SESSIONS)
+    assert got.exceptAll(batch["user_sessions"]).isEmpty() and batch["user_sessions"].exceptAll(got).isEmpty()
