@@ -224,3 +224,23 @@ def test_failed_load_leaves_previous_state_and_rerun_repairs(spark, sf0001, scra
     batch = C.normalized_frames(docs, C.SESSIONS)
     got = C.read_stored(store, C.SESSIONS)
     assert got.exceptAll(batch["user_sessions"]).isEmpty() and batch["user_sessions"].exceptAll(got).isEmpty()
+
+
+TICKET_SCHEMA = ("_id string, ticket_id string, user_id string, status string, issue_type string, "
+                 "messages array<struct<sender: string, message: string, timestamp: timestamp_ntz>>, "
+                 "created_at timestamp_ntz, updated_at timestamp_ntz")
+
+
+def test_ticket_hours_and_message_order(spark, scratch):
+    from kiln.operators.marts import support_stats
+    # made-up tickets for the test
+    later, earlier = T0 + dt.timedelta(hours=2), T0 + dt.timedelta(hours=1)
+    msgs = [("user", "Привет", later), ("support", "Hello", earlier)]
+    rows = [("0001", "t1", "u", "open", "payment", msgs, T0, T0 + dt.timedelta(minutes=90)),
+            ("0002", "t2", "u", "open", "payment", [], T0, T0 + dt.timedelta(minutes=30))]
+    store = TableStore(spark, scratch)
+    C.load(store, [(C.TICKETS, spark.createDataFrame(rows, TICKET_SCHEMA))])
+    stats = support_stats(C.read_stored(store, C.TICKETS)).collect()
+    assert [(r.status, r.tickets_count, r.avg_resolution_hours) for r in stats] == [("open", 2, 1.0)]
+    messages = C.read_child(store, C.TICKETS, "ticket_messages").orderBy("message_order").collect()
+    assert [(m.message_order, m.sender, m.message) for m in messages] == [(1, "user", "Привет"), (2, "support", "Hello")]
