@@ -230,3 +230,19 @@ def session_page_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per_session.groupBy("page_path").agg(
         F.sum("visits").alias("visits"), F.count(F.lit(1)).alias("sessions"),
         F.count_if("first").alias("entry_sessions"), F.count_if("last").alias("exit_sessions"))
+
+
+def ticket_response_by_issue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per issue type and status: tickets, tickets support answered, and the
+    median and 90th percentile of minutes to the first support reply.  The
+    percentiles are mergeable sketches (rank error at most 0.01 %), so a hot
+    group is combined per task rather than gathered whole."""
+    first = ticket_first_response_minutes(spark, tables_dir)
+    best = winners(docs_table(spark, tables_dir, TICKETS), TICKETS).select("ticket_id", "status")
+    q = F.percentile_approx("first_response_minutes", [0.5, 0.9], 10_000)
+    return (first.join(best, "ticket_id")
+            .groupBy("issue_type", "status")
+            .agg(F.count(F.lit(1)).alias("tickets"),
+                 F.count("first_response_minutes").alias("answered"), q.alias("q"))
+            .select("issue_type", "status", "tickets", "answered",
+                    F.col("q")[0].alias("median_minutes"), F.col("q")[1].alias("p90_minutes")))

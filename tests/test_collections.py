@@ -244,3 +244,26 @@ def test_ticket_hours_and_message_order(spark, scratch):
     assert [(r.status, r.tickets_count, r.avg_resolution_hours) for r in stats] == [("open", 2, 1.0)]
     messages = C.read_child(store, C.TICKETS, "ticket_messages").orderBy("message_order").collect()
     assert [(m.message_order, m.sender, m.message) for m in messages] == [(1, "user", "Привет"), (2, "support", "Hello")]
+
+
+def test_response_percentiles_are_close_to_exact(spark, sf001):
+    status = {r.ticket_id: r.status for r in C.normalize_tickets(spark, sf001).collect()}
+    groups: dict = {}
+    for r in M.ticket_first_response_minutes(spark, sf001).collect():
+        if r.first_response_minutes is not None:
+            groups.setdefault((r.issue_type, status[r.ticket_id]), []).append(r.first_response_minutes)
+    rows = M.ticket_response_by_issue(spark, sf001).collect()
+    assert sum(r.tickets for r in rows) == len(status)
+    checked = 0
+    for r in rows:
+        values = sorted(groups.get((r.issue_type, r.status), []))
+        assert r.answered == len(values)
+        for q, v in ((0.5, r.median_minutes), (0.9, r.p90_minutes)):
+            if not values:
+                assert v is None
+                continue
+            below = sum(x < v for x in values)
+            upto = sum(x <= v for x in values)
+            assert below <= q * len(values) + 1 and upto >= q * len(values) - 1, (r, q)
+            checked += 1
+    assert checked > 0
