@@ -67,3 +67,18 @@ def test_keyed_import_from_csv_files_is_idempotent(spark, scratch):
     assert (got[4], got[5], got[15]) == ("Market, North", "007", "12")
     out = FP.export_parquet(store, os.path.join(scratch, "export")).collect()
     assert [tuple(r) for r in out] == first
+
+
+def test_copy_gives_the_same_rows_from_csv_or_parquet(spark, sf0001, scratch):
+    faces = spark.read.parquet(f"{sf0001}/face_rows.parquet")
+    # made-up odd rows for the test: spaces, a quote, an empty string and a null
+    odd = spark.createDataFrame([(" 45", "0", "", 'x"y.jpg', None)], FA.CSV_SCHEMA)
+    rows = faces.unionByName(odd)
+    parquet_in, csv_in = os.path.join(scratch, "in_parquet"), os.path.join(scratch, "in_csv")
+    rows.write.parquet(parquet_in)
+    (rows.write.option("header", "true").option("escape", '"').option("ignoreLeadingWhiteSpace", "false")
+     .option("ignoreTrailingWhiteSpace", "false").csv(csv_in))
+    from_parquet = FA.copy_to_parquet(spark, parquet_in, os.path.join(scratch, "out1"))
+    from_csv = FA.copy_to_parquet(spark, csv_in, os.path.join(scratch, "out2"), fmt="csv")
+    assert from_parquet.exceptAll(from_csv).isEmpty() and from_csv.exceptAll(from_parquet).isEmpty()
+    assert from_csv.count() == faces.count() + 1
