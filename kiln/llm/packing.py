@@ -4,8 +4,11 @@ A document longer than a sequence is cut into full sequences and a rest.  The
 rests are packed in groups of about ``GROUP`` windows: every rest starts as a
 partial partition of its own, and the two partitions with the widest spread
 between their fullest and emptiest window are merged, full windows against
-empty ones, until one partition with near-equal windows is left.  If a window
-exceeds the capacity, the group is partitioned again with one window more.
+empty ones, until one partition with near-equal windows is left.  The number
+of windows rises whenever the tokens exceed what the windows hold together;
+what a single window has too much is cut off and evens out its neighbours.
+What does not fill a window waits for the next group; a task's last such rest ends in sequences whose lengths are
+powers of two, which need no padding.
 
 Documents are tokenized, packed and checked where they lie: there is no
 shuffle, and a task holds one group of token ids at a time.
@@ -17,6 +20,7 @@ import heapq
 import os
 import zlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -59,20 +63,62 @@ def balanced_windows(lengths: list[int], windows: int) -> list[list[int]]:
             sums = merged
         order = np.argsort(-sums, kind="stable")
         sums, members = sums[order], [members[i] for i in order]
-        spread_ = sums[0] - (sums[-1] if len(sums) == windows else 0)
-        heapq.heappush(heap, (-int(spread_), step, sums, members))
+        width = sums[0] - (sums[-1] if len(sums) == windows else 0)
+        heapq.heappush(heap, (-int(width), step, sums, members))
         step += 1
     return heap[0][3] if heap else []
 
 
-def fitting_windows(lengths: list[int], capacity: int) -> list[list[int]]:
-    """Near-equal windows of at most ``capacity``, as few as the method finds."""
-    windows = -(-sum(lengths) // capacity)
-    while True:
-        found = balanced_windows(lengths, windows)
-        if max((sum(lengths[i] for i in members) for members in found), default=0) <= capacity:
-            return found
-        windows += 1
+class Piece(NamedTuple):
+    """A run of one document's ids."""
+
+    doc_id: object
+    start: int
+    ids: np.ndarray
+    doc_tokens: int
+
+    def cut(self, at: int) -> tuple[Piece, Piece]:
+        return self._replace(ids=self.ids[:at]), self._replace(start=self.start + at, ids=self.ids[at:])
+
+
+def level(windows: list[list[Piece]], capacity: int) -> None:
+    """Move what exceeds ``capacity`` into windows with room.  Where possible
+    a short document changes places with a longer part of another one, so that
+    no few stray tokens are cut off."""
+    room = [capacity - sum(len(p.ids) for p in pieces) for pieces in windows]
+    free = [(-gap, at) for at, gap in enumerate(room) if gap > 0]
+    heapq.heapify(free)
+    for at, gap in enumerate(room):
+        while gap < 0:
+            other_gap, other = heapq.heappop(free)
+            step = min(-gap, -other_gap)
+            here = windows[at].pop(max(range(len(windows[at])), key=lambda i: len(windows[at][i].ids)))
+            there = min(range(len(windows[other])), key=lambda i: len(windows[other][i].ids))
+            size = len(windows[other][there].ids)
+            if len(here.ids) > size + step:
+                windows[at].append(windows[other].pop(there))
+                step_size = size + step
+            else:
+                step_size = step = min(step, len(here.ids))
+            head, tail = here.cut(len(here.ids) - step_size)
+            windows[at] += [head] if len(head.ids) else []
+            windows[other].append(tail)
+            gap += step
+            if other_gap + step < 0:
+                heapq.heappush(free, (other_gap + step, other))
+
+
+def take_tokens(pieces: list[Piece], count: int) -> list[Piece]:
+    """Remove ``count`` tokens from the end of ``pieces`` and return them."""
+    taken = []
+    while count:
+        piece = pieces.pop()
+        if len(piece.ids) > count:
+            head, piece = piece.cut(len(piece.ids) - count)
+            pieces.append(head)
+        taken.append(piece)
+        count -= len(piece.ids)
+    return taken
 
 
 class _Packer:
@@ -80,38 +126,51 @@ class _Packer:
 
     def __init__(self, capacity: int, first_sequence: int):
         self._capacity, self._next = capacity, first_sequence
-        self._rests: list[tuple] = []
+        self._rests: list[Piece] = []
         self._waiting = 0
-        self._pieces: list[tuple] = []
+        self._rows: list[tuple] = []
 
     def add(self, doc_id, ids: np.ndarray) -> None:
-        full = len(ids) - len(ids) % self._capacity
-        for start in range(0, full, self._capacity):
-            self._place([(doc_id, start, ids[start:start + self._capacity], len(ids))])
-        if full < len(ids):
-            self._rests.append((doc_id, full, ids[full:].copy(), len(ids)))
-            self._waiting += len(ids) - full
+        rest = Piece(doc_id, 0, ids, len(ids))
+        while len(rest.ids) >= self._capacity:
+            full, rest = rest.cut(self._capacity)
+            self._place([full])
+        if len(rest.ids):
+            self._rests.append(rest._replace(ids=rest.ids.copy()))
+            self._waiting += len(rest.ids)
             if self._waiting >= GROUP * self._capacity:
-                self.flush()
-
-    def flush(self) -> None:
-        for members in fitting_windows([len(r[2]) for r in self._rests], self._capacity):
-            self._place([self._rests[i] for i in members])
-        self._rests, self._waiting = [], 0
-
-    def _place(self, pieces: list[tuple]) -> None:
-        used = sum(len(ids) for _, _, ids, _ in pieces)
+                self._pack_group()
+
+    def _pack_group(self) -> None:
+        waiting = take_tokens(self._rests, self._waiting % self._capacity)
+        lengths = [len(p.ids) for p in self._rests]
+        windows = [[self._rests[i] for i in members]
+                   for members in balanced_windows(lengths, -(-sum(lengths) // self._capacity))]
+        level(windows, self._capacity)
+        for pieces in windows:
+            self._place(pieces)
+        self._rests, self._waiting = waiting, self._waiting % self._capacity
+
+    def finish(self) -> None:
+        self._pack_group()
+        while self._waiting:
+            size = 1 << (self._waiting.bit_length() - 1)
+            self._place(take_tokens(self._rests, size))
+            self._waiting -= size
+
+    def _place(self, pieces: list[Piece]) -> None:
+        used = sum(len(p.ids) for p in pieces)
         padding = 0 if used & (used - 1) == 0 else self._capacity - used
         offset = 0
-        for doc_id, start, ids, total in pieces:
-            self._pieces.append((doc_id, start, len(ids), zlib.crc32(ids.astype("<u4").tobytes()), total,
-                                 self._next, offset, padding))
-            offset += len(ids)
+        for p in pieces:
+            self._rows.append((p.doc_id, p.start, len(p.ids), zlib.crc32(p.ids.astype("<u4").tobytes()), p.doc_tokens,
+                               self._next, offset, padding))
+            offset += len(p.ids)
         self._next += 1
 
     def take(self, schema: pa.Schema) -> pa.RecordBatch:
-        columns = list(zip(*self._pieces)) or [()] * len(schema)
-        self._pieces = []
+        columns = list(zip(*self._rows)) or [()] * len(schema)
+        self._rows = []
         return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
 
@@ -145,7 +204,7 @@ def packed_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, id
                 for doc_id, start, end in zip(part.column(0).to_pylist(), ends - counts, ends):
                     packer.add(doc_id, np.append(ids[start:end], np.uint32(END_ID)))
             yield packer.take(schema)
-        packer.flush()
+        packer.finish()
         if schema:
             yield packer.take(schema)
 
