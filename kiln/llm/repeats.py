@@ -28,9 +28,9 @@ from kiln.llm.words import text_steps, whole_windows, window_names, word_names,
 from kiln.workspace import read_table
 
 WINDOW = 20
-BUCKET_CHARS = 25_000_000
+BUCKET_CHARS = 8_000_000
 #: Windows that a task collects before it sends them to their buckets.
-SENT_TOGETHER = 4_000_000
+SENT_TOGETHER = 1_000_000
 
 _BLOCKS = "bucket long, names binary, ids binary, prints binary, counts binary, starts binary"
 _LATER = "doc_id long, print long, starts binary"

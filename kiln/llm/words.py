@@ -17,7 +17,7 @@ SEPARATORS = " \t\n\x0b\x0c\r"
 #: The same as a Java regular expression for one word.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 #: Bytes of text that one numpy step works on; a longer text is a step of its own.
-STEP_BYTES = 2_000_000
+STEP_BYTES = 1_000_000
 
 _IS_SEPARATOR = np.zeros(256, dtype=bool)
 _IS_SEPARATOR[[ord(c) for c in SEPARATORS]] = True
