@@ -147,7 +147,9 @@ def _verified_links(groups: DataFrame, texts: DataFrame, least: float) -> DataFr
         .otherwise(F.array(F.lit(0).cast("long")))))
     units = units.select("doc_id", "print", "row", F.struct("label", F.least("own", "other").alias("low"),
                                                            F.greatest("own", "other").alias("high")).alias("unit"))
-    rows = (texts.join(units.groupBy("doc_id", "print", "row").agg(F.collect_list("unit").alias("units")), ["doc_id", "print"])
+    units = units.groupBy("doc_id", "print", "row").agg(F.collect_list("unit").alias("units"))
+    # candidates grow with the corpus: no broadcast, at any size
+    rows = (texts.join(units.hint("shuffle_hash"), ["doc_id", "print"])
             .select("row", "units", "text").mapInArrow(_with_shingles, "row long, units array<struct<label long, low long, high long>>, found binary")
             .select(F.explode("units").alias("unit"), "row", "found"))
     parts = rows.select(F.xxhash64("unit").alias("unit"), "row", "found").repartition("unit").sortWithinPartitions("unit")
