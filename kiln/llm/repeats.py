@@ -14,7 +14,6 @@ entries of eight bytes as it has copies.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 from itertools import compress
 
@@ -24,7 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.llm.exact_dedup import stored
-from kiln.llm.words import text_steps, whole_windows, window_names, word_names, word_spans
+from kiln.llm.tokens import spread_out
+from kiln.llm.words import scramble, text_steps, whole_windows, window_names, word_names, word_spans
 from kiln.workspace import read_table
 
 WINDOW = 20
@@ -32,8 +32,9 @@ BUCKET_CHARS = 8_000_000
 #: Windows that a task collects before it sends them to their buckets.
 SENT_TOGETHER = 1_000_000
 
+#: Windows of one bucket from one task: runs of ``counts`` windows share a document.
 _BLOCKS = "bucket long, names binary, ids binary, prints binary, counts binary, starts binary"
-_LATER = "doc_id long, print long, starts binary"
+_SCHEMA = pa.schema([("bucket", pa.int64()), *((n.split()[0], pa.binary()) for n in _BLOCKS.split(", ")[1:])])
 
 
 def _planes(values: np.ndarray) -> bytes:
@@ -45,23 +46,41 @@ def _from_planes(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel()
 
 
+def _changes(*columns: np.ndarray) -> np.ndarray:
+    """Where a run of equal rows begins."""
+    if not len(columns[0]):
+        return np.zeros(0, dtype=np.int64)
+    return np.flatnonzero(np.concatenate([[True], np.logical_or.reduce([c[1:] != c[:-1] for c in columns])]))
+
+
+def _pack(bucket: np.ndarray, ids: np.ndarray, prints: np.ndarray, starts: np.ndarray, names: np.ndarray) -> pa.Table:
+    """One row for each bucket; ``names`` may be empty."""
+    order = np.argsort(bucket, kind="stable")
+    bucket, ids, prints, starts = (c[order] for c in (bucket, ids, prints, starts))
+    names = names[order] if len(names) else names
+    cuts, rows = _changes(bucket), []
+    for a, b in zip(cuts, [*cuts[1:], len(bucket)]):
+        own = _changes(ids[a:b], prints[a:b])
+        rows.append((int(bucket[a]), names[a:b].tobytes(), ids[a:b][own].tobytes(), prints[a:b][own].tobytes(),
+                     _planes(np.diff(own, append=b - a)), _planes(starts[a:b])))
+    return pa.table([pa.array(c, f.type) for c, f in zip(list(zip(*rows)) or [()] * len(_SCHEMA), _SCHEMA)], schema=_SCHEMA)
+
+
+def _unpack(block: pa.Table) -> tuple[np.ndarray, ...]:
+    """names, ids, prints, counts, starts of all rows of a bucket."""
+    plain = [np.concatenate([np.frombuffer(x, kind) for x in block[c].to_pylist()])
+             for c, kind in (("names", np.uint64), ("ids", np.int64), ("prints", np.int64))]
+    return *plain, *(np.concatenate([_from_planes(x) for x in block[c].to_pylist()]).astype(np.int64) for c in ("counts", "starts"))
+
+
 def window_blocks(docs: DataFrame, buckets: int, width: int) -> DataFrame:
     """The windows of ``docs`` (doc_id, print, text) by bucket."""
-    schema = pa.schema([("bucket", pa.int64()), *((n.split()[0], pa.binary()) for n in _BLOCKS.split(", ")[1:])])
 
     def send(waiting: list[tuple]) -> pa.RecordBatch:
         names, ids, prints, starts = (np.concatenate(x) for x in zip(*waiting))
         # multiply-shift: an even share of the name range for each bucket
         bucket = ((names >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
-        order = np.argsort(bucket, kind="stable")
-        names, ids, prints, starts, bucket = names[order], ids[order], prints[order], starts[order], bucket[order]
-        cuts = np.flatnonzero(np.diff(bucket, prepend=-1))
-        rows = []
-        for a, b in zip(cuts, [*cuts[1:], len(bucket)]):
-            own = np.flatnonzero(np.concatenate([[True], (ids[a + 1:b] != ids[a:b - 1]) | (prints[a + 1:b] != prints[a:b - 1])]))
-            rows.append((int(bucket[a]), names[a:b].tobytes(), ids[a:b][own].tobytes(), prints[a:b][own].tobytes(),
-                         _planes(np.diff(own, append=b - a)), _planes(starts[a:b])))
-        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
+        return _pack(bucket, ids, prints, starts, names).combine_chunks().to_batches()[0]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, count = [], 0
@@ -84,36 +103,40 @@ def window_blocks(docs: DataFrame, buckets: int, width: int) -> DataFrame:
     return docs.select("doc_id", "print", "text").mapInArrow(cut, _BLOCKS)
 
 
-def later_windows(blocks: DataFrame) -> DataFrame:
-    """The windows whose words also start earlier: doc_id, print and first words."""
-    schema = pa.schema([("doc_id", pa.int64()), ("print", pa.int64()), ("starts", pa.binary())])
+def later_windows(blocks: DataFrame, parts: int) -> DataFrame:
+    """The windows whose words also start earlier: one row for each document
+    that has any, with their first words (doc_id, print, starts)."""
 
     def compare(block: pa.Table) -> pa.Table:
-        names = np.concatenate([np.frombuffer(x, np.uint64) for x in block["names"].to_pylist()])
-        ids, prints = (np.concatenate([np.frombuffer(x, np.int64) for x in block[c].to_pylist()]) for c in ("ids", "prints"))
-        counts, starts = (np.concatenate([_from_planes(x) for x in block[c].to_pylist()]) for c in ("counts", "starts"))
+        names, ids, prints, counts, starts = _unpack(block)
         order = np.argsort(names)
         same = np.zeros(len(names) + 1, dtype=bool)
         same[1:-1] = names[order[1:]] == names[order[:-1]]
         shared = order[same[1:] | same[:-1]]
         owner = np.repeat(np.arange(len(ids), dtype=np.int32), counts)[shared]
-        names, starts = names[shared], starts[shared]
-        order = np.lexsort((starts, ids[owner], names))
-        names, starts, owner = names[order], starts[order], owner[order]
+        names, starts, ids, prints = names[shared], starts[shared], ids[owner], prints[owner]
+        order = np.lexsort((starts, ids, names))
+        names, starts, ids, prints = names[order], starts[order], ids[order], prints[order]
         # the earliest place of each name, then every place after it
-        fresh = np.concatenate([[True], names[1:] != names[:-1]])[:len(names)]
-        first = np.flatnonzero(fresh)[np.cumsum(fresh) - 1] if len(names) else np.zeros(0, dtype=np.int64)
-        later = (ids[owner] != ids[owner[first]]) | (starts != starts[first])
-        owner, starts = owner[later], starts[later]
-        order = np.lexsort((ids[owner], prints[owner]))
-        owner, starts = owner[order], starts[order]
-        ids, prints = ids[owner], prints[owner]
-        cuts = np.flatnonzero(np.concatenate([[True], (ids[1:] != ids[:-1]) | (prints[1:] != prints[:-1])])[:len(ids)])
-        return pa.table([ids[cuts], prints[cuts],
-                         pa.array([starts[a:b].astype("<u4").tobytes() for a, b in zip(cuts, [*cuts[1:], len(ids)])], pa.binary())],
-                        schema=schema)
-
-    return blocks.groupBy("bucket").applyInArrow(compare, _LATER)
+        fresh = _changes(names)
+        first = np.repeat(fresh, np.diff(fresh, append=len(names)))
+        later = np.flatnonzero((ids != ids[first]) | (starts != starts[first]))
+        order = later[np.lexsort((prints[later], ids[later]))]
+        part = (scramble(ids[order].view(np.uint64)) % np.uint64(parts)).astype(np.int64)
+        return _pack(part, ids[order], prints[order], starts[order], names[:0])
+
+    def gather(part: pa.Table) -> pa.Table:
+        _, ids, prints, counts, starts = _unpack(part)
+        order = np.lexsort((prints, ids))
+        starts = starts[spread_out((np.cumsum(counts) - counts)[order], counts[order])].astype("<u4")
+        ids, prints, ends = ids[order], prints[order], np.cumsum(counts[order])
+        docs = _changes(ids, prints)
+        cuts = np.concatenate([[0], ends])[np.append(docs, len(ids))]
+        return pa.table([ids[docs], prints[docs], pa.array([starts[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())],
+                        names=["doc_id", "print", "starts"])
+
+    found = blocks.groupBy("bucket").applyInArrow(compare, _BLOCKS)
+    return found.groupBy("bucket").applyInArrow(gather, "doc_id long, print long, starts binary")
 
 
 def without_repeats(docs: DataFrame, width: int = WINDOW, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -130,9 +153,7 @@ def without_repeats(docs: DataFrame, width: int = WINDOW, id_col: str = "doc_id"
     keyed = texts.select(F.coalesce("doc_id", last).alias("doc_id"), F.xxhash64("text").alias("print"), "text")
     chars = docs.select(F.sum(F.length(text_col)).alias("n")).first().n or 0
     buckets = 1 + chars // BUCKET_CHARS
-    later = stored(later_windows(window_blocks(keyed, buckets, width)), "later-windows")
-    # a document has at most as many windows as words
-    repeats = later.groupBy("doc_id", "print").agg(F.collect_list("starts").alias("starts"))
+    repeats = stored(later_windows(window_blocks(keyed, buckets, width), buckets), "later-windows")
 
     def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -144,7 +165,7 @@ def without_repeats(docs: DataFrame, width: int = WINDOW, id_col: str = "doc_id"
                     total = len(words)
                     if found:
                         edges = np.zeros(total + 1, dtype=np.int64)
-                        starts = np.frombuffer(b"".join(found), "<u4").astype(np.int64)
+                        starts = np.frombuffer(found, "<u4").astype(np.int64)
                         np.add.at(edges, starts, 1)
                         np.subtract.at(edges, starts + width, 1)
                         words = list(compress(words, (np.cumsum(edges[:-1]) == 0).tolist()))
