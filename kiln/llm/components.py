@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kiln.llm.exact_dedup import stored
+from kiln.llm.steps import stored
 
 
 def components(links: DataFrame) -> DataFrame:

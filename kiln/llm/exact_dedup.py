@@ -11,44 +11,33 @@ frequent, are grouped by an ordinary shuffle.  Only DataFrame functions are used
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kiln.llm.steps import stored
 from kiln.llm.words import SEPARATORS
-from kiln.workspace import new_run_dir, read_table
+from kiln.workspace import read_table
 
 #: Most digests that the summary tracks, and so the most rows that are broadcast.
 FREQUENT = 1000
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` to the shared folder and read it back: later steps neither
-    repeat its work nor depend on a lost executor.  The shuffle files behind it go
-    once it is written."""
-    spark = df.sparkSession
-    path = new_run_dir(spark, label)
-    cleanup = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(cleanup, "false")
-    spark.conf.set(cleanup, "true")
-    try:
-        df.write.parquet(path)
-    finally:
-        spark.conf.set(cleanup, before)
-    return spark.read.schema(df.schema).parquet(path)
+def text_digest(text: Column) -> Column:
+    """Hex SHA-256 of a text without its white space; null counts as empty."""
+    return F.sha2(F.translate(F.coalesce(text, F.lit("")), SEPARATORS, "").cast("binary"), 256)
 
 
 def text_digests(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One narrow row per document: id, hex SHA-256 of the text without white
     space, and the original text's length in code points."""
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    return docs.select(F.col(id_col).alias("doc_id"),
-                       F.sha2(F.translate(text, SEPARATORS, "").cast("binary"), 256).alias("digest"),
-                       F.char_length(text).cast("long").alias("size"),
+    return docs.select(F.col(id_col).alias("doc_id"), text_digest(F.col(text_col)).alias("digest"),
+                       F.coalesce(F.char_length(text_col), F.lit(0)).cast("long").alias("size"),
                        F.monotonically_increasing_id().alias("row"))
 
 
 def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """For every row of ``docs``: doc_id, keep_id, group_size, kept, text_sha256.
+    """For every row of ``docs``: doc_id, keep_id, group_size, kept, text_sha256,
+    n_chars (code points of the original text).
 
     Of equal texts the longest original stays, then the smallest id; a null id
     ranks last, and of wholly equal rows exactly one stays.  A null text counts
@@ -69,7 +58,7 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
               .withColumns({"best": best.over(alike), "group_size": size.over(alike)}))
     return frequent.unionByName(others).select(
         "doc_id", F.col("best.doc_id").alias("keep_id"), "group_size",
-        (F.col("row") == F.col("best.row")).alias("kept"), F.col("digest").alias("text_sha256"))
+        (F.col("row") == F.col("best.row")).alias("kept"), F.col("digest").alias("text_sha256"), F.col("size").alias("n_chars"))
 
 
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,5 +78,5 @@ WITH digests AS (
            count(*) OVER (PARTITION BY text_sha256) AS group_size
     FROM digests
 )
-SELECT doc_id, keep_id, group_size, place = 1 AS kept, text_sha256 FROM ranked
+SELECT doc_id, keep_id, group_size, place = 1 AS kept, text_sha256, size AS n_chars FROM ranked
 """

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kiln.llm.exact_dedup import stored
+from kiln.llm.steps import stored
 from kiln.llm.words import WORD_PATTERN
 from kiln.workspace import read_table
 
@@ -100,17 +100,19 @@ def mix_sources(docs: DataFrame, members: Column, weigh, id_col: str = "doc_id",
 
     ``members`` is the array of sources that hold a document (null elements
     name the source null; a null or empty array counts as that source too);
-    ``weigh(source names)`` gives their weights.  Result: doc_id, members, size
-    (words), source_size and target (both of the first member), taken.  Words
+    ``weigh(source names)`` gives their weights.  Result: doc_id, text_print
+    (xxhash64 of the text), members, size (words), source_size and target (both of
+    the first member), taken.  Words
     are taken in whole copies of a document, at most ``MOST_COPIES``.  A document
-    without words adds none.  Selection follows a seeded hash of id and size,
+    without words adds none.  Selection follows a seeded hash of id and text,
     so that reruns agree; an empty table gives an empty result.
     """
     pattern = F.array_sort(F.array_distinct(F.transform(
         F.when(F.size(members) > 0, members).otherwise(F.array(F.lit(None).cast("string"))),
         lambda s: F.struct(s.isNull().alias("unnamed"), s.alias("name")))))
-    ordered = docs.select(F.col(id_col).alias("doc_id"), pattern.alias("pattern"), word_count(F.col(text_col)).alias("size"))
-    rows = stored(ordered.withColumn("at", F.xxhash64("doc_id", "size", F.lit(seed))), "mix-sizes")
+    ordered = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_print"), pattern.alias("pattern"),
+                          word_count(F.col(text_col)).alias("size"))
+    rows = stored(ordered.withColumn("at", F.xxhash64("doc_id", "text_print", F.lit(seed))), "mix-sizes")
 
     totals = {tuple(m.name for m in r.pattern): (r.words, r.docs) for r in
               rows.groupBy("pattern").agg(F.sum("size").alias("words"), F.count(F.lit(1)).alias("docs")).collect()}
@@ -137,7 +139,7 @@ def mix_sources(docs: DataFrame, members: Column, weigh, id_col: str = "doc_id",
              .select("pattern", "part", (F.col("rest") - F.col("before")).alias("room"),
                      (F.col("before") + F.col("words") <= F.col("rest")).alias("whole")))
     rows = rows.join(parts, ["pattern", "part"], "left")
-    columns = ["doc_id", "pattern", "size", "source_size", "target", "taken"]
+    columns = ["doc_id", "text_print", "pattern", "size", "source_size", "target", "taken"]
     settled = rows.where("room IS NULL OR whole").withColumn(
         "taken", F.col("size") * (F.col("copies") + F.coalesce("whole", F.lit(False)).cast("long")))
 
@@ -147,11 +149,11 @@ def mix_sources(docs: DataFrame, members: Column, weigh, id_col: str = "doc_id",
         for i, size in enumerate(part["size"]):
             if size <= room:
                 more[i], room = size, room - size
-        return part.assign(taken=part["size"] * part["copies"] + more)[["doc_id", "part_of", "size", "taken"]]
+        return part.assign(taken=part["size"] * part["copies"] + more)[["doc_id", "text_print", "part_of", "size", "taken"]]
 
     id_type = rows.schema["doc_id"].dataType.simpleString()
-    last = (rows.where("NOT whole").select("doc_id", "part_of", "size", "at", "copies", "room").groupBy("part_of")
-            .applyInPandas(fit, f"doc_id {id_type}, part_of long, size long, taken long")
+    last = (rows.where("NOT whole").select("doc_id", "text_print", "part_of", "size", "at", "copies", "room").groupBy("part_of")
+            .applyInPandas(fit, f"doc_id {id_type}, text_print long, part_of long, size long, taken long")
             .join(F.broadcast(shares), "part_of"))
     return settled.select(columns).unionByName(last.select(columns)).withColumn(
         "pattern", F.transform("pattern", lambda m: m["name"])).withColumnRenamed("pattern", "members")
@@ -167,4 +169,4 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mix the whole ``documents`` table: doc_id, size, source_size, target,
     taken, for sources that weigh 5, 2, 1 in turn."""
     docs = read_table(spark, tables_dir, "documents")
-    return mix_sources(docs, F.array("source"), repeating_weights).drop("members")
+    return mix_sources(docs, F.array("source"), repeating_weights).drop("members", "text_print")

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.llm.components import components
-from kiln.llm.exact_dedup import stored
+from kiln.llm.steps import stored
 from kiln.llm.words import combine, scramble, text_steps, whole_windows, window_names, word_names, word_spans
 from kiln.workspace import read_table
 

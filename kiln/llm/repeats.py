@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.llm.exact_dedup import stored
+from kiln.llm.steps import stored
 from kiln.llm.tokens import spread_out
 from kiln.llm.words import scramble, text_steps, whole_windows, window_names, word_names, word_spans
 from kiln.workspace import read_table

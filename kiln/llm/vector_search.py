@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kiln.llm.exact_dedup import stored
+from kiln.llm.steps import stored
 from kiln.workspace import read_table
 
 PIVOTS = 64

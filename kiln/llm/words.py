@@ -39,6 +39,20 @@ def combine(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return scramble(left * np.uint64(_BASE) + (right ^ (right >> np.uint64(29))) * _MULTIPLIERS[1])
 
 
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
+#: Second bytes of the two-byte capitals from À to Þ.
+_CAPITAL = np.zeros(256, dtype=bool)
+_CAPITAL[[b for b in range(0x80, 0x9F) if b != 0x97]] = True
+
+
+def lower_case(data: np.ndarray) -> np.ndarray:
+    """UTF-8 bytes with the Latin capitals A-Z and À-Þ in lower case."""
+    data = _LOWER[data]
+    data[1:] += ((data[:-1] == 0xC3) & _CAPITAL[data[1:]]).astype(np.uint8) * np.uint8(32)
+    return data
+
+
 _POWERS: dict[int, np.ndarray] = {}
 
 
