@@ -2,116 +2,71 @@
 
 Exact quantiles
 ---------------
-``exact_quantiles`` returns the linearly interpolated quantile at position
-``(n - 1) * q`` of the sorted values, the definition pandas and DuckDB's
-``quantile_cont`` use.  Spark's ``percentile`` aggregate is exact but merges a
-map of every distinct value in one task, which does not survive continuous
-data at scale.  Instead:
-
-1. One distributed pass counts ``n``.
-2. While the candidate set is larger than ``exact_limit`` rows, a mergeable
-   sketch (``percentile_approx``) brackets the wanted ranks, one distributed
-   count checks the bracket really holds them, and the set shrinks to the
-   bracket (by about ``accuracy / 4`` per round).
-3. The remaining bracket, at most ``exact_limit`` rows, is grouped by value
-   and ranked with a running sum to read the exact order statistics.
-
-Only a handful of scalars per round reach Spark's driver.
+A quantile is interpolated at position ``(n - 1) * q`` of the sorted values,
+the definition pandas and DuckDB's ``quantile_cont`` use.  One scan counts the
+rows of each distinct value; the counts are dealt out by value ranges and
+staged.  The ranges' totals, one number each, tell which range holds a wanted
+rank, and a running sum inside that range finds its value.  The steps are the
+same for any number of rows, and no task holds more than one range.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-EXACT_LIMIT = 2_000_000
+from kiln.workspace import new_run_dir
+
 SKETCH_ACCURACY = 10_000
 
 
-def _order_statistics(values: DataFrame, ranks: Sequence[int], below: int) -> dict[int, float]:
-    """Exact values at 0-based ``ranks`` (offset by ``below`` rows that lie under
-    ``values``) of a bounded single column frame ``x``."""
-    counted = values.groupBy("x").agg(F.count(F.lit(1)).alias("c"))
-    w = Window.orderBy("x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counted.withColumn("upto", F.sum("c").over(w) + F.lit(below))
-    ranked = ranked.withColumn("from_", F.col("upto") - F.col("c"))
-    hit = None
-    for r in ranks:
-        cond = (F.col("from_") <= F.lit(r)) & (F.col("upto") > F.lit(r))
-        hit = cond if hit is None else hit | cond
-    rows = ranked.where(hit).select("x", "from_", "upto").collect()
-    out: dict[int, float] = {}
-    for r in ranks:
-        for row in rows:
-            if row["from_"] <= r < row["upto"]:
-                out[r] = row["x"]
-    return out
-
-
-def _values_at_ranks(values: DataFrame, n: int, ranks: Sequence[int],
-                     exact_limit: int, accuracy: int) -> dict[int, float]:
-    lo_rank, hi_rank = min(ranks), max(ranks)
-    sub, below, m = values, 0, n
-    margin = 2.0 / accuracy
-    while m > exact_limit:
-        p_lo = max(0.0, (lo_rank - below) / m - margin)
-        p_hi = min(1.0, (hi_rank - below + 1) / m + margin)
-        bounds = sub.agg(F.percentile_approx("x", [p_lo, p_hi], accuracy).alias("b")).first()["b"]
-        a, b = float(bounds[0]), float(bounds[1])
-        check = sub.agg(
-            F.count_if(F.col("x") < F.lit(a)).alias("lt"),
-            F.count_if(F.col("x") <= F.lit(b)).alias("le"),
-        ).first()
-        lt, le = int(check["lt"]), int(check["le"])
-        if not (lt <= lo_rank - below and le > hi_rank - below):
-            margin *= 4          # the bracket missed a rank: widen it and try again
-            if margin > 1.0:
-                raise RuntimeError("quantile bracket did not converge")
-            continue
-        if a == b:
-            return {r: a for r in ranks}
-        if le - lt >= m:
-            distinct = sub.select("x").distinct().count()
-            if distinct > exact_limit:
-                raise RuntimeError("too many distinct values to rank in one task")
-            break
-        sub = sub.where(F.col("x").between(F.lit(a), F.lit(b)))
-        below, m = below + lt, le - lt
-    return _order_statistics(sub, ranks, below)
-
-
-def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float],
-                    exact_limit: int = EXACT_LIMIT,
-                    accuracy: int = SKETCH_ACCURACY,
-                    n: int | None = None) -> tuple[int, list[float | None]]:
-    """Exact linear-interpolation quantiles of the non-null values of ``column``.
-
-    Returns ``(n, [q...])``; every quantile is None when ``n`` is 0.  Pass
-    ``n`` when the caller already counted the non-null values.
-    """
-    values = df.select(F.col(column).cast("double").alias("x")).where(F.col("x").isNotNull())
-    if n is None:
-        n = values.count()
+def value_counts(df: DataFrame, column: str, **also: Column) -> DataFrame:
+    """Stage the number of rows ``c`` of each value ``x`` of ``column``, null
+    included, with the aggregates in ``also``, in ranges of ``x`` numbered
+    ``part``."""
+    counts = df.groupBy(F.col(column).cast("double").alias("x")).agg(
+        F.count(F.lit(1)).alias("c"), *[v.alias(k) for k, v in also.items()])
+    path = new_run_dir(df.sparkSession, "value-counts")
+    counts.repartitionByRange("x").withColumn("part", F.spark_partition_id()).write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _values_at(counts: DataFrame, totals: dict[int, int], ranks: set[int]) -> dict[int, float]:
+    """The values at 0-based ``ranks`` of all counted rows in order."""
+    ends = list(accumulate(totals[part] for part in sorted(totals)))
+    before = {part: end - totals[part] for part, end in zip(sorted(totals), ends)}
+    places = {r: next(p for p in sorted(totals) if r < before[p] + totals[p]) for r in ranks}
+    upto = F.sum("c").over(Window.partitionBy("part").orderBy("x"))
+    running = counts.where(F.col("part").isin(*set(places.values()))).withColumn("upto", upto)
+    wanted = F.lit(False)
+    for rank, part in places.items():
+        inside = rank - before[part]
+        wanted = wanted | ((F.col("part") == part) & (F.col("upto") > inside) & (F.col("upto") - F.col("c") <= inside))
+    rows = running.where(wanted).collect()
+    return {rank: row.x for rank, part in places.items() for row in rows
+            if row.part == part and row.upto - row.c <= rank - before[part] < row.upto}
+
+
+def quantiles_of_counts(counts: DataFrame, probs: Sequence[float]) -> tuple[int, list[float | None]]:
+    """``(n, quantiles)`` of the values counted by ``value_counts``; null is no
+    value, and without values every quantile is None."""
+    present = counts.where(F.col("x").isNotNull())
+    totals = {r.part: r.n for r in present.groupBy("part").agg(F.sum("c").alias("n")).collect()}
+    n = sum(totals.values())
     if n == 0:
         return 0, [None for _ in probs]
     positions = [(n - 1) * q for q in probs]
-    results: list[float | None] = []
-    if n <= exact_limit:
-        ranks = sorted({r for p in positions for r in (math.floor(p), math.ceil(p))})
-        found = _order_statistics(values, ranks, 0)
-    else:
-        found = {}
-        for p in positions:
-            pair = [math.floor(p), math.ceil(p)]
-            found.update(_values_at_ranks(values, n, pair, exact_limit, accuracy))
-    for p in positions:
-        lo, hi = found[math.floor(p)], found[math.ceil(p)]
-        frac = p - math.floor(p)
-        results.append(lo + (hi - lo) * frac)
-    return n, results
+    found = _values_at(present, totals, {r for p in positions for r in (math.floor(p), math.ceil(p))})
+    return n, [found[math.floor(p)] + (found[math.ceil(p)] - found[math.floor(p)]) * (p - math.floor(p)) for p in positions]
+
+
+def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float]) -> tuple[int, list[float | None]]:
+    """Number of non-null values of ``column`` and their exact quantiles."""
+    return quantiles_of_counts(value_counts(df, column), probs)
 
 
 def approx_quantiles(df: DataFrame, column: str, probs: Sequence[float],
@@ -135,10 +90,14 @@ def within_band(value: Column, lower: float | None, upper: float | None) -> Colu
 
 def daily_mean(df: DataFrame, date_col: str, value_col: str, *keys: str) -> DataFrame:
     """Mean of ``value_col`` per calendar date (and optional extra keys).
-    Rows with a null date form no group."""
+    Rows with a null date form no group.
+
+    Values are summed as decimals and divided once, so that days with the same
+    values have the same mean in whatever order their rows arrive."""
+    total = F.sum(F.col(value_col).cast("decimal(28,10)")).cast("double")
     return (df.where(F.col(date_col).isNotNull())
               .groupBy(*keys, date_col)
-              .agg(F.avg(value_col).alias(value_col), F.count(F.lit(1)).alias("readings")))
+              .agg((total / F.count(value_col)).alias(value_col), F.count(F.lit(1)).alias("readings")))
 
 
 def top_k(df: DataFrame, by: str, k: int, descending: bool, tie_break: str) -> DataFrame:

@@ -15,13 +15,14 @@ start from that cleaning.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.functions.time import day_first_is_bad, parse_day_first
-from kiln.operators.series import (approx_quantiles, daily_mean, exact_quantiles, top_k,
-                                   trailing_window, within_band)
+from kiln.operators.series import (approx_quantiles, daily_mean, quantiles_of_counts, top_k,
+                                   trailing_window, value_counts, within_band)
 from kiln.sinks.files import write_csv, write_date_partitions
 from kiln.sources.files import read_csv
 from kiln.workspace import new_run_dir, path_exists, read_table
@@ -76,15 +77,13 @@ class Cleaned:
 
 
 def indoor_band(readings: DataFrame, check_dates: bool) -> tuple[int, float | None, float | None]:
-    """Count indoor temperatures, optionally gate on their dates, and find the band."""
-    indoor = indoor_readings(readings)
-    stats = indoor.agg(
-        F.count("temp").alias("n"),
-        F.count_if(day_first_is_bad(F.col("noted_date"))).alias("bad"),
-    ).first()
-    if check_dates and stats["bad"]:
-        raise BadIndoorDates(f"{stats['bad']} indoor readings have an unparseable noted_date")
-    n, (q05, q95) = exact_quantiles(indoor, "temp", [LOWER_Q, UPPER_Q], n=int(stats["n"]))
+    """Count indoor temperatures, optionally gate on their dates, and find the
+    band; one scan of the log does all three."""
+    checks = {"bad": F.count_if(day_first_is_bad(F.col("noted_date")))} if check_dates else {}
+    counts = value_counts(indoor_readings(readings), "temp", **checks)
+    if check_dates and (bad := counts.agg(F.sum("bad")).first()[0]):
+        raise BadIndoorDates(f"{bad} indoor readings have an unparseable noted_date")
+    n, (q05, q95) = quantiles_of_counts(counts, [LOWER_Q, UPPER_Q])
     return n, q05, q95
 
 
@@ -104,11 +103,8 @@ def clean_readings(readings: DataFrame) -> Cleaned:
 def indoor_temp_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact 5% and 95% quantiles of all indoor temperatures: the trim band."""
     readings = readings_table(spark, tables_dir)
-    n, q05, q95 = indoor_band(readings, check_dates=False)
-    return (indoor_readings(readings).agg(F.count("temp").alias("readings"))
-            .select(F.col("readings").cast("bigint"),
-                    F.lit(q05).cast("double").alias("q05"),
-                    F.lit(q95).cast("double").alias("q95")))
+    band = indoor_band(readings, check_dates=False)
+    return spark.createDataFrame([band], "readings bigint, q05 double, q95 double")
 
 
 def approx_indoor_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -236,9 +232,15 @@ def append_tail(cleaned: DataFrame, path: str) -> None:
 
 
 def replace_tail(cleaned: DataFrame, path: str) -> None:
-    """Replace the window's dates with the cleaned rows for them; idempotent."""
-    write_date_partitions(tail_rows(cleaned), path, "noted_date", mode="overwrite",
-                          replace_partitions_only=True)
+    """Replace all dates of the trailing window by the cleaned rows for them;
+    idempotent.  A date of the window without cleaned rows ends up empty."""
+    spark, rows = cleaned.sparkSession, tail_rows(cleaned)
+    write_date_partitions(rows, path, "noted_date", mode="overwrite", replace_partitions_only=True)
+    loaded = {r.noted_date for r in rows.select("noted_date").distinct().collect()}  # at most the window's dates
+    for day in (max(loaded) - timedelta(days=n) for n in range(WINDOW_DAYS + 1)) if loaded else ():
+        partition = f"{path}/noted_date={day}"
+        if day not in loaded and path_exists(spark, partition):
+            spark.createDataFrame([], "temp double").write.mode("overwrite").parquet(partition)
 
 
 def staged_cleaning(spark: SparkSession, readings: DataFrame, folder: str) -> DataFrame:

@@ -86,16 +86,56 @@ def test_tail_append_duplicates_and_replace_is_idempotent(spark, scratch):
     assert (b.latest_date, b.border_date, b.window_rows) == (dt.date(2024, 1, 10), dt.date(2024, 1, 7), 4)
 
 
-def test_exact_quantiles_refine_large_sets(spark):
+def test_exact_quantiles_of_many_distinct_values(spark):
     from kiln.operators.series import exact_quantiles
     df = spark.range(0, 200_001).selectExpr("cast(id * 7 % 200001 as double) as v")
-    n, (q05, q95) = exact_quantiles(df, "v", [0.05, 0.95], exact_limit=5_000, accuracy=200)
-    assert n == 200_001
-    assert (q05, q95) == (10_000.0, 190_000.0)
-    n, (q,) = exact_quantiles(df, "v", [0.333], exact_limit=5_000, accuracy=200)
+    n, (q05, q95, q) = exact_quantiles(df, "v", [0.05, 0.95, 0.333])
+    assert (n, q05, q95) == (200_001, 10_000.0, 190_000.0)
     assert abs(q - 66_600.0) < 1e-9
 
 
+def test_exact_quantile_between_heavy_ties(spark):
+    from kiln.operators.series import exact_quantiles
+    # 50,000 rows of 1.0 below the 5 % position and 950,000 of 2.0 above it
+    df = spark.range(0, 1_000_000).selectExpr("if(id < 50000, 1.0D, 2.0D) as v")
+    n, (q,) = exact_quantiles(df, "v", [0.05])
+    assert n == 1_000_000 and abs(q - 1.95) < 1e-9
+
+
+def test_days_with_equal_readings_rank_by_date(spark, scratch):
+    # sums of these doubles depend on their order
+    orders = [(0.1, 0.2, 0.3), (0.3, 0.2, 0.1), (0.2, 0.3, 0.1), (0.1, 0.3, 0.2), (0.3, 0.1, 0.2), (0.2, 0.1, 0.3)]
+    rows = [(f"r{day}-{i}", "room", f"{day}-1-2024 1{i}:00", temp, "In")
+            for day, temps in enumerate(orders, 1) for i, temp in enumerate(temps)]
+    d = _write_readings(spark, scratch, rows)
+    for days in (T.hottest_days(spark, d), T.coldest_days(spark, d)):
+        assert [(r.rank, r.noted_date.day) for r in days.orderBy("rank").collect()] == [(i, i) for i in range(1, 6)]
+
+
+def test_extreme_day_files(spark, scratch, monkeypatch):
+    folder = f"{scratch}/extremes"
+    monkeypatch.setattr(T, "new_run_dir", lambda *_: folder)
+    rows = [(f"r{day}", "room", f"{day}-1-2024 12:00", 20.0 + min(day, 6), "In") for day in range(1, 9)]
+    rows += [("lo", "room", "1-1-2024 13:00", -90.0, "In"), ("hi", "room", "8-1-2024 13:00", 90.0, "In")]  # trimmed
+    T.temperature_extremes(spark, _write_readings(spark, scratch, rows)).collect()
+    hot, cold = ([tuple(r) for r in spark.read.csv(f"{folder}/{name}", header=True).collect()] for name in ("hottest_days", "coldest_days"))
+    assert hot == [("2024-01-06", "26.0"), ("2024-01-07", "26.0"), ("2024-01-08", "26.0"), ("2024-01-05", "25.0"), ("2024-01-04", "24.0")]
+    assert cold == [("2024-01-01", "21.0"), ("2024-01-02", "22.0"), ("2024-01-03", "23.0"), ("2024-01-04", "24.0"), ("2024-01-05", "25.0")]
+
+
+def test_replacing_the_tail_clears_dates_without_new_rows(spark, scratch):
+    day = dt.date(2024, 1, 1)
+    old = spark.createDataFrame([(float(n), day + dt.timedelta(days=n)) for n in range(10)], "temp double, noted_date date")
+    T.full_load(spark, old, f"{scratch}/table")
+    new = spark.createDataFrame([(70.0, dt.date(2024, 1, 8)), (71.0, dt.date(2024, 1, 10)), (72.0, dt.date(2024, 1, 2))],
+                                "temp double, noted_date date")
+    for _ in range(2):
+        T.replace_tail(new, f"{scratch}/table")
+        got = {r.noted_date.day: r.temp for r in T._read_temperature_table(spark, f"{scratch}/table").collect()}
+        # 7 to 10 January is the window; 7 and 9 have no new rows, 2 lies outside
+        assert got == {1: 0.0, 2: 1.0, 3: 2.0, 4: 3.0, 5: 4.0, 6: 5.0, 8: 70.0, 10: 71.0}
+
+
 def test_window_bounds_without_cleaned_dates(spark, scratch):
     d = _write_readings(spark, scratch, [("o", "room", "1-1-2024 10:00", 20.0, "Out")])
     b = T.trailing_window_bounds(spark, d).collect()
