@@ -1,42 +1,25 @@
-"""Keyed merges of a batch into stored tables, and numbered child rows.
-
-``newer_rows`` and ``upsert`` make the merge: a batch row replaces the stored
-row of its key only when its version is greater, so reloading the same or an older batch
-changes nothing.  ``replace_children`` then swaps the child rows of exactly
-the parents that were replaced, even when their new arrays are empty.
-Both are anti/semi joins on the key; with adaptive execution a small batch
-becomes a broadcast at run time and a large one a sort-merge join.
+"""Keyed upserts without rewriting, and numbered child rows.
+
+A table keeps every version of a row that a load brought; ``latest`` reads the
+greatest one of each key.  So an upsert only appends its batch, whatever the
+size of the table, and loading the same or an older batch again changes
+nothing.  The children of a row are an array inside it, which replaces them
+together with their parent; ``child_rows`` turns them into rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def newer_rows(target: DataFrame, batch: DataFrame, key: str | Sequence[str],
-               version_col: str) -> DataFrame:
-    """The batch rows whose key is new or whose version beats the stored one."""
-    keys = [key] if isinstance(key, str) else list(key)
-    stored = target.select(*keys, F.col(version_col).alias("_stored_version"))
-    return (batch.join(stored, keys, "left")
-                 .where(F.col("_stored_version").isNull() | (F.col(version_col) > F.col("_stored_version")))
-                 .drop("_stored_version"))
-
-
-def upsert(target: DataFrame, newer: DataFrame, key: str | Sequence[str]) -> DataFrame:
-    """``target`` with the rows of ``newer``'s keys replaced by ``newer``."""
-    keys = [key] if isinstance(key, str) else list(key)
-    return target.join(newer.select(*keys), keys, "left_anti").unionByName(newer)
-
-
-def replace_children(children: DataFrame, new_children: DataFrame, parent_keys: DataFrame,
-                     key: str) -> DataFrame:
-    """Drop every child of ``parent_keys`` and add their new children."""
-    kept = children.join(parent_keys, key, "left_anti")
-    return kept.unionByName(new_children.join(parent_keys, key, "left_semi"))
+def latest(versions: DataFrame, key: str, order: Column) -> DataFrame:
+    """The row with the greatest ``order`` of each key.  Combined on the map
+    side, so a key with millions of versions never lands whole in a task."""
+    row = F.struct(*[F.col(c) for c in versions.columns])
+    return versions.groupBy(key).agg(F.max_by(row, order).alias("w")).select("w.*")
 
 
 def child_rows(parents: DataFrame, key: str, array_col: str, order_col: str,

@@ -9,9 +9,11 @@ version per key and merges it into the stored tables:
 * ``event_docs``   -> ``event_logs``
 * ``ticket_docs``  -> ``support_tickets`` + ``ticket_messages``
 
-A stored row is only replaced by a newer version, and the children of a
-replaced parent are swapped as a whole, so reloading any batch is a no-op.
-All tables touched by one load are staged first and published in one commit.
+A load appends its batch's winning versions, each with its children as arrays;
+the tables show the greatest version of each key.  So a load costs what its
+batch costs, the children change together with their parent, and reloading any
+batch changes nothing.  ``compact`` drops what later versions replaced.  All
+tables touched by one load are staged first and published in one commit.
 """
 
 from __future__ import annotations
@@ -26,12 +28,13 @@ from pyspark.sql import functions as F
 from kiln.functions.time import object_id_seconds
 from kiln.operators.checks import (max_length_violations, not_null_violations, orphans,
                                    primary_key_violations)
-from kiln.operators.merge import child_rows, newer_rows, replace_children, upsert
-from kiln.operators.versions import Rule, latest_valid, rejects, too_long, version_audit
+from kiln.operators.merge import child_rows, latest
+from kiln.operators.versions import Rule, latest_valid, rejects, too_long, version_audit, with_reason
 from kiln.sinks.store import TableStore
 from kiln.workspace import new_run_dir, read_table
 
 VERSION = "_id"
+DELETED = "_deleted"
 
 
 @dataclass(frozen=True)
@@ -40,7 +43,7 @@ class Child:
     array_col: str
     order_col: str
     fields: tuple[tuple[str, str | None], ...]   # (column, path inside the element)
-    schema: str
+    array_type: str
 
 
 @dataclass(frozen=True)
@@ -49,7 +52,7 @@ class Collection:
     key: str
     table: str
     columns: tuple[tuple[str, str], ...]      # (stored name, document field)
-    schema: str                               # stored schema, version column included
+    schema: str
     rules: Callable[[], list[Rule]]
     children: tuple[Child, ...] = ()
 
@@ -61,6 +64,12 @@ class Collection:
     def rejects_table(self) -> str:
         return f"{self.source}_rejects"
 
+    @property
+    def stored_schema(self) -> str:
+        """Of the stored versions: the row, its children, its version, and whether it deletes its key."""
+        arrays = "".join(f", {c.array_col} {c.array_type}" for c in self.children)
+        return f"{self.schema}{arrays}, {VERSION} string, {DELETED} boolean"
+
 
 def _null(c: str) -> Column:
     return F.col(c).isNull()
@@ -121,13 +130,13 @@ SESSIONS = Collection(
     columns=(("session_id", "session_id"), ("user_id", "user_id"), ("start_time", "start_time"),
              ("end_time", "end_time"), ("device", "device")),
     schema="session_id string, user_id string, start_time timestamp_ntz, end_time timestamp_ntz, "
-           "device string, _id string",
+           "device string",
     rules=session_rules,
     children=(
         Child("session_pages", "pages_visited", "page_order", (("page_path", None),),
-              "session_id string, page_order int, page_path string"),
+              "array<string>"),
         Child("session_actions", "actions", "action_order", (("action_name", None),),
-              "session_id string, action_order int, action_name string"),
+              "array<string>"),
     ),
 )
 
@@ -135,7 +144,7 @@ EVENTS = Collection(
     source="event_docs", key="event_id", table="event_logs",
     columns=(("event_id", "event_id"), ("event_timestamp", "timestamp"), ("event_type", "event_type"),
              ("details", "details")),
-    schema="event_id string, event_timestamp timestamp_ntz, event_type string, details string, _id string",
+    schema="event_id string, event_timestamp timestamp_ntz, event_type string, details string",
     rules=event_rules,
 )
 
@@ -144,25 +153,18 @@ TICKETS = Collection(
     columns=(("ticket_id", "ticket_id"), ("user_id", "user_id"), ("status", "status"),
              ("issue_type", "issue_type"), ("created_at", "created_at"), ("updated_at", "updated_at")),
     schema="ticket_id string, user_id string, status string, issue_type string, "
-           "created_at timestamp_ntz, updated_at timestamp_ntz, _id string",
+           "created_at timestamp_ntz, updated_at timestamp_ntz",
     rules=ticket_rules,
     children=(
         Child("ticket_messages", "messages", "message_order",
               (("sender", "sender"), ("message", "message"), ("message_timestamp", "timestamp")),
-              "ticket_id string, message_order int, sender string, message string, "
-              "message_timestamp timestamp_ntz"),
+              "array<struct<sender: string, message: string, timestamp: timestamp_ntz>>"),
     ),
 )
 
 REJECTS_SCHEMA = "_id string, key string, reason string"
 
 
-def all_schemas(spec: Collection) -> dict[str, str]:
-    out = {spec.table: spec.schema, spec.rejects_table: REJECTS_SCHEMA}
-    out.update({c.table: c.schema for c in spec.children})
-    return out
-
-
 # --------------------------------------------------------------------------- frames
 
 def winners(docs: DataFrame, spec: Collection) -> DataFrame:
@@ -189,70 +191,26 @@ def normalized_frames(docs: DataFrame, spec: Collection) -> dict[str, DataFrame]
 
 # --------------------------------------------------------------------------- loads
 
-BUCKET = "_bucket"
-
-
-def bucket_of(key: str, buckets: int) -> Column:
-    """Key bucket of the relational tables: a merge rewrites only the buckets
-    its newer rows fall in (the count is the store's, fixed for its life)."""
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-
+def stage_load(store: TableStore, docs: DataFrame, spec: Collection) -> tuple[dict[str, str], str]:
+    """Stage the winning versions and the rejects of ``docs``.
 
-def _buckets_of(df: DataFrame) -> list[int]:
-    """Distinct bucket numbers present in ``df``: at most the bucket count."""
-    return sorted(r[BUCKET] for r in df.select(BUCKET).distinct().collect())
-
-
-def stage_load(store: TableStore, docs: DataFrame, spec: Collection) -> tuple[dict, dict, str]:
-    """Stage the merge of ``docs`` into the store's tables.
-
-    Returns ``(appended, buckets, scratch)``: the first two for
-    ``TableStore.publish``, the last a folder of this load's own that can go
-    once the commit is written.  Only the key
-    buckets that receive a newer version are read and rewritten, in the
-    parent and child tables alike (children are bucketed by their parent's
-    key).  The winning rows are written once and reread, which cuts their
-    lineage and lets the parent and child merges share them.
+    Returns ``(appended, scratch)``: the folders for ``TableStore.publish``, and
+    a folder of this load's own that can go once the commit is written.  Each
+    document is validated once; winners and rejects come from that copy.
     """
-    spark = store.spark
-    key = spec.key
-    n = store.bucket_count
-    batch = winners(docs, spec).withColumn(BUCKET, bucket_of(key, n))
-    # buckets the batch may touch, from the documents' key column alone
-    candidates = _buckets_of(docs.where(F.col(key).isNotNull()).select(bucket_of(key, n).alias(BUCKET)))
-    target = store.read_buckets(spec.table, spec.schema, candidates)
-    newer = newer_rows(target, batch, key, VERSION)
-    scratch = store.stage(f"_incoming_{spec.table}", newer)
-    newer = spark.read.parquet(scratch)
-    changed = _buckets_of(newer)
-    keys = newer.select(key)
-
-    parent_cols = [name for name, _ in spec.columns] + [VERSION]
-    target = store.read_buckets(spec.table, spec.schema, changed)
-    writes = {spec.table: upsert(target, newer.select(*parent_cols), key)} if changed else {}
-    for c in (spec.children if changed else ()):
-        old = store.read_buckets(c.table, c.schema, changed)
-        fresh = child_rows(newer, key, c.array_col, c.order_col, c.fields)
-        writes[c.table] = replace_children(old, fresh, keys, key)
-
-    old_rejects = store.read(spec.rejects_table, REJECTS_SCHEMA).select(VERSION)
-    new_rejects = rejects(docs, spec.rules(), VERSION, key).select(
-        VERSION, F.col(key).alias("key"), "reason").join(old_rejects, VERSION, "left_anti")
-    # the table writes are independent: Spark runs them side by side
-    with ThreadPoolExecutor(max_workers=len(writes) + 1) as pool:
-        staged = {name: pool.submit(store.stage_buckets, name, df.withColumn(BUCKET, bucket_of(key, n)),
-                                    BUCKET, changed) for name, df in writes.items()}
-        rejected = pool.submit(store.stage, spec.rejects_table, new_rejects)
-        buckets = {name: f.result() for name, f in staged.items()}
-        appended = {spec.rejects_table: rejected.result()}
-    return appended, buckets, scratch
-
-
-def create_tables(store: TableStore, spec: Collection) -> None:
-    """Create the collection's tables (bucketed) and its reject log if absent."""
-    store.create_if_absent({n: s for n, s in all_schemas(spec).items() if n != spec.rejects_table},
-                           bucketed=True)
-    store.create_if_absent({spec.rejects_table: REJECTS_SCHEMA})
+    fields = dict.fromkeys([spec.key, VERSION, *(src for _, src in spec.columns), *(c.array_col for c in spec.children)])
+    scratch = store.stage(f"_incoming_{spec.table}", with_reason(docs.select(*fields), spec.rules()))
+    checked = store.spark.read.parquet(scratch)
+    best = latest(checked.where(F.col("reason").isNull()).drop("reason"), spec.key, F.col(VERSION)).select(
+        *[F.col(src).alias(name) for name, src in spec.columns], *[c.array_col for c in spec.children],
+        VERSION, F.lit(False).alias(DELETED))
+    known = store.read(spec.rejects_table, REJECTS_SCHEMA).select(VERSION)
+    rejected = (checked.where(F.col("reason").isNotNull()).select(VERSION, F.col(spec.key).alias("key"), "reason")
+                .join(known, VERSION, "left_anti"))
+    # the two writes are independent: Spark runs them side by side
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        writes = {name: pool.submit(store.stage, name, df) for name, df in ((spec.table, best), (spec.rejects_table, rejected))}
+        return {name: f.result() for name, f in writes.items()}, scratch
 
 
 def load(store: TableStore, batches: Sequence[tuple[Collection, DataFrame]]) -> int:
@@ -261,58 +219,51 @@ def load(store: TableStore, batches: Sequence[tuple[Collection, DataFrame]]) ->
     Batches of different collections are independent, so they are staged
     from parallel threads and Spark runs their jobs side by side; nothing is
     visible until the single commit at the end."""
-    for spec, _ in batches:
-        create_tables(store, spec)
-    if len(batches) == 1:
-        results = [stage_load(store, batches[0][1], batches[0][0])]
-    else:
-        with ThreadPoolExecutor(max_workers=len(batches)) as pool:
-            results = list(pool.map(lambda b: stage_load(store, b[1], b[0]), batches))
-    appended: dict[str, str] = {}
-    buckets: dict[str, dict[int, str | None]] = {}
-    for a, b, _ in results:
-        appended.update(a)
-        buckets.update(b)
-    version = store.publish({}, appended, buckets)
-    for _, _, scratch in results:
+    with ThreadPoolExecutor(max_workers=len(batches)) as pool:
+        results = list(pool.map(lambda b: stage_load(store, b[1], b[0]), batches))
+    version = store.publish({}, {name: folder for appended, _ in results for name, folder in appended.items()})
+    for _, scratch in results:
         store.discard(scratch)
     return version
 
 
-def delete_parents(store: TableStore, spec: Collection, doomed: DataFrame) -> int:
-    """Delete the parents whose keys are in ``doomed`` and, by cascade, their
-    children; only the buckets holding those keys are rewritten, in one commit."""
-    n = store.bucket_count
-    doomed = doomed.select(spec.key).withColumn(BUCKET, bucket_of(spec.key, n))
-    touched = _buckets_of(doomed)
-    tables = [(spec.table, spec.schema)] + [(c.table, c.schema) for c in spec.children]
+def current(store: TableStore, spec: Collection, version: int | None = None) -> DataFrame:
+    """The latest stored version of each key that is not deleted, children included."""
+    rows = store.read(spec.table, spec.stored_schema, version)
+    if len(store.tables(version).get(spec.table, ())) > 1:  # one load holds one version of each key
+        rows = latest(rows, spec.key, F.struct(VERSION, DELETED))
+    return rows.where(~F.col(DELETED))
 
-    def rewrite(name: str, schema: str) -> dict[int, str | None]:
-        kept = store.read_buckets(name, schema, touched).join(doomed.select(spec.key), spec.key, "left_anti")
-        return store.stage_buckets(name, kept.withColumn(BUCKET, bucket_of(spec.key, n)), BUCKET, touched)
 
-    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
-        futures = {name: pool.submit(rewrite, name, schema) for name, schema in tables}
-        buckets = {name: f.result() for name, f in futures.items()}
-    return store.publish({}, buckets=buckets)
+def compact(store: TableStore, spec: Collection) -> None:
+    """Rewrite the stored versions as the latest ones only."""
+    store.replace(spec.table, current(store, spec))
 
 
-def table_schema(name: str) -> str:
-    """Stored schema of any of the six relational tables."""
-    for spec in (SESSIONS, EVENTS, TICKETS):
-        for table, schema in all_schemas(spec).items():
-            if table == name:
-                return schema
-    raise KeyError(name)
+def delete_parents(store: TableStore, spec: Collection, doomed: DataFrame) -> int:
+    """Delete the rows whose keys are in ``doomed`` and, with them, their
+    children: one appended mark for each, in one commit."""
+    marks = current(store, spec).join(doomed.select(spec.key), spec.key, "left_semi").withColumns(
+        {DELETED: F.lit(True), **{c.array_col: F.lit(None).cast(c.array_type) for c in spec.children}})
+    return store.append({spec.table: marks})
+
 
+def read_stored(store: TableStore, spec: Collection, version: int | None = None) -> DataFrame:
+    return current(store, spec, version).select(*spec.output_columns)
 
-def read_stored(store: TableStore, spec: Collection) -> DataFrame:
-    return store.read(spec.table, spec.schema).select(*spec.output_columns)
 
+def read_child(store: TableStore, spec: Collection, table: str, version: int | None = None) -> DataFrame:
+    return children_of(current(store, spec, version), spec)[table]
 
-def read_child(store: TableStore, spec: Collection, table: str) -> DataFrame:
-    child = next(c for c in spec.children if c.table == table)
-    return store.read(child.table, child.schema)
+
+def read_normalized(store: TableStore, table: str, version: int | None = None) -> DataFrame:
+    """Any of the six relational tables."""
+    for spec in (SESSIONS, EVENTS, TICKETS):
+        if table == spec.table:
+            return read_stored(store, spec, version)
+        if table in {c.table for c in spec.children}:
+            return read_child(store, spec, table, version)
+    raise KeyError(table)
 
 
 def docs_table(spark: SparkSession, tables_dir: str, spec: Collection) -> DataFrame:
@@ -367,7 +318,7 @@ def normalize_all_collections(spark: SparkSession, tables_dir: str) -> DataFrame
     specs = (SESSIONS, EVENTS, TICKETS)
     load(store, [(s, docs_table(spark, tables_dir, s)) for s in specs])
     names = [t for s in specs for t in [s.table] + [c.table for c in s.children]]
-    frames = [store.read(n, table_schema(n)).select(F.lit(n).alias("table_name")) for n in names]
+    frames = [read_normalized(store, n).select(F.lit(n).alias("table_name")) for n in names]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
@@ -429,9 +380,8 @@ def sessions_incremental_upsert(spark: SparkSession, tables_dir: str) -> DataFra
     load(store, [(SESSIONS, docs.where(inserted_before(SPLIT_SECONDS)))])
     first = store.version()
     load(store, [(SESSIONS, docs.where(~inserted_before(SPLIT_SECONDS)))])
-    after_first = store.read(SESSIONS.table, SESSIONS.schema, version=first).select(
-        SESSIONS.key, F.lit(True).alias("_had"))
-    final = store.read(SESSIONS.table, SESSIONS.schema)
+    after_first = current(store, SESSIONS, first).select(SESSIONS.key, F.lit(True).alias("_had"))
+    final = current(store, SESSIONS)
     batch = F.when(object_id_seconds(F.col(VERSION)) < F.lit(SPLIT_SECONDS), 1).otherwise(2).cast("int")
     return (final.join(after_first, SESSIONS.key, "left")
             .select(SESSIONS.key, batch.alias("batch"),
@@ -471,13 +421,12 @@ def constraint_violations(store: TableStore) -> DataFrame:
     """Violating row counts of every declared constraint of the stored tables."""
     out = []
     for table, c in TABLE_CONSTRAINTS.items():
-        df = store.read(table, table_schema(table))
+        df = read_normalized(store, table)
         checks = [("primary_key", primary_key_violations(df, c.key)),
                   ("not_null", not_null_violations(df, c.required)),
                   ("max_length", max_length_violations(df, dict(c.lengths)))]
         if c.parent:
-            checks.append(("foreign_key", orphans(df, store.read(c.parent[0], table_schema(c.parent[0])),
-                                                  c.parent[1])))
+            checks.append(("foreign_key", orphans(df, read_normalized(store, c.parent[0]), c.parent[1])))
         for name, bad in checks:
             out.append(bad.agg(F.count(F.lit(1)).alias("violations"))
                        .select(F.lit(table).alias("table_name"), F.lit(name).alias("constraint_name"),

@@ -117,17 +117,18 @@ t AS (""" + TICKET_CHECKS + """
   UNION ALL SELECT 'ticket_messages', count(*) FROM exploded)
 SELECT * FROM s UNION ALL SELECT * FROM e UNION ALL SELECT * FROM t"""
 
-# The literal left join whose fan-out weights the mean session length.
+# A session of p pages and a actions weighs max(p, 1) * max(a, 1) in its user's mean length.
 USER_ACTIVITY_MART_SQL = SESSION_CHECKS + """
-SELECT s.user_id, CAST(count(DISTINCT s.session_id) AS BIGINT) AS sessions_count,
-       CAST(sum(epoch_us(s.end_time) - epoch_us(s.start_time)) AS DOUBLE) / CAST(count(*) AS DOUBLE) / 1e6
-         AS avg_session_duration_sec,
-       CAST(count(DISTINCT p.session_id || '_' || p.page_order) AS BIGINT) AS total_pages_visited,
-       CAST(count(DISTINCT a.session_id || '_' || a.action_order) AS BIGINT) AS total_actions
-FROM sessions s
-LEFT JOIN pages p ON s.session_id = p.session_id
-LEFT JOIN actions a ON s.session_id = a.session_id
-GROUP BY s.user_id"""
+, sizes AS (
+  SELECT user_id, epoch_us(end_time) - epoch_us(start_time) AS micros,
+         (SELECT count(*) FROM pages WHERE pages.session_id = sessions.session_id) AS page_rows,
+         (SELECT count(*) FROM actions WHERE actions.session_id = sessions.session_id) AS action_rows
+  FROM sessions)
+SELECT user_id, count(*) AS sessions_count,
+       CAST(sum(micros * greatest(page_rows, 1) * greatest(action_rows, 1)) AS DOUBLE)
+         / CAST(sum(greatest(page_rows, 1) * greatest(action_rows, 1)) AS DOUBLE) / 1e6 AS avg_session_duration_sec,
+       CAST(sum(page_rows) AS BIGINT) AS total_pages_visited, CAST(sum(action_rows) AS BIGINT) AS total_actions
+FROM sizes GROUP BY user_id"""
 
 USER_ACTIVITY_PLAIN_MEAN_SQL = SESSION_CHECKS + """
 , pc AS (SELECT session_id, count(*) AS n FROM pages GROUP BY session_id),
@@ -218,8 +219,8 @@ SELECT CAST("timestamp" AS DATE) AS day, event_type, count(*) AS events FROM lat
 
 TICKET_FIRST_RESPONSE_MINUTES_SQL = TICKET_CHECKS + """
 SELECT ticket_id, issue_type,
-       CAST(epoch_us(list_filter(messages, lambda m: m.sender = 'support')[1]."timestamp") - epoch_us(created_at)
-            AS DOUBLE) / 60000000.0 AS first_response_minutes
+       CAST(epoch_us(list_min(list_transform(list_filter(messages, lambda m: m.sender = 'support'), lambda m: m."timestamp")))
+            - epoch_us(created_at) AS DOUBLE) / 60000000.0 AS first_response_minutes
 FROM latest"""
 
 SESSION_PAGE_PATHS_SQL = SESSION_CHECKS + """

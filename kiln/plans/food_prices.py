@@ -3,9 +3,9 @@
 The table keeps all 17 columns as text and is keyed by country, date and
 commodity.  Several rows can share a key (markets, price types, revised
 files); exactly one survives: the row from the greatest source file name,
-then the greatest remaining columns in table order, nulls lowest.  Because
-the survivor is a maximum, merging a batch into the table is the same
-aggregation again, so importing a file twice changes nothing.
+then the greatest remaining columns in table order, nulls lowest.  The store
+keeps each import's survivors, and reading the table takes the maximum again:
+an import only appends, and importing a file twice changes nothing.
 
 Each file starts with a tag row (``#country+code`` ...) that is not data.
 """
@@ -62,19 +62,21 @@ def keyed(rows: DataFrame) -> DataFrame:
     return _survivors(data_rows(rows), SOURCE).select(*COLUMNS, f"_{SOURCE}")
 
 
+def read_keyed(store: TableStore) -> DataFrame:
+    """The keyed table: one row per key over all imports."""
+    return _survivors(store.read(TABLE, TABLE_SCHEMA), f"_{SOURCE}").select(*COLUMNS)
+
+
 def import_keyed(store: TableStore, rows: DataFrame) -> DataFrame:
     """Create the table if absent and upsert ``rows`` by the composite key."""
     store.create_if_absent({TABLE: TABLE_SCHEMA})
-    stored = store.read(TABLE, TABLE_SCHEMA)
-    incoming = keyed(rows)
-    merged = _survivors(stored.unionByName(incoming), f"_{SOURCE}").select(*COLUMNS, f"_{SOURCE}")
-    store.replace(TABLE, merged)
-    return store.read(TABLE, TABLE_SCHEMA).select(*COLUMNS)
+    store.append({TABLE: keyed(rows)})
+    return read_keyed(store)
 
 
 def export_parquet(store: TableStore, out: str) -> DataFrame:
     """Snapshot the keyed table to Parquet files; returns what was written."""
-    write_parquet(store.read(TABLE, TABLE_SCHEMA).select(*COLUMNS), out)
+    write_parquet(read_keyed(store), out)
     return store.spark.read.parquet(out)
 
 

@@ -9,16 +9,17 @@ stores.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kiln.functions.time import duration_hours, duration_seconds, interval_micros, object_id_day
 from kiln.operators.marts import activity_from_fanout, fanout_from_arrays, support_stats, user_activity
-from kiln.operators.versions import first_failure
 from kiln.plans.collections import (EVENTS, SESSIONS, SPLIT_SECONDS, TICKETS, VERSION, docs_table,
                                     fresh_store, inserted_before, load, normalized_frames,
-                                    delete_parents, read_child, read_stored, table_schema, winners)
+                                    delete_parents, read_child, read_normalized, read_stored, winners)
+from kiln.sinks.files import write_date_partitions
 from kiln.sinks.store import TableStore
+from kiln.workspace import new_run_dir
 
 USER_ACTIVITY_SCHEMA = ("user_id string, sessions_count bigint, avg_session_duration_sec double, "
                         "total_pages_visited bigint, total_actions bigint")
@@ -130,8 +131,8 @@ def delete_user_cascade(spark: SparkSession, tables_dir: str, user_id: str = "us
     delete_parents(store, SESSIONS, doomed)
     out = None
     for name in [SESSIONS.table] + [c.table for c in SESSIONS.children]:
-        old = store.read(name, table_schema(name), version=before).select(F.lit(1).alias("o"), F.lit(0).alias("n"))
-        new = store.read(name, table_schema(name)).select(F.lit(0).alias("o"), F.lit(1).alias("n"))
+        old = read_normalized(store, name, before).select(F.lit(1).alias("o"), F.lit(0).alias("n"))
+        new = read_normalized(store, name).select(F.lit(0).alias("o"), F.lit(1).alias("n"))
         one = old.unionByName(new).agg(F.sum("o").alias("o"), F.sum("n").alias("n")).select(
             F.lit(name).alias("table_name"),
             (F.coalesce(F.col("o"), F.lit(0)) - F.coalesce(F.col("n"), F.lit(0))).cast("bigint").alias("deleted_rows"),
@@ -140,64 +141,50 @@ def delete_user_cascade(spark: SparkSession, tables_dir: str, user_id: str = "us
     return out
 
 
-def daily_table_sizes(docs: DataFrame) -> DataFrame:
-    """Sizes of the three session tables after each insert day's upsert batch.
+def replay_daily_batches(store: TableStore, docs: DataFrame) -> DataFrame:
+    """Upsert the documents of each insert day as a batch of its own, in order of
+    the days; returns the days that had documents.
 
-    Batches apply in insert order and a newer store id always wins, so the
-    state after day ``d`` holds, per session, the latest valid version
-    inserted up to ``d``.  Each session therefore changes the table sizes
-    only on days it receives a version: one aggregation finds the day's
-    winning version per session, ``lag`` over the session's versions gives
-    the change in rows, and a running sum over the days gives the sizes.
-    This equals replaying the batches one by one (``replay_daily_batches``)
-    without rewriting the tables once per day.
+    The documents are dealt out by day once, so that each batch reads its own."""
+    folder = new_run_dir(docs.sparkSession, "by-insert-day")
+    write_date_partitions(docs.withColumn("insert_day", object_id_day(F.col(VERSION))), folder, "insert_day", mode="overwrite")
+    dated = docs.sparkSession.read.parquet(folder)
+    days = dated.select("insert_day").distinct()
+    for r in days.orderBy("insert_day").collect():
+        load(store, [(SESSIONS, dated.where(F.col("insert_day") == F.lit(r.insert_day)))])
+    return days
+
+
+def daily_table_sizes(versions: DataFrame, days: DataFrame) -> DataFrame:
+    """Sizes of the three session tables after each of ``days``, from the stored
+    ``versions`` of daily batches.
+
+    A session changes the sizes only on days that stored a version of it:
+    ``lag`` over its versions gives the change in rows, and a running sum over
+    the days the sizes.
     """
-    ok = first_failure(SESSIONS.rules()).isNull()
-    dated = docs.withColumn("insert_day", object_id_day(F.col(VERSION)))
-    per_day = (dated.where(ok)
-               .groupBy(SESSIONS.key, "insert_day")
-               .agg(F.max_by(F.struct(F.size("pages_visited").alias("p"), F.size("actions").alias("a")),
-                             F.col(VERSION)).alias("v")))
-    w = Window.partitionBy(SESSIONS.key).orderBy("insert_day")
-    prev = F.lag("v").over(w)
-    deltas = per_day.select(
-        "insert_day",
-        F.when(prev.isNull(), 1).otherwise(0).alias("ds"),
-        (F.col("v.p") - F.coalesce(prev["p"], F.lit(0))).alias("dp"),
-        (F.col("v.a") - F.coalesce(prev["a"], F.lit(0))).alias("da"))
-    by_day = deltas.groupBy("insert_day").agg(F.sum("ds").alias("ds"), F.sum("dp").alias("dp"),
-                                              F.sum("da").alias("da"))
-    days = dated.select("insert_day").distinct().join(by_day, "insert_day", "left").na.fill(0)
+    w = Window.partitionBy(SESSIONS.key).orderBy(VERSION)
+
+    def change(size: Column) -> Column:
+        return size - F.coalesce(F.lag(size).over(w), F.lit(0))
+
+    deltas = versions.select(object_id_day(F.col(VERSION)).alias("insert_day"), change(F.lit(1)).alias("ds"),
+                             change(F.size("pages_visited")).alias("dp"), change(F.size("actions")).alias("da"))
+    by_day = deltas.groupBy("insert_day").agg(F.sum("ds").alias("ds"), F.sum("dp").alias("dp"), F.sum("da").alias("da"))
     # one row per calendar day of inserts: a small, bounded running sum
     running = Window.orderBy("insert_day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return days.select("insert_day",
-                       F.sum("ds").over(running).cast("bigint").alias("sessions"),
-                       F.sum("dp").over(running).cast("bigint").alias("pages"),
-                       F.sum("da").over(running).cast("bigint").alias("actions"))
-
-
-def replay_daily_batches(store: TableStore, docs: DataFrame) -> list[tuple]:
-    """Apply each insert day's documents as one upsert batch, in order, and
-    return ``(day, sessions, pages, actions)`` after each.  One full merge per
-    day: the literal replay, used to check ``daily_table_sizes``."""
-    dated = docs.withColumn("_day", object_id_day(F.col(VERSION)))
-    days = [r["_day"] for r in dated.select("_day").distinct().orderBy("_day").collect()]
-    out = []
-    for day in days:
-        load(store, [(SESSIONS, dated.where(F.col("_day") == F.lit(day)).drop("_day"))])
-        sizes = [store.read(t, table_schema(t)).count() for t in
-                 [SESSIONS.table] + [c.table for c in SESSIONS.children]]
-        out.append((day, *sizes))
-    return out
+    return days.join(by_day, "insert_day", "left").na.fill(0).select(
+        "insert_day", F.sum("ds").over(running).cast("bigint").alias("sessions"),
+        F.sum("dp").over(running).cast("bigint").alias("pages"),
+        F.sum("da").over(running).cast("bigint").alias("actions"))
 
 
 def sessions_daily_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load all session documents (the state the daily replay ends in) and
-    report the table sizes after each insert day's batch."""
-    docs = docs_table(spark, tables_dir, SESSIONS)
+    """Upsert the session documents as one batch per insert day and report the
+    table sizes after each."""
     store = fresh_store(spark, "sessions-daily")
-    load(store, [(SESSIONS, docs)])
-    return daily_table_sizes(docs)
+    days = replay_daily_batches(store, docs_table(spark, tables_dir, SESSIONS))
+    return daily_table_sizes(store.read(SESSIONS.table, SESSIONS.stored_schema), days)
 
 
 def event_log_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -207,14 +194,19 @@ def event_log_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("events")))
 
 
-def ticket_first_response_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per loaded ticket, minutes from creation to the first message sent by
-    support (null when support never wrote), read from the winning version's
-    message array without exploding it."""
+def _first_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loaded tickets with the minutes from creation to the earliest message by
+    support (null when support never wrote)."""
     best = winners(docs_table(spark, tables_dir, TICKETS), TICKETS)
-    first = F.get(F.filter("messages", lambda m: m["sender"] == F.lit("support")), 0)
-    minutes = interval_micros(F.col("created_at"), first["timestamp"]).cast("double") / F.lit(60_000_000.0)
-    return best.select("ticket_id", "issue_type", minutes.alias("first_response_minutes"))
+    replies = F.transform(F.filter("messages", lambda m: m["sender"] == F.lit("support")), lambda m: m["timestamp"])
+    minutes = interval_micros(F.col("created_at"), F.array_min(replies)).cast("double") / F.lit(60_000_000.0)
+    return best.select("ticket_id", "issue_type", "status", minutes.alias("first_response_minutes"))
+
+
+def ticket_first_response_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per loaded ticket, minutes from creation to the first reply by support,
+    by the messages' times and not their order in the thread."""
+    return _first_responses(spark, tables_dir).drop("status")
 
 
 def session_page_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -237,11 +229,8 @@ def ticket_response_by_issue(spark: SparkSession, tables_dir: str) -> DataFrame:
     median and 90th percentile of minutes to the first support reply.  The
     percentiles are mergeable sketches (rank error at most 0.01 %), so a hot
     group is combined per task rather than gathered whole."""
-    first = ticket_first_response_minutes(spark, tables_dir)
-    best = winners(docs_table(spark, tables_dir, TICKETS), TICKETS).select("ticket_id", "status")
     q = F.percentile_approx("first_response_minutes", [0.5, 0.9], 10_000)
-    return (first.join(best, "ticket_id")
-            .groupBy("issue_type", "status")
+    return (_first_responses(spark, tables_dir).groupBy("issue_type", "status")
             .agg(F.count(F.lit(1)).alias("tickets"),
                  F.count("first_response_minutes").alias("answered"), q.alias("q"))
             .select("issue_type", "status", "tickets", "answered",

@@ -1,12 +1,9 @@
-"""A folder of related Parquet tables that are published together.
+"""Related Parquet tables that are published together.
 
-Parquet folders cannot be updated in place, and overwriting a folder while a
-job still reads it destroys it.  So every write goes to a fresh folder, and a
-numbered commit file then names the current folders of every table (a
-rewrite replaces a table's folders, an append adds one).  Readers
-follow the newest commit, which makes a run that stages several tables show
-all of them at once or none of them.  A crash between staging and the commit
-leaves the previous state visible; rerunning the idempotent load repairs it.
+A load that touches several tables must show all of them or none.  So every
+write goes to a fresh folder, and a numbered commit file then names the current
+folders of each table.  Readers follow the newest commit.  A crash before the
+commit leaves the previous state; rerunning the idempotent load repairs it.
 
 All file access goes through Hadoop's FileSystem API, so the store works on
 any file system the cluster can reach.
@@ -20,96 +17,54 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 COMMITS = "_commits"
-DEFAULT_BUCKETS = 16
 
 
 class TableStore:
-    """Tables under ``root``.  ``buckets`` is the number of key buckets of
-    bucketed tables; it is fixed when the store is first written (aim for
-    buckets of a few tens of gigabytes) and read back from its commits."""
+    """Tables under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self._io = jvm.org.apache.commons.io.IOUtils
-        recorded = self._commit().get("bucket_count")
-        if recorded is not None and buckets is not None and recorded != buckets:
-            raise ValueError(f"store has {recorded} buckets, not {buckets}")
-        self.bucket_count = recorded or buckets or DEFAULT_BUCKETS
-
-    # ------------------------------------------------------------------ commits
-    def _commit_dir(self):
-        return self._Path(f"{self.root}/{COMMITS}")
 
     def version(self) -> int:
         """Number of the newest commit, 0 when nothing was published."""
-        d = self._commit_dir()
-        if not self._fs.exists(d):
+        folder = self._Path(f"{self.root}/{COMMITS}")
+        if not self._fs.exists(folder):
             return 0
-        names = [s.getPath().getName() for s in self._fs.listStatus(d)]
-        nums = [int(n.split(".")[0]) for n in names if n.endswith(".json")]
-        return max(nums, default=0)
+        names = [s.getPath().getName() for s in self._fs.listStatus(folder)]
+        return max((int(n.split(".")[0]) for n in names if n.endswith(".json")), default=0)
 
-    def _commit(self, version: int | None = None) -> dict:
+    def tables(self, version: int | None = None) -> dict[str, list[str]]:
+        """Folders of each table as of ``version`` (default: newest)."""
         v = self.version() if version is None else version
         if v == 0:
-            return {"tables": {}, "buckets": {}}
+            return {}
         stream = self._fs.open(self._Path(f"{self.root}/{COMMITS}/{v:020d}.json"))
         try:
             return json.loads(self._io.toString(stream, "UTF-8"))
         finally:
             stream.close()
 
-    def tables(self, version: int | None = None) -> dict[str, list[str]]:
-        """Folders of each table as of ``version`` (default: newest)."""
-        commit = self._commit(version)
-        out = {name: list(folders) for name, folders in commit["tables"].items()}
-        for name, buckets in commit["buckets"].items():
-            out[name] = [buckets[k] for k in sorted(buckets, key=int)]
-        return out
-
-    def bucket_folders(self, name: str, version: int | None = None) -> dict[int, str]:
-        """Folder of each non-empty key bucket of a bucketed table."""
-        return {int(k): f for k, f in self._commit(version)["buckets"].get(name, {}).items()}
-
-    def publish(self, staged: dict[str, str], appended: dict[str, str] | None = None,
-                buckets: dict[str, dict[int, str | None]] | None = None) -> int:
-        """Make the staged folders current, all in one commit.
-
-        ``staged`` folders replace their tables; ``appended`` folders are
-        added to their tables' existing folders; ``buckets`` replaces single
-        buckets of bucketed tables (``None`` empties a bucket)."""
-        commit = self._commit()
-        tables, bucketed = commit["tables"], commit["buckets"]
-        for name, folder in staged.items():
-            tables[name] = [folder]
-            bucketed.pop(name, None)
+    def publish(self, staged: dict[str, str], appended: dict[str, str] | None = None) -> int:
+        """In one commit, let ``staged`` folders replace their tables and add
+        ``appended`` folders to theirs."""
+        version = self.version()
+        tables = self.tables(version) | {name: [folder] for name, folder in staged.items()}
         for name, folder in (appended or {}).items():
             tables[name] = tables.get(name, []) + [folder]
-        for name, updates in (buckets or {}).items():
-            tables.pop(name, None)
-            current = bucketed.setdefault(name, {})
-            for k, folder in updates.items():
-                if folder is None:
-                    current.pop(str(k), None)
-                else:
-                    current[str(k)] = folder
-        v = self.version() + 1
-        out = self._fs.create(self._Path(f"{self.root}/{COMMITS}/{v:020d}.json"), False)
+        out = self._fs.create(self._Path(f"{self.root}/{COMMITS}/{version + 1:020d}.json"), False)
         try:
-            body = {"tables": tables, "buckets": bucketed, "bucket_count": self.bucket_count}
-            out.write(bytearray(json.dumps(body, sort_keys=True).encode("utf-8")))
+            out.write(bytearray(json.dumps(tables, sort_keys=True).encode("utf-8")))
         finally:
             out.close()
-        return v
+        return version + 1
 
-    # ------------------------------------------------------------------ tables
     def exists(self, name: str) -> bool:
-        commit = self._commit()
-        return name in commit["tables"] or name in commit["buckets"]
+        return name in self.tables()
 
     def stage(self, name: str, df: DataFrame, cluster_by: str | None = None) -> str:
         """Write ``df`` to a fresh folder for table ``name``; not yet visible.
@@ -124,64 +79,18 @@ class TableStore:
     def read(self, name: str, schema: str | None = None, version: int | None = None) -> DataFrame:
         """Current contents of ``name``; an empty frame of ``schema`` if absent."""
         folders = self.tables(version).get(name)
-        if folders is None and name in self._commit(version)["buckets"]:
-            folders = []
-        if folders is not None and not folders:
-            if schema is None:
-                raise KeyError(f"{name} is empty; read it with its schema")
-            return self.spark.createDataFrame([], schema)
-        if folders is None:
+        if not folders:
             if schema is None:
                 raise KeyError(name)
             return self.spark.createDataFrame([], schema)
-        written = [f for f in folders if self._fs.listStatus(self._Path(f))]
-        if schema:
-            return self.spark.read.schema(schema).parquet(*(written or folders[:1]))
-        if not written:
-            raise KeyError(f"{name} is empty; read it with its schema")
-        return self.spark.read.parquet(*written)
-
-    def read_buckets(self, name: str, schema: str, buckets: list[int]) -> DataFrame:
-        """Rows of the given key buckets only; other buckets are not read."""
-        have = self.bucket_folders(name)
-        folders = [have[b] for b in buckets if b in have]
-        if not folders:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*folders)
-
-    def stage_buckets(self, name: str, df: DataFrame, bucket_col: str,
-                      buckets: list[int]) -> dict[int, str | None]:
-        """Write the rows of ``buckets`` (``bucket_col`` holds each row's
-        bucket) to a fresh folder, one sub-folder per bucket, and return the
-        bucket-to-folder updates; a listed bucket left without rows is
-        emptied.  Rows are hash-partitioned by bucket (a hot bucket is split
-        by adaptive execution), so each bucket gets few files."""
-        root = f"{self.root}/{name}/{uuid.uuid4().hex}"
-        df.hint("rebalance", bucket_col).write.mode("errorifexists").partitionBy(bucket_col).parquet(root)
-        updates: dict[int, str | None] = {b: None for b in buckets}
-        prefix = f"{bucket_col}="
-        for status in self._fs.listStatus(self._Path(root)):
-            part = status.getPath().getName()
-            if status.isDirectory() and part.startswith(prefix):
-                updates[int(part[len(prefix):])] = f"{root}/{part}"
-        return updates
-
-    def create_if_absent(self, schemas: dict[str, str], bucketed: bool = False) -> None:
-        """Publish empty tables for every name in ``schemas`` not yet present.
-
-        An empty table is an empty folder, or for a bucketed table no bucket
-        at all (no Spark job); readers pass the table's schema."""
-        have = self.tables()
-        missing = [n for n in schemas if n not in have and n not in self._commit()["buckets"]]
-        if missing and bucketed:
-            self.publish({}, buckets={n: {} for n in missing})
-        elif missing:
-            staged = {}
-            for name in missing:
-                folder = f"{self.root}/{name}/{uuid.uuid4().hex}"
-                self._fs.mkdirs(self._Path(folder))
-                staged[name] = folder
-            self.publish(staged)
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(*folders)
+
+    def create_if_absent(self, schemas: dict[str, str]) -> None:
+        """Publish an empty table for every name in ``schemas`` not yet present."""
+        missing = set(schemas) - set(self.tables())
+        if missing:
+            self.publish({name: self.stage(name, self.spark.createDataFrame([], schemas[name])) for name in sorted(missing)})
 
     def append(self, rows: dict[str, DataFrame], cluster_by: dict[str, str] | None = None) -> int:
         """Add rows to tables without rewriting them, in one commit."""
@@ -194,14 +103,6 @@ class TableStore:
         if folder.startswith(self.root + "/") and not any(f.startswith(folder) for f in named):
             self._fs.delete(self._Path(folder), True)
 
-    def compact(self, name: str, schema: str, files: int | None = None) -> int:
-        """Rewrite an appended table's many folders as one folder of
-        ``files`` files (default: as many as the read yields), one commit."""
-        rows = self.read(name, schema)
-        if files:
-            rows = rows.repartition(files)
-        return self.publish({name: self.stage(name, rows)})
-
     def replace(self, name: str, df: DataFrame) -> DataFrame:
         """Stage and publish ``df`` as the whole new content of ``name``."""
         self.publish({name: self.stage(name, df)})

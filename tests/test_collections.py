@@ -133,7 +133,7 @@ def test_store_publishes_tables_together(spark, scratch):
     assert store.read("t1", version=first).count() == 3
 
 
-def test_daily_sizes_equal_literal_replay(spark, scratch):
+def test_each_insert_day_is_merged_into_the_tables(spark, scratch):
     def oid(day, n):
         import calendar
         secs = calendar.timegm(dt.datetime(2026, 8, day, 12, 0, n).timetuple())
@@ -142,12 +142,18 @@ def test_daily_sizes_equal_literal_replay(spark, scratch):
     rows = [_doc(oid(1, 1), "s1", pages=("/a", "/b")), _doc(oid(1, 2), "s2", actions=("x", "y", "z")),
             _doc(oid(2, 3), "s1", pages=(), actions=("q",)), _doc(oid(2, 4), "s3", user=None),
             _doc(oid(3, 5), "s2", pages=("/c",) * 4), _doc(oid(3, 6), "s2", pages=("/d",)),
-            _doc(oid(4, 7), "s4", device="x" * 30)]
-    docs = spark.createDataFrame(rows, SESSION_SCHEMA)
-    got = sorted(tuple(r) for r in M.daily_table_sizes(docs).collect())
-    want = M.replay_daily_batches(TableStore(spark, scratch), docs)
-    assert got == sorted(want)
-    assert [g[1] for g in got] == [2, 2, 2, 2]
+            _doc(oid(4, 7), "s4", device="x" * 30), _doc(oid(6, 8), "s5")]
+    store = TableStore(spark, scratch)
+    days = M.replay_daily_batches(store, spark.createDataFrame(rows, SESSION_SCHEMA))
+    assert store.version() == 5
+    # (sessions, pages, actions) after 1, 2, 3, 4 and 6 August
+    want = [(2, 3, 4), (2, 1, 4), (2, 1, 2), (2, 1, 2), (3, 2, 3)]
+    for version, sizes in enumerate(want, 1):
+        tables = ("user_sessions", "session_pages", "session_actions")
+        assert tuple(C.read_normalized(store, t, version).count() for t in tables) == sizes
+    got = M.daily_table_sizes(store.read("user_sessions", C.SESSIONS.stored_schema), days).orderBy("insert_day").collect()
+    assert [(r.insert_day.day, r.sessions, r.pages, r.actions) for r in got] == [
+        (day, *sizes) for day, sizes in zip((1, 2, 3, 4, 6), want)]
 
 
 def test_constraint_report_finds_nothing_after_a_load(spark, sf001):
@@ -167,39 +173,73 @@ def test_constraint_checks_find_planted_violations(spark):
     assert sorted(r.k or "-" for r in orphans(df, parents, "k").collect()) == ["-", "b"]
 
 
-def test_small_batch_rewrites_only_its_bucket(spark, sf0001, scratch):
+def test_a_batch_over_all_keys_leaves_earlier_files(spark, sf0001, scratch):
     store = TableStore(spark, scratch)
     docs = C.docs_table(spark, sf0001, C.SESSIONS)
     C.load(store, [(C.SESSIONS, docs)])
-    before = {t: store.bucket_folders(t) for t in ("user_sessions", "session_pages", "session_actions")}
-    one = C.winners(docs, C.SESSIONS).orderBy("session_id").first()
-    newer = [("ffffffff" + "0" * 16, one.session_id, one.user_id, one.start_time, one.end_time,
-              ["/only"], "mobile", ["x"])]
-    C.load(store, [(C.SESSIONS, spark.createDataFrame(newer, SESSION_SCHEMA))])
-    for table, old in before.items():
-        new = store.bucket_folders(table)
-        changed = {b for b in set(old) | set(new) if old.get(b) != new.get(b)}
-        assert len(changed) == 1, (table, changed)
-    pages = C.read_child(store, C.SESSIONS, "session_pages").where(f"session_id = '{one.session_id}'").collect()
-    assert [(p.page_order, p.page_path) for p in pages] == [(1, "/only")]
-
-
-def test_compaction_keeps_rows_and_leaves_one_folder(spark, scratch):
-    store = TableStore(spark, scratch)
-    for i in range(3):
-        store.append({"log": spark.range(i * 10, i * 10 + 10).toDF("x")})
-    assert len(store.tables()["log"]) == 3
-    store.compact("log", "x bigint", files=2)
-    assert len(store.tables()["log"]) == 1
-    assert sorted(r.x for r in store.read("log", "x bigint").collect()) == list(range(30))
-
-
-def test_bucket_count_is_fixed_per_store(spark, scratch):
-    store = TableStore(spark, scratch, buckets=4)
-    store.append({"t": spark.range(1).toDF("x")})
-    assert TableStore(spark, scratch).bucket_count == 4
-    with pytest.raises(ValueError):
-        TableStore(spark, scratch, buckets=8)
+    (first,) = store.tables()["user_sessions"]
+    files = sorted(spark.read.parquet(first).inputFiles())
+    # a newer version of every session, with one page each
+    newer = docs.selectExpr("concat('f', substr(_id, 2)) AS _id", "session_id", "user_id", "start_time", "end_time",
+                            "array('/only') AS pages_visited", "device", "actions")
+    C.load(store, [(C.SESSIONS, newer)])
+    assert store.tables()["user_sessions"][0] == first and len(store.tables()["user_sessions"]) == 2
+    assert sorted(spark.read.parquet(first).inputFiles()) == files
+    before = _state(store)
+    assert {page for _, _, page in before[1]} == {"/only"}
+    C.compact(store, C.SESSIONS)
+    assert len(store.tables()["user_sessions"]) == 1 and _state(store) == before
+
+
+def test_deleting_a_user_takes_pages_and_actions_along(spark, scratch):
+    rows = [_doc("0001", "s1", user="user_7", pages=("/a", "/b"), actions=()), _doc("0002", "s2", user="user_7"),
+            _doc("0003", "s2", user="u", pages=("/a",) * 3), _doc("0004", "s3", user="user_70"), _doc("0005", "s4", user=None)]
+    spark.createDataFrame(rows, SESSION_SCHEMA).write.parquet(f"{scratch}/session_docs.parquet")
+    got = {r.table_name: (r.deleted_rows, r.remaining_rows) for r in M.delete_user_cascade(spark, scratch).collect()}
+    # s2 went to another user with its latest version
+    assert got == {"user_sessions": (1, 2), "session_pages": (2, 4), "session_actions": (0, 2)}
+
+
+def test_two_batches_tell_where_sessions_come_from(spark, scratch):
+    early, late = f"{C.SPLIT_SECONDS - 1:08x}", f"{C.SPLIT_SECONDS:08x}"
+    rows = [_doc(early + "01", "kept"), _doc(early + "02", "replaced"), _doc(late + "03", "replaced"), _doc(late + "04", "new"),
+            _doc(early + "05", "bad newer"), _doc(late + "06", "bad newer", user=None),
+            _doc(early + "07", "bad older", pages=None), _doc(late + "08", "bad older")]
+    spark.createDataFrame(rows, SESSION_SCHEMA).write.parquet(f"{scratch}/session_docs.parquet")
+    got = {r.session_id: (r.batch, r.replaced) for r in C.sessions_incremental_upsert(spark, scratch).collect()}
+    assert got == {"kept": (1, False), "replaced": (2, True), "new": (2, False), "bad newer": (1, False), "bad older": (2, False)}
+
+
+def test_rejects_of_events_and_tickets(spark, scratch):
+    events = [("1", None, T0, "click", None), ("2", "e", None, "click", None), ("3", "e", T0, None, None), ("4", "e" * 51, T0, "x", None),
+              ("5", "e", T0, "x" * 51, None), ("6", "e", T0, "click", "d" * 999), ("7", None, None, None, None)]
+    spark.createDataFrame(events, "_id string, event_id string, timestamp timestamp_ntz, event_type string, details string") \
+        .write.parquet(f"{scratch}/event_docs.parquet")
+    got = {r._id: r.reason for r in C.event_doc_rejects(spark, scratch).collect()}
+    assert got == {"1": "null_event_id", "2": "null_timestamp", "3": "null_event_type", "4": "long_event_id", "5": "long_event_type",
+                   "7": "null_event_id"}
+    good = [("user", "hi", T0)]
+    tickets = [("1", "t", "u", "open", "pay", good, T0, T0), ("2", None, "u", "open", "pay", good, T0, T0),
+               ("3", "t", "u", "open", "pay", None, T0, T0), ("4", "t", "u", "open", "pay", [("user", None, T0)], T0, T0),
+               ("5", "t", "u", "s" * 31, "pay", [], T0, T0), ("6", "t", "u", "open", "pay", [("u" * 31, "hi", T0)], T0, T0),
+               ("7", "t", "u", "open", "pay", good, T0, None)]
+    spark.createDataFrame(tickets, TICKET_SCHEMA).write.parquet(f"{scratch}/ticket_docs.parquet")
+    got = {r._id: r.reason for r in C.ticket_doc_rejects(spark, scratch).collect()}
+    assert got == {"2": "null_ticket_id", "3": "null_messages", "4": "bad_message", "5": "long_status", "6": "long_sender",
+                   "7": "null_updated_at"}
+
+
+def test_first_reply_goes_by_time(spark, scratch):
+    def at(minutes):
+        return T0 + dt.timedelta(minutes=minutes)
+
+    # made-up threads: out of order, never answered, answered before creation
+    rows = [("1", "a", "u", "open", "pay", [("user", "?", at(1)), ("support", "late", at(90)), ("support", "early", at(30))], T0, at(99)),
+            ("2", "b", "u", "open", "pay", [("user", "?", at(1))], T0, at(99)),
+            ("3", "c", "u", "closed", "pay", [("support", "!", at(-2))], T0, at(99))]
+    spark.createDataFrame(rows, TICKET_SCHEMA).write.parquet(f"{scratch}/ticket_docs.parquet")
+    got = {r.ticket_id: r.first_response_minutes for r in M.ticket_first_response_minutes(spark, scratch).collect()}
+    assert got == {"a": 30.0, "b": None, "c": -2.0}
 
 
 def test_failed_load_leaves_previous_state_and_rerun_repairs(spark, sf0001, scratch):
@@ -209,11 +249,9 @@ def test_failed_load_leaves_previous_state_and_rerun_repairs(spark, sf0001, scra
     before, version = _state(store), store.version()
     commit = store.publish
 
-    def crash(staged, appended=None, buckets=None):
-        if buckets:
-            # a made-up failure, standing in for a job lost before its commit
-            raise RuntimeError("injected failure before the commit")
-        return commit(staged, appended, buckets)
+    def crash(staged, appended=None):
+        # a made-up failure, standing in for a job lost before its commit
+        raise RuntimeError("injected failure before the commit")
 
     store.publish = crash
     with pytest.raises(RuntimeError):
