@@ -64,6 +64,13 @@ class Collection:
     def rejects_table(self) -> str:
         return f"{self.source}_rejects"
 
+    @property
+    def document_schema(self) -> str:
+        """Of the collection's documents."""
+        types = [part.split(" ", 1)[1] for part in self.schema.split(", ")]
+        fields = [f"{source} {kind}" for (_, source), kind in zip(self.columns, types)]
+        return ", ".join([f"{VERSION} string", *fields, *(f"{c.array_col} {c.array_type}" for c in self.children)])
+
     @property
     def stored_schema(self) -> str:
         """Of the stored versions: the row, its children, its version, and whether it deletes its key."""
@@ -227,6 +234,15 @@ def load(store: TableStore, batches: Sequence[tuple[Collection, DataFrame]]) ->
     return version
 
 
+def load_in_order(store: TableStore, spec: Collection, batches: Sequence[DataFrame], at_once: int = 8) -> None:
+    """Merge one batch after the other, each with a commit of its own.  As a load
+    only appends, the next batches are staged while earlier ones publish."""
+    with ThreadPoolExecutor(max_workers=at_once) as pool:
+        for appended, scratch in pool.map(lambda docs: stage_load(store, docs, spec), batches):
+            store.publish({}, appended)
+            store.discard(scratch)
+
+
 def current(store: TableStore, spec: Collection, version: int | None = None) -> DataFrame:
     """The latest stored version of each key that is not deleted, children included."""
     rows = store.read(spec.table, spec.stored_schema, version)

@@ -13,14 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.sinks.files import write_parquet
+from kiln.sources.files import EXACT_TEXT, read_csv
 from kiln.workspace import new_run_dir
 
 COLUMNS = ("age", "gender", "ethnicity", "img_name", "pixels")
 CSV_SCHEMA = ", ".join(f"{c} string" for c in COLUMNS)
 AGE_LIMIT = 30
-# A bare empty field reads as null; with this never-occurring null marker a
-# quoted "" reads as empty text, so the two stay apart.
-NULL_MARK = "\u0000"
 NUMBER = r"^([+-]?)([0-9]+)(\.[0-9]+)?$"
 
 
@@ -41,10 +39,8 @@ def adults(rows: DataFrame, limit: int = AGE_LIMIT) -> DataFrame:
 
 
 def read_face_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Headed CSV, every column text (no inference)."""
-    return (spark.read.schema(CSV_SCHEMA).option("header", "true")
-            .option("quote", '"').option("escape", '"').option("mode", "FAILFAST")
-            .option("nullValue", NULL_MARK).csv(path))
+    """Headed CSV, every column text exactly as written, line breaks included."""
+    return read_csv(spark, path, CSV_SCHEMA, options=EXACT_TEXT)
 
 
 def filter_csv_to_parquet(spark: SparkSession, csv_path: str, out: str, limit: int = AGE_LIMIT) -> DataFrame:

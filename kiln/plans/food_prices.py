@@ -12,11 +12,13 @@ Each file starts with a tag row (``#country+code`` ...) that is not data.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kiln.functions.documents import strip_all
 from kiln.sinks.files import write_parquet
 from kiln.sinks.store import TableStore
+from kiln.sources.files import EXACT_TEXT, read_csv
 from kiln.workspace import new_run_dir, read_table
 
 COLUMNS = ("countryiso3", "date", "admin1", "admin2", "market", "market_id", "latitude", "longitude",
@@ -26,21 +28,14 @@ KEY = ("countryiso3", "date", "commodity_id")
 NON_KEY = tuple(c for c in COLUMNS if c not in KEY)
 SOURCE = "source_file"
 TABLE = "food_prices"
-# A bare empty field reads as null; with this never-occurring null marker a
-# quoted "" reads as empty text, so the two stay apart.
-NULL_MARK = "\u0000"
 TABLE_SCHEMA = ", ".join(f"{c} string" for c in COLUMNS) + f", _{SOURCE} string"
 CSV_SCHEMA = ", ".join(f"{c} string" for c in COLUMNS)
 
 
 def read_price_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
-    """Read headed price CSV files as text, with the file name each row came from."""
-    df = (spark.read.schema(CSV_SCHEMA)
-          .option("header", "true").option("quote", '"').option("escape", '"')
-          .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-          .option("mode", "FAILFAST").option("nullValue", NULL_MARK)
-          .csv(paths))
-    return df.withColumn(SOURCE, F.col("_metadata.file_name"))
+    """Read headed price CSV files as text exactly as written, with the file
+    name each row came from."""
+    return read_csv(spark, paths, CSV_SCHEMA, options=EXACT_TEXT).withColumn(SOURCE, F.col("_metadata.file_name"))
 
 
 def is_tag_row(countryiso3: Column) -> Column:
@@ -129,3 +124,28 @@ def food_price_monthly_series(spark: SparkSession, tables_dir: str) -> DataFrame
     price figures per country, commodity and currency."""
     store = TableStore(spark, new_run_dir(spark, "food-prices"))
     return monthly_series(import_keyed(store, _rows(spark, tables_dir)))
+
+
+def yearly_change(keyed_rows: DataFrame) -> DataFrame:
+    """Mean price of each series (country, commodity, unit, price type and
+    currency) per year, and its ratio to the series' preceding year, however far
+    back.  Rows count if their date is a real yyyy-MM-dd date and their price,
+    outer white space removed, is a plain decimal number."""
+    series = ["countryiso3", "commodity", "unit", "pricetype", "currency"]
+    day = F.when(F.col("date").rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date("date", "yyyy-MM-dd"))
+    text = strip_all(F.col("price"))
+    price = F.when(text.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?$"), text.cast("double"))
+    years = (keyed_rows.select(*series, F.year(day).alias("year"), price.alias("price"))
+             .where("year IS NOT NULL AND price IS NOT NULL")
+             .groupBy(*series, "year").agg(F.count(F.lit(1)).alias("prices"), F.avg("price").alias("mean_price")))
+    before = Window.partitionBy(*series).orderBy("year")
+    previous = F.lag("mean_price").over(before)
+    return years.select(*series, "year", "prices", "mean_price", F.lag("year").over(before).alias("previous_year"),
+                        F.when(previous != 0, F.col("mean_price") / previous).alias("ratio"))
+
+
+def food_price_yearly_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Import the price rows into the keyed table, then food inflation per
+    country, commodity and year."""
+    store = TableStore(spark, new_run_dir(spark, "food-prices"))
+    return yearly_change(import_keyed(store, _rows(spark, tables_dir)))

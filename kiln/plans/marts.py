@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from kiln.functions.time import duration_hours, duration_seconds, interval_micros, object_id_day
 from kiln.operators.marts import activity_from_fanout, fanout_from_arrays, support_stats, user_activity
 from kiln.plans.collections import (EVENTS, SESSIONS, SPLIT_SECONDS, TICKETS, VERSION, docs_table,
-                                    fresh_store, inserted_before, load, normalized_frames,
+                                    fresh_store, inserted_before, load, load_in_order, normalized_frames,
                                     delete_parents, read_child, read_normalized, read_stored, winners)
-from kiln.sinks.files import write_date_partitions
+from kiln.sinks.files import write_date_partitions, write_parquet
 from kiln.sinks.store import TableStore
+from kiln.sources.files import read_collection
 from kiln.workspace import new_run_dir
 
 USER_ACTIVITY_SCHEMA = ("user_id string, sessions_count bigint, avg_session_duration_sec double, "
@@ -150,8 +151,8 @@ def replay_daily_batches(store: TableStore, docs: DataFrame) -> DataFrame:
     write_date_partitions(docs.withColumn("insert_day", object_id_day(F.col(VERSION))), folder, "insert_day", mode="overwrite")
     dated = docs.sparkSession.read.parquet(folder)
     days = dated.select("insert_day").distinct()
-    for r in days.orderBy("insert_day").collect():
-        load(store, [(SESSIONS, dated.where(F.col("insert_day") == F.lit(r.insert_day)))])
+    load_in_order(store, SESSIONS, [dated.where(F.col("insert_day") == F.lit(r.insert_day))
+                                    for r in days.orderBy("insert_day").collect()])
     return days
 
 
@@ -235,3 +236,76 @@ def ticket_response_by_issue(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.count("first_response_minutes").alias("answered"), q.alias("q"))
             .select("issue_type", "status", "tickets", "answered",
                     F.col("q")[0].alias("median_minutes"), F.col("q")[1].alias("p90_minutes")))
+
+
+def event_type_hourly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event type and hour of day, its events and their share of the whole event log."""
+    events = normalized_frames(docs_table(spark, tables_dir, EVENTS), EVENTS)["event_logs"]
+    counts = events.groupBy("event_type", F.hour("event_timestamp").alias("hour")).agg(F.count(F.lit(1)).alias("events"))
+    return counts.withColumn("share", F.col("events") / counts.agg(F.sum("events")).scalar())
+
+
+def page_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often visitors move from each page to the next, by how many sessions,
+    and the share of all moves from that page."""
+    pages = F.col("pages_visited")
+    steps = F.zip_with(F.slice(pages, 1, F.greatest(F.size(pages) - 1, F.lit(0))),
+                       F.slice(pages, 2, F.greatest(F.size(pages) - 1, F.lit(0))),
+                       lambda a, b: F.struct(a.alias("from_page"), b.alias("to_page")))
+    moves = _session_winners(spark, tables_dir).select("session_id", F.explode(steps).alias("m")).select("session_id", "m.*")
+    pairs = (moves.groupBy("from_page", "to_page", "session_id").agg(F.count(F.lit(1)).alias("moves"))
+             .groupBy("from_page", "to_page").agg(F.sum("moves").alias("moves"), F.count(F.lit(1)).alias("sessions")))
+    return pairs.withColumn("share", F.col("moves") / F.sum("moves").over(Window.partitionBy("from_page")))
+
+
+def preceding_sessions(tickets: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Each ticket with its user's latest session begun before it.
+
+    Sessions and tickets meet per user and day, so that a busy user's rows are
+    spread over many tasks; what earlier days hand on is one session per day."""
+    last_page = F.when(F.size("pages_visited") > 0, F.element_at("pages_visited", -1))
+    begun = F.struct("start_time", "session_id", "end_time", last_page.alias("last_page"))
+    rows = sessions.select("user_id", F.col("start_time").alias("at"), begun.alias("begun"), F.lit(None).cast("string").alias("ticket_id"),
+                           F.lit(None).cast("string").alias("issue_type")).unionByName(
+        tickets.select("user_id", F.col("created_at").alias("at"), "ticket_id", "issue_type"), allowMissingColumns=True)
+    rows = rows.withColumn("day", F.to_date("at"))
+    # at the same moment the session comes first; the greatest start so far is the latest
+    so_far = Window.partitionBy("user_id", "day").orderBy("at", F.col("ticket_id").isNotNull()).rangeBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    today = rows.withColumn("today", F.max("begun").over(so_far)).where("ticket_id IS NOT NULL")
+    earlier_days = Window.partitionBy("user_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    daily = rows.groupBy("user_id", "day").agg(F.max("begun").alias("latest")).select(
+        "user_id", "day", F.max("latest").over(earlier_days).alias("earlier"))
+    found = today.join(daily, ["user_id", "day"]).withColumn("s", F.coalesce("today", "earlier"))
+    return found.select("ticket_id", "user_id", "issue_type", "s.session_id",
+                        (interval_micros(F.col("s.start_time"), F.col("at")).cast("double") / 60_000_000.0).alias("minutes_since_start"),
+                        (F.col("at") <= F.col("s.end_time")).alias("in_session"), "s.last_page")
+
+
+def ticket_preceding_session(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each ticket's user was doing before asking for help."""
+    return preceding_sessions(_tickets(spark, tables_dir), _session_winners(spark, tables_dir))
+
+
+def publish_marts(spark: SparkSession, exports: dict[str, str], out: str) -> DataFrame:
+    """Load exported collections (a folder of JSON lines for each source name) and
+    publish the six relational tables and both marts as plain Parquet folders
+    ``out/<table>``, replaced on every run.  Returns both marts, stacked."""
+    store = TableStore(spark, f"{out}/_store")
+    load(store, [(spec, read_collection(spark, exports[spec.source], spec.document_schema)) for spec in (SESSIONS, EVENTS, TICKETS)])
+    for spec in (SESSIONS, EVENTS, TICKETS):
+        for table in (spec.table, *(c.table for c in spec.children)):
+            write_parquet(read_normalized(store, table), f"{out}/{table}")
+
+    def published(table: str) -> DataFrame:
+        return spark.read.parquet(f"{out}/{table}")
+
+    marts = {"user_activity": user_activity(*map(published, ("user_sessions", "session_pages", "session_actions")), weighting="join"),
+             "support_stats": support_stats(published("support_tickets"))}
+    stacked = None
+    for name, mart in marts.items():
+        write_parquet(mart, f"{out}/{name}")
+        rows = published(name).withColumn("mart", F.lit(name))
+        stacked = rows if stacked is None else stacked.unionByName(rows, allowMissingColumns=True)
+    return stacked.select("mart", "user_id", "status", "issue_type", "sessions_count", "avg_session_duration_sec",
+                          "total_pages_visited", "total_actions", "tickets_count", "avg_resolution_hours")

@@ -275,3 +275,25 @@ def temperature_tail_replace(spark: SparkSession, tables_dir: str) -> DataFrame:
     replace_tail(cleaned, path)
     replace_tail(cleaned, path)
     return _read_temperature_table(spark, path)
+
+
+STAGED_SCHEMA = "id string, room_id string, noted_date date, temp double, out_in string"
+
+
+def load_csv_log(spark: SparkSession, log: str, out: str) -> DataFrame:
+    """Whole job: read a headed CSV log, stage the cleaned rows as CSV with ISO
+    dates, load the temperature table from that file alone and append the
+    trailing window again.  Returns, for each date of the indoor rows, how many
+    were read, staged and loaded."""
+    readings = read_readings_csv(spark, log)
+    write_csv(clean_readings(readings).rows, f"{out}/staged")
+    staged = read_csv(spark, f"{out}/staged", STAGED_SCHEMA, options={"dateFormat": "yyyy-MM-dd"})
+    full_load(spark, staged, f"{out}/table")
+    append_tail(staged, f"{out}/table")
+
+    indoor = indoor_readings(readings).select(parse_day_first(F.col("noted_date")).cast("date").alias("noted_date"))
+    counted = None
+    for name, rows in (("indoor", indoor), ("staged", staged), ("loaded", _read_temperature_table(spark, f"{out}/table"))):
+        part = rows.select("noted_date", F.lit(name).alias("step"))
+        counted = part if counted is None else counted.unionByName(part)
+    return counted.groupBy("noted_date").agg(*[F.count_if(F.col("step") == name).alias(f"{name}_rows") for name in ("indoor", "staged", "loaded")])

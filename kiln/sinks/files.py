@@ -17,6 +17,11 @@ CSV_EXACT_OPTIONS = {
 }
 
 
+# The same, but null is a bare blank field and empty text a quoted one, so that
+# ``kiln.sources.files.EXACT_TEXT`` reads back every value as it was.
+CSV_LOSSLESS_OPTIONS = {k: v for k, v in CSV_EXACT_OPTIONS.items() if k != "emptyValue"} | {"emptyValue": '""'}
+
+
 def write_csv(df: DataFrame, path: str, single_file: bool = False,
               line_sep: str = "\n", mode: str = "overwrite",
               order_by: list[str] | None = None, columns: list[str] | None = None) -> str:
