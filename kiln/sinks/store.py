@@ -56,11 +56,15 @@ class TableStore:
         tables = self.tables(version) | {name: [folder] for name, folder in staged.items()}
         for name, folder in (appended or {}).items():
             tables[name] = tables.get(name, []) + [folder]
-        out = self._fs.create(self._Path(f"{self.root}/{COMMITS}/{version + 1:020d}.json"), False)
+        # written aside and renamed, so that readers never meet half a commit
+        draft = self._Path(f"{self.root}/{COMMITS}/{uuid.uuid4().hex}.draft")
+        out = self._fs.create(draft, False)
         try:
             out.write(bytearray(json.dumps(tables, sort_keys=True).encode("utf-8")))
         finally:
             out.close()
+        if not self._fs.rename(draft, self._Path(f"{self.root}/{COMMITS}/{version + 1:020d}.json")):
+            raise RuntimeError(f"another load published version {version + 1} first")
         return version + 1
 
     def exists(self, name: str) -> bool:
