@@ -1,13 +1,17 @@
 """Removing passages that repeat earlier text, exact to the word.
 
-Words get global names, and rounds of naming neighbouring pairs double the
-stretch that a name stands for, until every run of ``WINDOW`` consecutive words
-has one.  Equal passages have equal names wherever they stand, so a
-passage repeats where its name occurs again.
+Recompression finds where text may repeat.  Runs of one word get a name, then
+in each of ``ROUNDS`` rounds every name belongs to a left or a right half, and a left
+name followed by a right one merges into a new name.  A name is a hash of what it
+stands for, so all tasks agree on it.  Whether two names merge depends on them
+alone; hence equal passages get the same names inside, and only names near their
+ends may differ.  A window of ``WINDOW`` words that holds such an inner name which
+occurs nowhere else in the corpus cannot repeat.  The other windows, mostly real
+repeats, are verified by names of their own.
 
 Names travel in blocks: a task sorts the names of its texts into buckets by
 value and sends one binary row for each bucket, with the places in the same
-order.  A bucket holds about ``BUCKET_CHARS`` characters' worth of windows,
+order.  A bucket holds about ``BUCKET_CHARS`` characters' worth of names,
 whatever the size of the corpus, and a frequent passage is only as many
 entries of eight bytes as it has copies.
 """
@@ -16,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import compress
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +29,12 @@ from pyspark.sql import functions as F
 
 from kiln.llm.steps import stored
 from kiln.llm.tokens import spread_out
-from kiln.llm.words import scramble, text_steps, whole_windows, window_names, word_names, word_spans
+from kiln.llm.words import combine, scramble, text_steps, whole_windows, window_names, word_names, word_spans
 from kiln.workspace import read_table
 
 WINDOW = 20
+#: Pair rounds: a name then stands for about three words, at most 16 beside runs.
+ROUNDS = 4
 BUCKET_CHARS = 8_000_000
 #: Windows that a task collects before it sends them to their buckets.
 SENT_TOGETHER = 1_000_000
@@ -73,8 +80,73 @@ def _unpack(block: pa.Table) -> tuple[np.ndarray, ...]:
     return *plain, *(np.concatenate([_from_planes(x) for x in block[c].to_pylist()]).astype(np.int64) for c in ("counts", "starts"))
 
 
-def window_blocks(docs: DataFrame, buckets: int, width: int) -> DataFrame:
-    """The windows of ``docs`` (doc_id, print, text) by bucket."""
+class Symbols(NamedTuple):
+    """A step's texts after recompression.  ``left[i]`` is where the names begin
+    that any passage starting at word ``i`` has in common wherever it stands, and
+    ``right[i]`` where they end for a passage ending before word ``i``."""
+
+    names: np.ndarray
+    starts: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+
+    def at(self, words: np.ndarray) -> np.ndarray:
+        """The number of the name that begins at each of ``words``."""
+        return np.searchsorted(self.starts, words)
+
+
+def recompress(words: np.ndarray, rows: np.ndarray) -> Symbols:
+    """Name runs and pairs of the texts whose first words are ``rows``."""
+    count = len(words)
+    text = np.repeat(np.arange(len(rows) - 1, dtype=np.int32), np.diff(rows))
+    names, starts = words, np.arange(count, dtype=np.int32)
+    left, right = np.arange(count + 1, dtype=np.int32), np.arange(count + 1, dtype=np.int32)
+
+    def positions() -> tuple[np.ndarray, np.ndarray]:
+        """The name over each word, and where each name ends."""
+        begins = np.zeros(count, dtype=np.int32)
+        begins[starts] = 1
+        return np.cumsum(begins, dtype=np.int32) - 1, np.append(starts[1:], np.int32(count))
+
+    if count:
+        joined = (names[1:] == names[:-1]) & (text[1:] == text[:-1])
+        heads = np.flatnonzero(np.concatenate([[True], ~joined]))
+        sizes = np.diff(heads, append=count).astype(np.uint64)
+        names, starts = np.where(sizes > 1, combine(names[heads], sizes), names[heads]), starts[heads]
+        over, ends = positions()
+        # words outside the passage may lengthen the runs at its ends
+        left[:-1], right[1:] = ends[over], starts[over]
+        for number in range(ROUNDS):
+            on_right = scramble(names + np.uint64(number)) >> np.uint64(63) == 1
+            # and names outside it may take its first or last name as a partner
+            inside = np.flatnonzero(left < count)
+            first = over[left[inside]]
+            left[inside] = np.where(on_right[first], ends[first], left[inside])
+            inside = np.flatnonzero(right > 0)
+            last = over[right[inside] - 1]
+            right[inside] = np.where(on_right[last], right[inside], starts[last])
+            joined = ~on_right[:-1] & on_right[1:] & (text[starts[1:]] == text[starts[:-1]])
+            merged = names.copy()
+            merged[:-1][joined] = combine(names[:-1][joined], names[1:][joined])
+            heads = np.concatenate([[True], ~joined])
+            names, starts = merged[heads], starts[heads]
+            over, ends = positions()
+    return Symbols(names, starts, left, right)
+
+
+def _possible(symbols: Symbols, shared: np.ndarray, at: np.ndarray, width: int) -> np.ndarray:
+    """Which windows starting at the words ``at`` may repeat: all but those with
+    an inner name that is not ``shared``."""
+    begin, end = symbols.left[at], symbols.right[at + width]
+    alone = np.concatenate([[0], np.cumsum(~shared)])
+    return (begin >= end) | (alone[symbols.at(end)] == alone[symbols.at(begin)])
+
+
+def name_blocks(docs: DataFrame, buckets: int, width: int) -> DataFrame:
+    """Names and their places by bucket: of all recompressed texts (doc_id, print,
+    text), or, if ``docs`` has their shared names in a column ``starts``, of the
+    windows that may repeat."""
+    verify = "starts" in docs.columns
 
     def send(waiting: list[tuple]) -> pa.RecordBatch:
         names, ids, prints, starts = (np.concatenate(x) for x in zip(*waiting))
@@ -88,24 +160,37 @@ def window_blocks(docs: DataFrame, buckets: int, width: int) -> DataFrame:
             ids, prints = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
             for first, data, offsets in text_steps(batch.column(2)):
                 begins, ends, rows = word_spans(data, offsets)
-                at, row = whole_windows(rows, width)
-                if not len(at):
-                    continue
-                names = window_names(word_names(data, begins, ends), width)[at]
-                waiting.append((names, ids[first + row], prints[first + row], at - rows[row]))
-                count += len(at)
+                words = word_names(data, begins, ends)
+                symbols = recompress(words, rows)
+                if verify:
+                    shared = np.zeros(len(words), dtype=bool)
+                    for row, found in enumerate(batch.column(3).slice(first, len(rows) - 1).to_pylist()):
+                        if found:
+                            shared[rows[row] + np.frombuffer(found, "<u4")] = True
+                    at, row = whole_windows(rows, width)
+                    own = _possible(symbols, shared[symbols.starts], at, width)
+                    at, row = at[own], row[own]
+                    names = window_names(words, width)[at]
+                else:
+                    row = np.searchsorted(rows, symbols.starts, side="right") - 1
+                    own = np.diff(rows)[row] >= width  # shorter texts have no window
+                    at, row, names = symbols.starts[own], row[own], symbols.names[own]
+                if len(at):
+                    waiting.append((names, ids[first + row], prints[first + row], at - rows[row]))
+                    count += len(at)
                 if count >= SENT_TOGETHER:
                     yield send(waiting)
                     waiting, count = [], 0
         if waiting:
             yield send(waiting)
 
-    return docs.select("doc_id", "print", "text").mapInArrow(cut, _BLOCKS)
+    return docs.select("doc_id", "print", "text", *["starts"] * verify).mapInArrow(cut, _BLOCKS)
 
 
-def later_windows(blocks: DataFrame, parts: int) -> DataFrame:
-    """The windows whose words also start earlier: one row for each document
-    that has any, with their first words (doc_id, print, starts)."""
+def repeated_places(blocks: DataFrame, parts: int, first_too: bool) -> DataFrame:
+    """The places of names that occur more than once, with or without each
+    name's earliest place: one row for each document that has any, with their
+    first words (doc_id, print, starts)."""
 
     def compare(block: pa.Table) -> pa.Table:
         names, ids, prints, counts, starts = _unpack(block)
@@ -115,13 +200,14 @@ def later_windows(blocks: DataFrame, parts: int) -> DataFrame:
         shared = order[same[1:] | same[:-1]]
         owner = np.repeat(np.arange(len(ids), dtype=np.int32), counts)[shared]
         names, starts, ids, prints = names[shared], starts[shared], ids[owner], prints[owner]
-        order = np.lexsort((starts, ids, names))
-        names, starts, ids, prints = names[order], starts[order], ids[order], prints[order]
-        # the earliest place of each name, then every place after it
-        fresh = _changes(names)
-        first = np.repeat(fresh, np.diff(fresh, append=len(names)))
-        later = np.flatnonzero((ids != ids[first]) | (starts != starts[first]))
-        order = later[np.lexsort((prints[later], ids[later]))]
+        if not first_too:
+            order = np.lexsort((starts, ids, names))
+            names, starts, ids, prints = names[order], starts[order], ids[order], prints[order]
+            fresh = _changes(names)
+            first = np.repeat(fresh, np.diff(fresh, append=len(names)))
+            later = (ids != ids[first]) | (starts != starts[first])
+            starts, ids, prints = starts[later], ids[later], prints[later]
+        order = np.lexsort((prints, ids))
         part = (scramble(ids[order].view(np.uint64)) % np.uint64(parts)).astype(np.int64)
         return _pack(part, ids[order], prints[order], starts[order], names[:0])
 
@@ -153,7 +239,9 @@ def without_repeats(docs: DataFrame, width: int = WINDOW, id_col: str = "doc_id"
     keyed = texts.select(F.coalesce("doc_id", last).alias("doc_id"), F.xxhash64("text").alias("print"), "text")
     chars = docs.select(F.sum(F.length(text_col)).alias("n")).first().n or 0
     buckets = 1 + chars // BUCKET_CHARS
-    repeats = stored(later_windows(window_blocks(keyed, buckets, width), buckets), "later-windows")
+    shared = stored(repeated_places(name_blocks(keyed, buckets, width), buckets, first_too=True), "shared-names")
+    suspects = keyed.join(shared.hint("shuffle_hash"), ["doc_id", "print"], "left")
+    repeats = stored(repeated_places(name_blocks(suspects, buckets, width), buckets, first_too=False), "later-windows")
 
     def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -43,3 +43,43 @@ def test_repeated_rows_and_null_ids(spark):
 
 def test_empty_table(spark):
     assert without_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_equal_passages_share_their_inner_names():
+    """Every window that stands twice keeps only names that occur at both places."""
+    import numpy as np
+
+    from kiln.llm import repeats
+    from kiln.llm.words import scramble
+
+    rng = np.random.default_rng(6)
+    inner = 0
+    for _ in range(60):
+        alphabet = scramble(np.arange(1, rng.integers(2, 60), dtype=np.uint64))
+        passage = rng.choice(alphabet, 20)
+        texts = [np.concatenate([rng.choice(alphabet, rng.integers(0, 9)), passage, rng.choice(alphabet, rng.integers(0, 9))]) for _ in range(2)]
+        rows = np.cumsum([0, *map(len, texts)])
+        symbols = repeats.recompress(np.concatenate(texts), rows)
+        seen = []
+        for text, row in zip(texts, rows):
+            at = row + next(i for i in range(len(text)) if (text[i:i + 20] == passage).all())
+            begin, end = symbols.left[at], symbols.right[at + 20]
+            names = symbols.names[symbols.at(begin):symbols.at(end)] if begin < end else symbols.names[:0]
+            seen.append((names.tolist(), begin - at if len(names) else None, end - at if len(names) else None))
+        assert seen[0] == seen[1]
+        inner += len(seen[0][0])
+    assert inner > 60
+
+
+def test_most_windows_of_fresh_text_are_ruled_out():
+    import numpy as np
+
+    from kiln.llm import repeats
+    from kiln.llm.words import scramble
+
+    words = scramble(np.random.default_rng(2).zipf(1.3, 50_000).astype(np.uint64) % np.uint64(20_000))
+    rows = np.array([0, len(words)])
+    symbols = repeats.recompress(words, rows)
+    names, which, counts = np.unique(symbols.names, return_inverse=True, return_counts=True)
+    possible = repeats._possible(symbols, counts[which] > 1, np.arange(len(words) - 20), 20)
+    assert len(names) < 0.5 * len(words) and possible.mean() < 0.2
