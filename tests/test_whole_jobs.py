@@ -141,3 +141,19 @@ def test_csv_readers_keep_line_breaks_in_fields(spark, scratch):
         f.write(",".join(P.COLUMNS) + '\nZ,2015-01-15,,,"North\nMarket",007' + "," * 11 + "\n")
     (row,) = P.read_price_files(spark, f"{scratch}/prices_2015.csv").collect()
     assert (row.market, row.market_id, row.admin2, row.source_file) == ("North\nMarket", "007", None, "prices_2015.csv")
+
+
+def test_folder_of_documents_becomes_one_csv(spark, scratch):
+    import glob
+    import os
+
+    from kiln.plans import documents as D
+    os.makedirs(f"{scratch}/in/sub")
+    for name, body in (("a.json", '{"pets": [{"n": 1.0}, {"n": 2}]}'), ("sub/b.json", '[{"n": 3, "t": ["x", null]}]\n'), ("bad.json", "{")):
+        with open(f"{scratch}/in/{name}", "w") as f:
+            f.write(body)
+    rows = D.json_folder_to_csv(spark, f"{scratch}/in", f"{scratch}/out")
+    assert sorted(map(tuple, rows.collect()), key=str) == sorted([("1.0", None, None), ("2", None, None), ("3", "x | None", '["x", null]')], key=str)
+    (path,) = glob.glob(f"{scratch}/out/part-*")
+    with open(path, newline="") as f:
+        assert sorted(f.read().split("\r\n")) == sorted(["n,t,t_json", "1.0,,", "2,,", '3,x | None,"[""x"", null]"', ""])
