@@ -8,6 +8,8 @@ registered as its checkpoint folder so that later jobs agree on it.
 
 from __future__ import annotations
 
+import os
+import shutil
 import tempfile
 import uuid
 
@@ -38,8 +40,23 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/kiln-runs/{label}-{uuid.uuid4().hex[:12]}"
 
 
+_SHARED_WITH: set[str] = set()
+
+
+def share_package(spark: SparkSession) -> None:
+    """Send this package to the Python workers, once for each application, so that
+    executors need no copy of their own."""
+    application = spark.sparkContext.applicationId
+    if application not in _SHARED_WITH:
+        _SHARED_WITH.add(application)
+        package = os.path.dirname(os.path.abspath(__file__))
+        archive = os.path.join(tempfile.mkdtemp(prefix="kiln-code-"), "kiln_code")
+        spark.sparkContext.addPyFile(shutil.make_archive(archive, "zip", os.path.dirname(package), os.path.basename(package)))
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` stored in ``tables_dir``."""
+    share_package(spark)
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
