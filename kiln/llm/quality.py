@@ -36,6 +36,10 @@ for _kind, _bytes in enumerate((b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNO
 _KINDS[128:] = 6
 
 
+#: Numbers that ``form_features`` gives for each text.
+FEATURES = 13
+
+
 def form_features(texts: pa.Array) -> np.ndarray:
     """Numbers that describe the form of each whole text, language aside."""
     parts = []
@@ -68,7 +72,7 @@ def form_features(texts: pa.Array) -> np.ndarray:
             share(letters[ends] == letters[starts], rows, words), share(again, rows, words), share(doubled, rows, words),
             share(distinct, rows, words), share(distinct, rows, words) * np.log1p(counts),
             share(ends - starts, rows, words), share(ends - starts > 20, rows, words), np.log1p(counts)]))
-    return np.concatenate(parts) if parts else np.zeros((0, 13))
+    return np.concatenate(parts) if parts else np.zeros((0, FEATURES))
 
 
 def learn_evidence(docs: DataFrame, labels: DataFrame) -> Logistic:
@@ -81,7 +85,7 @@ def learn_evidence(docs: DataFrame, labels: DataFrame) -> Logistic:
                                              names=["features", "label"])
 
     rows = sample.mapInArrow(describe, "features array<double>, label int").collect()
-    return fit_logistic(np.array([r.features for r in rows]).reshape(len(rows), 13), np.array([r.label for r in rows]), sizes)
+    return fit_logistic(np.array([r.features for r in rows]).reshape(len(rows), FEATURES), np.array([r.label for r in rows]), sizes)
 
 
 def _odds(share: Column) -> Column:

@@ -1,6 +1,5 @@
 from __future__ import annotations
 
-import os
 import zlib
 from collections import defaultdict
 
