@@ -206,8 +206,9 @@ def stage_load(store: TableStore, docs: DataFrame, spec: Collection) -> tuple[di
     document is validated once; winners and rejects come from that copy.
     """
     fields = dict.fromkeys([spec.key, VERSION, *(src for _, src in spec.columns), *(c.array_col for c in spec.children)])
-    scratch = store.stage(f"_incoming_{spec.table}", with_reason(docs.select(*fields), spec.rules()))
-    checked = store.spark.read.parquet(scratch)
+    checked = with_reason(docs.select(*fields), spec.rules())
+    scratch = store.stage(f"_incoming_{spec.table}", checked)
+    checked = store.spark.read.schema(checked.schema).parquet(scratch)
     best = latest(checked.where(F.col("reason").isNull()).drop("reason"), spec.key, F.col(VERSION)).select(
         *[F.col(src).alias(name) for name, src in spec.columns], *[c.array_col for c in spec.children],
         VERSION, F.lit(False).alias(DELETED))
