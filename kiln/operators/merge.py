@@ -15,11 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def latest(versions: DataFrame, key: str, order: Column) -> DataFrame:
+def latest(versions: DataFrame, key: str | list[str], order: Column) -> DataFrame:
     """The row with the greatest ``order`` of each key.  Combined on the map
     side, so a key with millions of versions never lands whole in a task."""
     row = F.struct(*[F.col(c) for c in versions.columns])
-    return versions.groupBy(key).agg(F.max_by(row, order).alias("w")).select("w.*")
+    return versions.groupBy(*([key] if isinstance(key, str) else key)).agg(F.max_by(row, order).alias("w")).select("w.*")
 
 
 def child_rows(parents: DataFrame, key: str, array_col: str, order_col: str,

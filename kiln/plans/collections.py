@@ -9,10 +9,10 @@ version per key and merges it into the stored tables:
 * ``event_docs``   -> ``event_logs``
 * ``ticket_docs``  -> ``support_tickets`` + ``ticket_messages``
 
-A load appends its batch's winning versions, each with its children as arrays;
-the tables show the greatest version of each key.  So a load costs what its
-batch costs, the children change together with their parent, and reloading any
-batch changes nothing.  ``compact`` drops what later versions replaced.  All
+A load checks its batch in one pass and appends the valid versions, each with its
+children as arrays; the tables show the greatest version of each key.  So a load
+costs what its batch costs, the children change together with their parent, and
+reloading any batch changes nothing.  ``compact`` drops what later versions replaced.  All
 tables touched by one load are staged first and published in one commit.
 """
 
@@ -29,7 +29,7 @@ from kiln.functions.time import object_id_seconds
 from kiln.operators.checks import (max_length_violations, not_null_violations, orphans,
                                    primary_key_violations)
 from kiln.operators.merge import child_rows, latest
-from kiln.operators.versions import Rule, latest_valid, rejects, too_long, version_audit, with_reason
+from kiln.operators.versions import Rule, first_failure, latest_valid, rejects, too_long, version_audit
 from kiln.sinks.store import TableStore
 from kiln.workspace import new_run_dir, read_table
 
@@ -64,6 +64,10 @@ class Collection:
     def rejects_table(self) -> str:
         return f"{self.source}_rejects"
 
+    @property
+    def rejects_schema(self) -> str:
+        return f"{VERSION} string, {self.key} string, reason string"
+
     @property
     def document_schema(self) -> str:
         """Of the collection's documents."""
@@ -169,9 +173,6 @@ TICKETS = Collection(
     ),
 )
 
-REJECTS_SCHEMA = "_id string, key string, reason string"
-
-
 # --------------------------------------------------------------------------- frames
 
 def winners(docs: DataFrame, spec: Collection) -> DataFrame:
@@ -198,27 +199,14 @@ def normalized_frames(docs: DataFrame, spec: Collection) -> dict[str, DataFrame]
 
 # --------------------------------------------------------------------------- loads
 
-def stage_load(store: TableStore, docs: DataFrame, spec: Collection) -> tuple[dict[str, str], str]:
-    """Stage the winning versions and the rejects of ``docs``.
-
-    Returns ``(appended, scratch)``: the folders for ``TableStore.publish``, and
-    a folder of this load's own that can go once the commit is written.  Each
-    document is validated once; winners and rejects come from that copy.
-    """
-    fields = dict.fromkeys([spec.key, VERSION, *(src for _, src in spec.columns), *(c.array_col for c in spec.children)])
-    checked = with_reason(docs.select(*fields), spec.rules())
-    scratch = store.stage(f"_incoming_{spec.table}", checked)
-    checked = store.spark.read.schema(checked.schema).parquet(scratch)
-    best = latest(checked.where(F.col("reason").isNull()).drop("reason"), spec.key, F.col(VERSION)).select(
-        *[F.col(src).alias(name) for name, src in spec.columns], *[c.array_col for c in spec.children],
-        VERSION, F.lit(False).alias(DELETED))
-    known = store.read(spec.rejects_table, REJECTS_SCHEMA).select(VERSION)
-    rejected = (checked.where(F.col("reason").isNotNull()).select(VERSION, F.col(spec.key).alias("key"), "reason")
-                .join(known, VERSION, "left_anti"))
-    # the two writes are independent: Spark runs them side by side
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        writes = {name: pool.submit(store.stage, name, df) for name, df in ((spec.table, best), (spec.rejects_table, rejected))}
-        return {name: f.result() for name, f in writes.items()}, scratch
+def stage_load(store: TableStore, docs: DataFrame, spec: Collection) -> dict[str, str]:
+    """Stage the valid versions and the rejects of ``docs`` in one pass, without a
+    shuffle; returns the folders for ``TableStore.publish``."""
+    reason = first_failure(spec.rules())
+    rows = docs.select(*[F.col(src).alias(name) for name, src in spec.columns], *[c.array_col for c in spec.children],
+                       VERSION, F.lit(False).alias(DELETED), reason.alias("reason"), reason.isNull().alias("valid"))
+    tables = {"true": spec.table, "false": spec.rejects_table}
+    return {tables[valid]: folder for valid, folder in store.stage_parts(spec.table, rows, "valid").items()}
 
 
 def load(store: TableStore, batches: Sequence[tuple[Collection, DataFrame]]) -> int:
@@ -228,27 +216,26 @@ def load(store: TableStore, batches: Sequence[tuple[Collection, DataFrame]]) ->
     from parallel threads and Spark runs their jobs side by side; nothing is
     visible until the single commit at the end."""
     with ThreadPoolExecutor(max_workers=len(batches)) as pool:
-        results = list(pool.map(lambda b: stage_load(store, b[1], b[0]), batches))
-    version = store.publish({}, {name: folder for appended, _ in results for name, folder in appended.items()})
-    for _, scratch in results:
-        store.discard(scratch)
-    return version
+        staged = list(pool.map(lambda b: stage_load(store, b[1], b[0]), batches))
+    return store.publish({}, {name: folder for appended in staged for name, folder in appended.items()})
 
 
 def load_in_order(store: TableStore, spec: Collection, batches: Sequence[DataFrame], at_once: int = 8) -> None:
     """Merge one batch after the other, each with a commit of its own.  As a load
     only appends, the next batches are staged while earlier ones publish."""
     with ThreadPoolExecutor(max_workers=at_once) as pool:
-        for appended, scratch in pool.map(lambda docs: stage_load(store, docs, spec), batches):
+        for appended in pool.map(lambda docs: stage_load(store, docs, spec), batches):
             store.publish({}, appended)
-            store.discard(scratch)
+
+
+def read_rejects(store: TableStore, spec: Collection) -> DataFrame:
+    """Every rejected document once, however often it was loaded."""
+    return store.read(spec.rejects_table, spec.rejects_schema).distinct()
 
 
 def current(store: TableStore, spec: Collection, version: int | None = None) -> DataFrame:
     """The latest stored version of each key that is not deleted, children included."""
-    rows = store.read(spec.table, spec.stored_schema, version)
-    if len(store.tables(version).get(spec.table, ())) > 1:  # one load holds one version of each key
-        rows = latest(rows, spec.key, F.struct(VERSION, DELETED))
+    rows = latest(store.read(spec.table, spec.stored_schema, version), spec.key, F.struct(VERSION, DELETED))
     return rows.where(~F.col(DELETED))
 
 

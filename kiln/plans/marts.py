@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from kiln.functions.time import duration_hours, duration_seconds, interval_micros, object_id_day
 from kiln.operators.marts import activity_from_fanout, fanout_from_arrays, support_stats, user_activity
+from kiln.operators.merge import latest
 from kiln.plans.collections import (EVENTS, SESSIONS, SPLIT_SECONDS, TICKETS, VERSION, docs_table,
                                     fresh_store, inserted_before, load, load_in_order, normalized_frames,
-                                    delete_parents, read_child, read_normalized, read_stored, winners)
+                                    current, delete_parents, read_normalized, read_stored, winners)
 from kiln.sinks.files import write_date_partitions, write_parquet
 from kiln.sinks.store import TableStore
 from kiln.sources.files import read_collection
@@ -52,17 +53,12 @@ def _loaded_sessions(spark: SparkSession, tables_dir: str) -> TableStore:
     return store
 
 
-def _activity(store: TableStore, weighting: str) -> DataFrame:
-    return user_activity(read_stored(store, SESSIONS),
-                         read_child(store, SESSIONS, "session_pages"),
-                         read_child(store, SESSIONS, "session_actions"), weighting=weighting)
-
-
 def user_activity_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-user activity mart with the join-weighted mean session length,
     rebuilt from the stored tables and replaced on every run."""
     store = _loaded_sessions(spark, tables_dir)
-    return refresh_mart(store, "user_activity", USER_ACTIVITY_SCHEMA, _activity(store, "join"))
+    fanout = fanout_from_arrays(current(store, SESSIONS), "pages_visited", "actions")
+    return refresh_mart(store, "user_activity", USER_ACTIVITY_SCHEMA, activity_from_fanout(fanout, weighting="join"))
 
 
 def user_activity_plain_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -160,16 +156,17 @@ def daily_table_sizes(versions: DataFrame, days: DataFrame) -> DataFrame:
     """Sizes of the three session tables after each of ``days``, from the stored
     ``versions`` of daily batches.
 
-    A session changes the sizes only on days that stored a version of it:
-    ``lag`` over its versions gives the change in rows, and a running sum over
-    the days the sizes.
+    A session changes the sizes only on days that stored a version of it, by the
+    day's latest: ``lag`` over these gives the change in rows, and a running sum
+    over the days the sizes.
     """
+    daily = latest(versions.withColumn("insert_day", object_id_day(F.col(VERSION))), [SESSIONS.key, "insert_day"], F.col(VERSION))
     w = Window.partitionBy(SESSIONS.key).orderBy(VERSION)
 
     def change(size: Column) -> Column:
         return size - F.coalesce(F.lag(size).over(w), F.lit(0))
 
-    deltas = versions.select(object_id_day(F.col(VERSION)).alias("insert_day"), change(F.lit(1)).alias("ds"),
+    deltas = daily.select("insert_day", change(F.lit(1)).alias("ds"),
                              change(F.size("pages_visited")).alias("dp"), change(F.size("actions")).alias("da"))
     by_day = deltas.groupBy("insert_day").agg(F.sum("ds").alias("ds"), F.sum("dp").alias("dp"), F.sum("da").alias("da"))
     # one row per calendar day of inserts: a small, bounded running sum

@@ -80,6 +80,14 @@ class TableStore:
         df.write.mode("errorifexists").parquet(folder)
         return folder
 
+    def stage_parts(self, name: str, df: DataFrame, by: str) -> dict[str, str]:
+        """Write ``df`` once, parted by the few values of its column ``by``; returns
+        the folder of each value that has rows."""
+        folder = f"{self.root}/{name}/{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").partitionBy(by).parquet(folder)
+        parts = [s.getPath().getName() for s in self._fs.listStatus(self._Path(folder)) if s.isDirectory()]
+        return {part.removeprefix(f"{by}="): f"{folder}/{part}" for part in parts if part.startswith(f"{by}=")}
+
     def read(self, name: str, schema: str | None = None, version: int | None = None) -> DataFrame:
         """Current contents of ``name``; an empty frame of ``schema`` if absent."""
         folders = self.tables(version).get(name)

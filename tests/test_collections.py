@@ -103,7 +103,7 @@ def test_invalid_documents_load_nothing_and_are_reported(spark, scratch):
     _load(spark, store, rows)
     s, _, _ = _state(store)
     assert set(s) == {"s6"} and s["s6"].user_id == "u1"
-    got = {r._id: r.reason for r in store.read("session_docs_rejects").collect()}
+    got = {r._id: r.reason for r in C.read_rejects(store, C.SESSIONS).collect()}
     assert got == {"0001": "null_user_id", "0002": "null_pages", "0003": "long_device",
                    "0004": "null_element", "0005": "long_action", "0007": "null_user_id"}
 
