@@ -1,11 +1,12 @@
 """Near duplicates by ProbMinHash signatures, banding and exact verification.
 
-A document is the set of its runs of five words (shingles); a shingle that
-repeats weighs more.  Each shingle sends points of a Poisson process, whose rate
-is its weight, to random signature places; a place keeps the shingle whose point
-arrives first.  Shingles stop as soon as all places have earlier points.  Two
-signatures agree in a place with the probability Jaccard similarity of the
-weighted shingles.
+A document is the set of its runs of five words (shingles).  Each shingle sends
+points of a Poisson process, whose rate is its weight, to random signature
+places; a place keeps the shingle whose point arrives first.  Shingles stop as
+soon as all places have earlier points.  Two signatures agree in a place with the
+probability Jaccard similarity of the weighted shingles.  With equal weights that
+is the similarity which links are defined by.  A text in which shingles repeat
+has a second signature, where these weigh more.
 
 Texts with the same shingles count once.  Documents that agree in a whole band of
 places become candidates, and each connected group of candidates is compared
@@ -80,6 +81,23 @@ def signatures(owners: np.ndarray, elements: np.ndarray, weights: np.ndarray, ro
     return (best & np.uint64(0xFFFFFFFF)).reshape(rows, places)
 
 
+def _bands(owners: np.ndarray, elements: np.ndarray, times: np.ndarray, rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """Names of the bands of each row, and where each row's bands begin and end.
+    Without repeated shingles both signatures are the same, and one is enough."""
+    repeating = np.unique(owners[times > 1])
+    own = np.isin(owners, repeating)
+    places = np.concatenate([
+        signatures(owners, elements, np.ones(len(elements)), rows, BANDS * PLACES),
+        signatures(np.searchsorted(repeating, owners[own]), elements[own], 1 + np.log(times[own]), len(repeating), BANDS * PLACES),
+    ]).reshape(-1, BANDS, PLACES)
+    bands = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), places.shape[:2])
+    for i in range(PLACES):
+        bands = combine(bands, places[:, :, i])
+    row = np.concatenate([np.arange(rows), repeating])
+    order = np.argsort(row, kind="stable")
+    return bands[order].ravel(), np.searchsorted(row[order], np.arange(rows + 1)) * BANDS
+
+
 def _signed(docs: DataFrame) -> DataFrame:
     """doc_id, print, row, alike (digest of the shingle set), size, bands."""
     schema = pa.schema([("row", pa.int64()), ("alike", pa.binary()), ("size", pa.int64()), ("bands", pa.list_(pa.int64()))])
@@ -89,15 +107,12 @@ def _signed(docs: DataFrame) -> DataFrame:
             for first, data, offsets in text_steps(batch.column(3)):
                 rows = len(offsets) - 1
                 owners, found, times = shingles(data, offsets)
-                places = signatures(owners, found, 1 + np.log(times), rows, BANDS * PLACES).reshape(rows, BANDS, PLACES)
-                bands = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (rows, BANDS))
-                for i in range(PLACES):
-                    bands = combine(bands, places[:, :, i])
+                bands, ends = _bands(owners, found, times, rows)
                 cuts = np.searchsorted(owners, np.arange(rows + 1))
                 sizes = np.diff(cuts)
                 digests = [hashlib.blake2b(found[a:b].tobytes(), digest_size=16).digest() if b > a else None
                            for a, b in zip(cuts[:-1], cuts[1:])]
-                lists = pa.ListArray.from_arrays(np.arange(0, rows * BANDS + 1, BANDS, dtype=np.int32), bands.astype(np.int64).ravel())
+                lists = pa.ListArray.from_arrays(ends.astype(np.int32), bands.astype(np.int64))
                 part = batch.slice(first, rows)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), part.column(1), part.column(2), pa.array(digests, pa.binary()), pa.array(sizes, pa.int64()), lists],
@@ -210,7 +225,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, id_c
     # one row for each set of shingles, the others follow it
     firsts = stored(rows.where("alike IS NOT NULL").groupBy("alike").agg(
         F.min_by(F.struct("row", "doc_id", "print", "size", "bands"), "row").alias("r")).select("alike", "r.*"), "distinct-sets")
-    bands = firsts.select("row", F.explode("bands").alias("band"))
+    bands = firsts.select("row", F.explode(F.array_distinct("bands")).alias("band"))
     shared = bands.groupBy("band").agg(F.min("row").alias("least"), F.max("row").alias("most")).where("least < most")
     candidates = components(bands.join(shared, "band").where("row <> least").select("row", "least"))
     groups = stored(firsts.drop("bands", "alike").join(candidates.withColumnRenamed("node", "row"), "row"), "candidates")

@@ -53,6 +53,19 @@ def test_equals_comparing_all_pairs(spark, monkeypatch, block):
     assert {r.doc_id for r in got if r.kept} == {r.class_id for r in got}
 
 
+def test_repeated_lines_do_not_hide_near_copies(spark):
+    rng = random.Random(8)
+    docs = []
+    for size, line, times in [(65, 10, 20), (300, 60, 50)] * 10:
+        text = [f"w{rng.randrange(10**6)}" for _ in range(size)]
+        docs += [" ".join(text), " ".join(text + [f"r{rng.randrange(10**6)}" for _ in range(line)] * times)]
+    docs = list(enumerate(docs))
+    want = slow_classes(docs)
+    assert want == {i: i - i % 2 for i, _ in docs}
+    got = near_dedup.near_duplicate_classes(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in got} == want
+
+
 def test_signature_estimates_probability_jaccard():
     rng = np.random.default_rng(2)
     elements = rng.integers(1, 2**63, 300, dtype=np.uint64)
