@@ -164,7 +164,8 @@ def _verified_links(groups: DataFrame, texts: DataFrame, least: float) -> DataFr
                                                            F.greatest("own", "other").alias("high")).alias("unit"))
     units = units.groupBy("doc_id", "print", "row").agg(F.collect_list("unit").alias("units"))
     # candidates grow with the corpus: no broadcast, at any size
-    rows = (texts.join(units.hint("shuffle_hash"), ["doc_id", "print"])
+    units = units.withColumnsRenamed({"doc_id": "own_id", "print": "own_print"}).hint("shuffle_hash")
+    rows = (texts.join(units, F.col("doc_id").eqNullSafe(F.col("own_id")) & (F.col("print") == F.col("own_print")))
             .select("row", "units", "text").mapInArrow(_with_shingles, "row long, units array<struct<label long, low long, high long>>, found binary")
             .select(F.explode("units").alias("unit"), "row", "found"))
     parts = rows.select(F.xxhash64("unit").alias("unit"), "row", "found").repartition("unit").sortWithinPartitions("unit")
@@ -199,7 +200,10 @@ def _link_batch(links: list[tuple[int, int]]) -> pa.RecordBatch:
 
 
 def _with_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    seen = set()
     for batch in batches:
+        # copies without ids, or with the same one, all meet the row that stands for them
+        batch = batch.filter(pa.array([not (row in seen or seen.add(row)) for row in batch.column(0).to_pylist()], pa.bool_()))
         for first, data, offsets in text_steps(batch.column(2)):
             owners, found, _ = shingles(data, offsets)
             cuts = np.searchsorted(owners, np.arange(len(offsets)))

@@ -93,3 +93,12 @@ def test_empty_table_and_repeated_ids(spark):
     table = spark.createDataFrame([(1, text), (1, text), (1, "z"), (None, text), (None, None)], "doc_id long, text string")
     got = near_dedup.near_duplicate_classes(table).collect()
     assert len(got) == 5 and sum(r.kept for r in got) == 3
+
+
+def test_near_copies_without_ids(spark):
+    words = [str(i) for i in range(100)]
+    first, second, third = " ".join(words), " ".join(words + ["a"]), " ".join(words + ["b"])
+    rows = [(None, first), (None, first), (None, second), (7, "  " + second), (8, third), (None, "z")]
+    got = near_dedup.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    assert sorted((r.doc_id or 0, r.class_id or 0) for r in got) == [(0, 0), (0, 7), (0, 7), (0, 7), (7, 7), (8, 7)]
+    assert sum(r.kept for r in got) == 2
