@@ -60,19 +60,21 @@ def _with_cells(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
 
 
 def _reachable(queries: DataFrame, pivots: np.ndarray, k: int, sizes: np.ndarray, radii: np.ndarray,
-               nearest: list[tuple[int, float]]) -> DataFrame:
+               nearest: list[tuple[int, int, float]]) -> DataFrame:
     """Add to each query the cells that may hold one of its ``k`` best."""
-    near_cell = np.array([c for c, _ in nearest])
-    near_distance = np.array([d for _, d in nearest])
+    near_cell = np.array([c for c, _, _ in nearest])
+    near_id = np.array([i for _, i, _ in nearest])
+    near_distance = np.array([d for _, _, d in nearest])
 
     def route(batches):
         for batch in batches:
             rows = _matrix(batch.column(2), pivots.shape[1])
             length = np.sqrt((rows**2).sum(axis=1))[:, None]
             centre = rows @ pivots.T
-            sure = np.sort(centre[:, near_cell] - length * near_distance, axis=1)
-            # one of these may be the query itself
-            floor = sure[:, -(k + 1)] if sure.shape[1] > k else np.full(len(rows), -np.inf)
+            sure = centre[:, near_cell] - length * near_distance
+            # rows with the query's own id are no candidates; with fewer than k others every cell stays open
+            sure[batch.column(1).to_numpy()[:, None] == near_id] = -np.inf
+            floor = np.sort(sure, axis=1)[:, -k] if sure.shape[1] >= k else np.full(len(rows), -np.inf)
             open_ = (centre + length * radii >= floor[:, None] - 1) & (sizes > 0)
             cells = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(open_.sum(axis=1))]).astype(np.int32),
                                              np.nonzero(open_)[1].astype(np.int64))
@@ -106,7 +108,7 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int, id_col: str = "vec
     for r in data.groupBy("cell").agg(F.count(F.lit(1)).alias("n"), F.max("distance").alias("radius")).collect():
         sizes[r.cell], radii[r.cell] = r.n, r.radius
     closest = F.row_number().over(Window.partitionBy("cell").orderBy("distance"))
-    nearest = [(r.cell, r.distance) for r in data.select("cell", "distance", closest.alias("place")).where(F.col("place") <= k + 1).collect()]
+    nearest = [(r.cell, r.vec_id, r.distance) for r in data.select("cell", "vec_id", "distance", closest.alias("place")).where(F.col("place") <= k + 1).collect()]
 
     asked = rows.where("asks").drop("asks")
     queries = _reachable(asked, pivots, k, sizes, radii, nearest)

@@ -35,6 +35,14 @@ def test_equals_scoring_all_pairs(spark, monkeypatch, block):
     assert sorted(map(tuple, got)) == slow_matches(rows, 5)
 
 
+def test_copies_of_the_query_rule_no_cell_out(spark):
+    rng = np.random.default_rng(6)
+    rows = [(0, [10.0, 0.0, 0.0])] * 30 + [(i, rng.normal(size=3).tolist()) for i in range(1, 200) if i % 5]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = vector_search.top_matches(table.repartition(4), F.col("vec_id") == 0, 5).collect()
+    assert sorted(map(tuple, got)) == slow_matches(rows, 5)
+
+
 def test_few_rows(spark):
     none = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert vector_search.top_matches(none, F.col("vec_id") == 0, 5).collect() == []
