@@ -15,15 +15,17 @@ def held_out(doc_id: Column) -> Column:
 
 
 def bounded_sample(rows: DataFrame, most: int) -> tuple[dict, DataFrame]:
-    """About ``most`` rows of each value of the column ``label`` (all, if fewer),
-    chosen by a hash of the text, with the number of rows there are of each.
+    """About ``most`` distinct texts of each value of the column ``label`` (all, if
+    fewer), chosen by a hash of the text, with the number of rows there are of each.
     The sample is small: it is dealt over a few tasks only."""
-    sizes = {r.label: r.n for r in rows.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
+    texts = rows.groupBy("label", F.xxhash64("text").alias("print")).agg(F.count(F.lit(1)).alias("n"))
+    counts = texts.groupBy("label").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("texts")).collect()
     place = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
     chosen = F.lit(False)
-    for label, n in sizes.items():
-        chosen = chosen | ((F.col("label") == label) & (place < min(1.0, most / n)))
-    return sizes, rows.where(chosen).repartition(max(1, min(8, rows.sparkSession.sparkContext.defaultParallelism)))
+    for r in counts:
+        chosen = chosen | ((F.col("label") == r.label) & (place < min(1.0, most / r.texts)))
+    sample = rows.where(chosen).dropDuplicates(["label", "text"])
+    return {r.label: r.n for r in counts}, sample.repartition(max(1, min(8, rows.sparkSession.sparkContext.defaultParallelism)))
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, label_col: str, most: int) -> tuple[dict, DataFrame]:

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 
 from kiln.llm import language_id, quality, toxicity
+from kiln.llm.labelled import bounded_sample
 from kiln.llm.pieces import WORD_MARK, trie, vocabulary
 from kiln.llm.tokens import tokenizer_file
 
@@ -130,3 +131,12 @@ def test_untaught_models_take_any_table(spark):
     evidence = quality.learn_evidence(docs, labels)
     assert quality.score_quality(docs, evidence, *quality.document_site(docs)).collect() == []
     assert quality.score_quality(some, evidence, *quality.document_site(some)).count() == 2
+
+
+def test_sample_counts_copies_once(spark):
+    rows = [(f"text {i % 10}", "a") for i in range(5000)] + [(f"other {i}", "b") for i in range(3000)]
+    sizes, sample = bounded_sample(spark.createDataFrame(rows, "text string, label string"), 500)
+    found = sample.collect()
+    assert sizes == {"a": 5000, "b": 3000}
+    assert sorted(r.text for r in found if r.label == "a") == [f"text {i}" for i in range(10)]
+    assert 400 < sum(r.label == "b" for r in found) < 600
