@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 # Day-first 'd-M-yyyy H:m': one or two digit day, month, hour and minute,
 # a four digit year and exactly one space.
-DAY_FIRST_PATTERN = r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2})$"
+DAY_FIRST_PATTERN = r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2})\z"
 
 
 def parse_day_first(text: Column) -> Column:
@@ -24,7 +24,7 @@ def parse_day_first(text: Column) -> Column:
     parts = F.split(text, "[- :]")
 
     def part(i: int) -> Column:
-        return F.get(parts, i).cast("int")
+        return F.get(parts, i).try_cast("int")
 
     parsed = F.try_make_timestamp_ntz(part(2), part(1), part(0), part(3), part(4), F.lit(0))
     return F.when(text.rlike(DAY_FIRST_PATTERN), parsed)
@@ -64,3 +64,10 @@ def object_id_day(object_id: Column) -> Column:
 def object_id_seconds(object_id: Column) -> Column:
     """Seconds since the epoch encoded in the first 8 hex digits of a store id."""
     return F.conv(F.substring(object_id, 1, 8), 16, 10).cast("bigint")
+
+
+def as_instant(wall_clock: Column) -> Column:
+    """A ``timestamp_ntz`` as a ``timestamp`` of the same fields in UTC, whatever the session's
+    time zone; watermarks need that type."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_micros(interval_micros(epoch, wall_clock))

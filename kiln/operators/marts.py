@@ -94,3 +94,18 @@ def support_stats(tickets: DataFrame) -> DataFrame:
             .select("status", "issue_type", "tickets_count",
                     (F.col("_us").cast("double") / F.col("tickets_count").cast("double")
                      / F.lit(3.6e9)).alias("avg_resolution_hours")))
+
+
+def support_rollup(tickets: DataFrame) -> DataFrame:
+    """Tickets and mean hours to last update for every combination of status, issue type
+    and month of creation, and for every subset of these columns.
+
+    A column left out of a subset is null.  ``totalled`` tells these nulls from a null in
+    the tickets: its bits 4, 2 and 1 mark the columns left out.  The tickets are summed once,
+    and the subtotals are built from those few sums."""
+    month = F.trunc(F.to_date("created_at"), "month").alias("month")
+    sums = resolution_hours(tickets).groupBy("status", "issue_type", month).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("_micros").cast("decimal(38,0)")).alias("us"))
+    return sums.cube("status", "issue_type", "month").agg(
+        F.sum("n").alias("tickets_count"), (F.sum("us").cast("double") / F.sum("n") / F.lit(3.6e9)).alias("avg_resolution_hours"),
+        F.grouping_id().cast("int").alias("totalled")).where("tickets_count > 0")

@@ -233,10 +233,14 @@ def read_rejects(store: TableStore, spec: Collection) -> DataFrame:
     return store.read(spec.rejects_table, spec.rejects_schema).distinct()
 
 
-def current(store: TableStore, spec: Collection, version: int | None = None) -> DataFrame:
-    """The latest stored version of each key that is not deleted, children included."""
-    rows = latest(store.read(spec.table, spec.stored_schema, version), spec.key, F.struct(VERSION, DELETED))
-    return rows.where(~F.col(DELETED))
+def current(store: TableStore, spec: Collection, version: int | None = None, columns: Sequence[str] | None = None) -> DataFrame:
+    """The latest stored version of each key that is not deleted: ``columns``, or all with the
+    children.  Only what is asked for is read and compared."""
+    versions = store.read(spec.table, spec.stored_schema, version)
+    if columns:
+        versions = versions.select(*dict.fromkeys([spec.key, *columns, VERSION, DELETED]))
+    rows = latest(versions, spec.key, F.struct(VERSION, DELETED)).where(~F.col(DELETED))
+    return rows.select(*columns) if columns else rows
 
 
 def compact(store: TableStore, spec: Collection) -> None:
@@ -253,11 +257,12 @@ def delete_parents(store: TableStore, spec: Collection, doomed: DataFrame) -> in
 
 
 def read_stored(store: TableStore, spec: Collection, version: int | None = None) -> DataFrame:
-    return current(store, spec, version).select(*spec.output_columns)
+    return current(store, spec, version, spec.output_columns)
 
 
 def read_child(store: TableStore, spec: Collection, table: str, version: int | None = None) -> DataFrame:
-    return children_of(current(store, spec, version), spec)[table]
+    child = next(c for c in spec.children if c.table == table)
+    return child_rows(current(store, spec, version, [spec.key, child.array_col]), spec.key, child.array_col, child.order_col, child.fields)
 
 
 def read_normalized(store: TableStore, table: str, version: int | None = None) -> DataFrame:

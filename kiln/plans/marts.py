@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kiln.functions.time import duration_hours, duration_seconds, interval_micros, object_id_day
-from kiln.operators.marts import activity_from_fanout, fanout_from_arrays, support_stats, user_activity
+from kiln.operators.marts import activity_from_fanout, fanout_from_arrays, support_rollup, support_stats, user_activity
 from kiln.operators.merge import latest
 from kiln.plans.collections import (EVENTS, SESSIONS, SPLIT_SECONDS, TICKETS, VERSION, docs_table,
                                     fresh_store, inserted_before, load, load_in_order, normalized_frames,
@@ -74,6 +74,13 @@ def support_stats_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
                         support_stats(read_stored(store, TICKETS)))
 
 
+def support_stats_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The support mart by month of creation, with all subtotals and the grand total."""
+    store = fresh_store(spark, "support-rollup")
+    load(store, [(TICKETS, docs_table(spark, tables_dir, TICKETS))])
+    return support_rollup(read_stored(store, TICKETS)).drop("totalled")
+
+
 def support_stats_create_once(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Create-if-absent mart: built after the first load, left stale by the
     second (documents inserted after the split point)."""

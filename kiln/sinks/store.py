@@ -25,6 +25,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: set[str] = set()
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -78,6 +79,7 @@ class TableStore:
         if cluster_by:
             df = df.sortWithinPartitions(cluster_by)
         df.write.mode("errorifexists").parquet(folder)
+        self._written.add(folder)
         return folder
 
     def stage_parts(self, name: str, df: DataFrame, by: str) -> dict[str, str]:
@@ -85,6 +87,7 @@ class TableStore:
         the folder of each value that has rows."""
         folder = f"{self.root}/{name}/{uuid.uuid4().hex}"
         df.write.mode("errorifexists").partitionBy(by).parquet(folder)
+        self._written.add(folder)
         parts = [s.getPath().getName() for s in self._fs.listStatus(self._Path(folder)) if s.isDirectory()]
         return {part.removeprefix(f"{by}="): f"{folder}/{part}" for part in parts if part.startswith(f"{by}=")}
 
@@ -110,9 +113,11 @@ class TableStore:
         return self.publish({}, {name: self.stage(name, df, keys.get(name)) for name, df in rows.items()})
 
     def discard(self, folder: str) -> None:
-        """Delete a staging folder this store wrote and no commit names."""
+        """Delete a folder that this object wrote and the newest commit does not name.
+        Folders of earlier runs stay."""
         named = {f for folders in self.tables().values() for f in folders}
-        if folder.startswith(self.root + "/") and not any(f.startswith(folder) for f in named):
+        written = any(folder == own or folder.startswith(own + "/") for own in self._written)
+        if written and not any(f.startswith(folder) for f in named):
             self._fs.delete(self._Path(folder), True)
 
     def replace(self, name: str, df: DataFrame) -> DataFrame:
