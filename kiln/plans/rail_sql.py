@@ -39,3 +39,11 @@ GROUP BY train_number, station_name, arrival_time, departure_time"""
 
 RAIL_STREAM_RESTART_SQL = DECODED + """
 SELECT partition, "offset", train_number, station_name, arrival_time, departure_time FROM decoded"""
+
+RAIL_STATION_BURSTS_SQL = DECODED + """
+, gaps AS (
+  SELECT station_name, "timestamp" AS moment,
+         coalesce("timestamp" - lag("timestamp") OVER station >= INTERVAL 10 MINUTE, true) AS begins
+  FROM decoded WHERE station_name IS NOT NULL WINDOW station AS (PARTITION BY station_name ORDER BY "timestamp")),
+numbered AS (SELECT *, count(*) FILTER (begins) OVER (PARTITION BY station_name ORDER BY moment) AS burst FROM gaps)
+SELECT station_name, min(moment) AS burst_start, max(moment) AS burst_end, count(*) AS messages FROM numbered GROUP BY station_name, burst"""
