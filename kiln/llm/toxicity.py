@@ -30,8 +30,6 @@ TRAINING_TEXTS = 4000
 STEM_BYTES = range(4, 9)
 #: A stem must stand in so many toxic texts, and its log odds, less their standard error, must reach so much.
 LEAST_TEXTS, LEAST_ODDS = 4, 2.5
-#: Most stems of the lexicon, the strongest first.
-MOST_STEMS = 5000
 
 OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT = range(6)
 #: Common words of each class in English, German, French and Spanish.
@@ -129,7 +127,7 @@ def learn_stems(sample: DataFrame, toxic: int, clean: int) -> dict[int, float]:
     rows = (sample.mapInArrow(count, "stem long, toxic long, clean long").groupBy("stem")
             .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
             .where(F.col("toxic") >= LEAST_TEXTS).withColumn("odds", odds).where(F.col("odds") >= LEAST_ODDS)
-            .orderBy(F.desc("odds"), "stem").limit(MOST_STEMS).collect())
+            .collect())
     return {r.stem: r.odds for r in rows}
 
 
