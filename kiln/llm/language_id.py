@@ -28,7 +28,8 @@ VOCABULARY = "piece_bpe_32k.model"
 #: Most texts of each language that the probabilities are learned from.
 TRAINING_TEXTS = 500
 ROUNDS = 3
-#: A longer word is summed in runs of so many bytes, which keeps its probability above zero.
+#: Words of up to so many bytes are summed side by side, longer ones each by itself.  Learning takes
+#: a longer word as runs of this size.
 RUN_BYTES = 24
 #: Words whose segmentations are summed side by side.
 SUMMED_TOGETHER = 20_000
@@ -82,17 +83,57 @@ def _forward(pieces: Trie, chances: np.ndarray, data: np.ndarray, first: np.ndar
     return sums, steps
 
 
+def _long_word(pieces: Trie, chances: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Log probability of one word of any length under each language.  The sums are
+    rescaled on the way, so they stay above zero."""
+    size = len(word)
+    # every piece in the word: where it starts, where it ends, which it is
+    begin, node, found = np.arange(size), np.zeros(size, dtype=np.int64), []
+    end = begin.copy()
+    while len(begin):
+        node = pieces.child[node * 256 + word[end]].astype(np.int64)
+        begin, end, node = begin[node > 0], end[node > 0] + 1, node[node > 0]
+        whole = pieces.piece[node] >= 0
+        found.append((begin[whole], end[whole], pieces.piece[node[whole]]))
+        begin, end, node = begin[end < size], end[end < size], node[end < size]
+    begin, end, piece = map(np.concatenate, zip(*found))
+    order = np.argsort(begin, kind="stable")
+    end, piece = end[order], piece[order]
+    cuts = np.searchsorted(begin[order], np.arange(size + 1)).tolist()
+
+    sums = np.zeros((size + 1, chances.shape[1]))
+    first, at = pieces.word_start, 0
+    while True:  # pieces that begin with the word mark
+        if pieces.piece[first] >= 0:
+            sums[at] += chances[pieces.piece[first]]
+        first = pieces.child[first * 256 + int(word[at])] if at < size else 0
+        if not first:
+            break
+        at += 1
+    scale, longest = np.zeros(chances.shape[1]), int(pieces.depth.max())
+    for place in range(size):
+        if place % RUN_BYTES == 0:
+            ahead = sums[place:place + longest + 1]
+            peak = ahead.max(axis=0)
+            ahead /= peak
+            scale += np.log(peak)
+        own = slice(cuts[place], cuts[place + 1])
+        sums[end[own]] += sums[place] * chances[piece[own]]
+    return scale + np.log(sums[size])
+
+
 def word_log_likelihoods(pieces: Trie, chances: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Log probability of every word under each language (words x languages)."""
-    first, length, word = _runs(starts, ends)
-    found = np.zeros((len(first), chances.shape[1]))
-    by_length = np.argsort(length, kind="stable")
-    for a in range(0, len(first), SUMMED_TOGETHER):
-        own = by_length[a:a + SUMMED_TOGETHER]
-        sums, _ = _forward(pieces, chances, data, first[own], length[own], first[own] == starts[word[own]])
-        found[own] = np.log(sums[np.arange(len(own)), length[own] + 1])
     total = np.zeros((len(starts), chances.shape[1]))
-    np.add.at(total, word, found)
+    length = ends - starts
+    by_length = np.argsort(length, kind="stable")
+    short = int((length <= RUN_BYTES).sum())
+    for a in range(0, short, SUMMED_TOGETHER):
+        own = by_length[a:min(a + SUMMED_TOGETHER, short)]
+        sums, _ = _forward(pieces, chances, data, starts[own], length[own], np.ones(len(own), dtype=bool))
+        total[own] = np.log(sums[np.arange(len(own)), length[own] + 1])
+    for word in by_length[short:]:
+        total[word] = _long_word(pieces, chances, data[starts[word]:ends[word]])
     return total
 
 

@@ -38,7 +38,8 @@ def test_word_probability_sums_over_all_segmentations():
                 total += chances[number[rest[:n]]] * slow(rest[n:])
         return tuple(total)
 
-    words = ["the", "nation", "éléphant", "x", "東京", "aaaaaaa", "don't"]
+    words = ["the", "nation", "éléphant", "x", "東京", "aaaaaaa", "don't", "a" * 24, "a" * 25, "antidisestablishmentarianism's",
+             "https://example.org/the/nation/of/words?x=1&y=2", "東京都は日本の首都であり人口が最も多い" * 4]
     data = np.frombuffer("".join(words).encode(), np.uint8)
     ends = np.cumsum([len(w.encode()) for w in words])
     got = language_id.word_log_likelihoods(trie(PATH), chances, data, ends - [len(w.encode()) for w in words], ends)
