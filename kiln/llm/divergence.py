@@ -16,7 +16,9 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,7 +29,7 @@ from kiln.workspace import read_table
 LEAST_DOCUMENTS = 10
 TOP_TERMS = 10
 #: Most terms in the transducer, and most bytes of one; together they bound what each task holds.
-COMMON_TERMS, TERM_BYTES = 200_000, 64
+COMMON_TERMS, TERM_BYTES = 1_000_000, 64
 #: Different words that a task counts before it hands its counts on.
 COUNTED_TOGETHER = 500_000
 
@@ -39,28 +41,28 @@ def terms_of(text: bytes | None) -> list[bytes]:
     return (text or b"").translate(_TERM_BYTES).split()
 
 
-def _key(lang: bytes, term: bytes) -> bytes:
-    return lang + b"\0" + term
-
-
-def _counted(batches: Iterator[pa.RecordBatch], distinct: bool) -> Iterator[tuple[tuple, Counter]]:
-    """Term counts for the last columns of (text, group...), handed on when they grow large."""
+def _counted(batches: Iterator[pa.RecordBatch], distinct: bool) -> Iterator[dict[tuple, Counter]]:
+    """Term counts of each group in columns (text, group...), handed on when they grow large."""
     counts: dict[tuple, Counter] = {}
     for batch in batches:
         text, *group = (column.cast(pa.binary()).to_pylist() for column in batch.columns)
         for words, *own in zip(map(terms_of, text), *group):
             counts.setdefault(tuple(own), Counter()).update(set(words) if distinct else words)
         if sum(map(len, counts.values())) > COUNTED_TOGETHER:
-            yield from counts.items()
+            yield counts
             counts = {}
-    yield from counts.items()
+    yield counts
+
+
+def _strings(values: pa.Array | bytes, size: int = 0) -> pa.Array:
+    return (pa.repeat(pa.scalar(values, pa.binary()), size) if isinstance(values, bytes) else values).cast(pa.string())
 
 
 def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for (lang,), terms in _counted(batches, distinct=True):
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([lang] * len(terms), pa.binary()).cast(pa.string()), pa.array(terms.keys(), pa.binary()).cast(pa.string()),
-             pa.array(terms.values(), pa.int64())], names=["lang", "term", "n"])
+    for counts in _counted(batches, distinct=True):
+        for (lang,), terms in counts.items():
+            yield pa.RecordBatch.from_arrays([_strings(lang, len(terms)), _strings(pa.array(terms.keys(), pa.binary())),
+                                              pa.array(terms.values(), pa.int64())], names=["lang", "term", "n"])
 
 
 def kept_terms(docs: DataFrame, least: int = LEAST_DOCUMENTS) -> DataFrame:
@@ -75,24 +77,32 @@ def occurrences(docs: DataFrame, kept: DataFrame) -> tuple[DataFrame, Transducer
     A term of the returned transducer has its ordinal and an empty ``term``.  Any other has
     the ordinal of the next larger one, and stands before it.
     """
-    common = kept.where(F.octet_length("term") <= TERM_BYTES).orderBy(F.desc("n"), "lang", "term").limit(COMMON_TERMS).select("lang", "term")
-    vocabulary = Transducer(sorted(_key(r.lang.encode(), r.term.encode()) for r in common.collect()))
+    common = kept.where(F.octet_length("term") <= TERM_BYTES).orderBy(F.desc("n"), "lang", "term").limit(COMMON_TERMS)
+    keys = common.select(F.concat(F.col("lang").cast("binary"), F.lit(b"\0"), F.col("term").cast("binary")).alias("key")).toArrow()["key"]
+    vocabulary = Transducer(sorted(keys.to_pylist()))
     complete = len(vocabulary) == kept.count()
 
     def recount(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (lang, source), terms in _counted(batches, distinct=False):
-            found = [(*vocabulary.place(_key(lang, term)), term, n) for term, n in terms.items()]
-            found = [(place, b"" if known else term, n) for place, known, term, n in found if known or not complete]
-            places, others, numbers = zip(*found) if found else ((), (), ())
-            group = [pa.array([value] * len(found), pa.binary()).cast(pa.string()) for value in (lang, source)]
-            yield pa.RecordBatch.from_arrays([*group, pa.array(places, pa.int64()), pa.array(others, pa.binary()).cast(pa.string()),
-                                              pa.array(numbers, pa.int64())], names=["lang", "source", "ordinal", "term", "n"])
+        for counts in _counted(batches, distinct=False):
+            places: dict[bytes, dict[bytes, int]] = {}
+            for lang in {lang for lang, _ in counts}:
+                words = list(set().union(*(terms for (own, _), terms in counts.items() if own == lang)))
+                smaller, known = vocabulary.places([lang + b"\0" + word for word in words])
+                places[lang] = dict(zip(words, (2 * smaller + known).tolist()))
+            for (lang, source), terms in counts.items():
+                found = np.fromiter(map(places[lang].__getitem__, terms), dtype=np.int64, count=len(terms))
+                known = pa.array(found % 2 == 1)
+                others = pc.if_else(known, b"", pa.array(terms.keys(), pa.binary()))
+                part = pa.RecordBatch.from_arrays(
+                    [_strings(lang, len(terms)), _strings(source, len(terms)), pa.array(found // 2), _strings(others), pa.array(terms.values(), pa.int64())],
+                    names=["lang", "source", "ordinal", "term", "n"])
+                yield part.filter(known) if complete else part
 
     counts = docs.select("text", "lang", "source").mapInArrow(recount, "lang string, source string, ordinal long, term string, n long")
-    counts = counts.groupBy("lang", "source", "ordinal", "term").agg(F.sum("n").alias("n"))
+    counts = stored(counts.groupBy("lang", "source", "ordinal", "term").agg(F.sum("n").alias("n")), "term-counts")
     if not complete:
         rare = counts.where("term <> ''").join(kept.select("lang", "term"), ["lang", "term"], "left_semi")
-        counts = counts.where("term = ''").unionByName(rare)
+        counts = stored(counts.where("term = ''").unionByName(rare), "kept-term-counts")
     return counts, vocabulary
 
 
@@ -124,7 +134,6 @@ def audit_sources(docs: DataFrame, least: int = LEAST_DOCUMENTS, top: int = TOP_
     docs = docs.select(*(F.coalesce(c, F.lit("")).alias(c) for c in ("text", "lang", "source")))
     kept = stored(kept_terms(docs, least), "kept-terms")
     counts, vocabulary = occurrences(docs, kept)
-    counts = stored(counts, "term-counts")
 
     sizes = kept.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"))
     totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))

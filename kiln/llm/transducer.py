@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from array import array
-from bisect import bisect_left, bisect_right
+from bisect import bisect_right
 from collections.abc import Iterable
 
+import numpy as np
+
 
 class Transducer:
     """Built from distinct byte strings in ascending order.
@@ -29,6 +31,8 @@ class Transducer:
             latest = term
         self._close(path, 0, latest, known)
         self.root = self._state(path[0], known)
+        self._arrays = (np.array(self.labels, dtype=np.uint8), *(np.array(a, dtype=np.int64) for a in (self.targets, self.before, self.first)),
+                        np.array(self.final, dtype=bool), np.array(self.below, dtype=np.int64))
 
     def _close(self, path: list[list[int]], depth: int, latest: bytes, known: dict[tuple, int]) -> None:
         while len(path) > depth + 1:
@@ -53,19 +57,31 @@ class Transducer:
     def __len__(self) -> int:
         return self.below[self.root]
 
-    def place(self, word: bytes) -> tuple[int, bool]:
-        """How many terms are smaller than ``word``, and whether it is a term itself."""
-        state, smaller = self.root, 0
-        for label in word:
-            low, high = self.first[state], self.first[state + 1]
-            arc = bisect_left(self.labels, label, low, high)
-            if arc == high:
-                return smaller + self.below[state], False
-            smaller += self.before[arc]
-            if self.labels[arc] != label:
-                return smaller, False
-            state = self.targets[arc]
-        return smaller, bool(self.final[state])
+    def places(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """How many terms are smaller than each word, and whether it is a term itself.
+
+        All words step through the states together, a byte at a time.
+        """
+        labels, targets, before, first, final, below = self._arrays
+        arcs = np.repeat(np.arange(len(final)), np.diff(first)) * 256 + labels
+        text, ends = np.frombuffer(b"".join(words), dtype=np.uint8), np.cumsum([len(w) for w in words], dtype=np.int64)
+        at = np.concatenate([[0], ends[:-1]]).astype(np.int64)[:len(words)]
+        smaller, known = np.zeros(len(words), dtype=np.int64), np.zeros(len(words), dtype=bool)
+        going, state = np.arange(len(words)), np.full(len(words), self.root)
+        while len(going):
+            over = at[going] == ends[going]
+            known[going[over]] = final[state[over]]
+            going, state = going[~over], state[~over]
+            label = text[at[going]]
+            arc = np.searchsorted(arcs, state * 256 + label)
+            last = arc == first[state + 1]
+            smaller[going[last]] += below[state[last]]
+            going, label, arc = going[~last], label[~last], arc[~last]
+            smaller[going] += before[arc]
+            fits = labels[arc] == label
+            going, state = going[fits], targets[arc[fits]]
+            at[going] += 1
+        return smaller, known
 
     def term(self, ordinal: int) -> bytes:
         """The term with so many smaller ones."""

@@ -57,8 +57,9 @@ def test_transducer_orders_terms():
     terms = sorted({bytes(rng.choices(b"abc\xff", k=rng.randint(0, 6))) for _ in range(600)})
     places = Transducer(terms)
     assert len(places) == len(terms) and [places.term(i) for i in range(len(terms))] == terms
-    for word in {bytes(rng.choices(b"abcd\xff", k=rng.randint(0, 7))) for _ in range(2000)} | set(terms):
-        assert places.place(word) == (sum(t < word for t in terms), word in terms)
+    words = [bytes(rng.choices(b"abcd\xff", k=rng.randint(0, 7))) for _ in range(2000)] + terms
+    smaller, known = places.places(words)
+    assert smaller.tolist() == [sum(t < word for t in terms) for word in words] and known.tolist() == [word in terms for word in words]
 
 
 def test_transducer_is_minimal():
@@ -66,7 +67,7 @@ def test_transducer_is_minimal():
     endings = [b"", b"s", b"ing"]
     shared = Transducer(sorted(start + end for start in (b"a", b"b", b"c") for end in endings))
     assert len(shared.final) == len(Transducer(sorted(endings)).final) + 1
-    assert len(Transducer([])) == 0 and Transducer([]).place(b"a") == (0, False)
+    assert len(Transducer([])) == 0 and [a.tolist() for a in Transducer([]).places([b"a", b""])] == [[0, 0], [False, False]]
 
 
 def test_empty_table(spark):
