@@ -275,6 +275,13 @@ def read_normalized(store: TableStore, table: str, version: int | None = None) -
     raise KeyError(table)
 
 
+def expose_tables(store: TableStore, prefix: str) -> None:
+    """Let SQL read the stored tables of this session as ``prefix_<table>``."""
+    for spec in (SESSIONS, EVENTS, TICKETS):
+        for table in (spec.table, *(c.table for c in spec.children)):
+            read_normalized(store, table).createOrReplaceTempView(f"{prefix}_{table}")
+
+
 def docs_table(spark: SparkSession, tables_dir: str, spec: Collection) -> DataFrame:
     return read_table(spark, tables_dir, spec.source)
 

@@ -106,14 +106,27 @@ def food_price_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
             .where(F.col("rows") >= 2))
 
 
+SERIES = ("countryiso3", "commodity", "unit", "pricetype", "currency")
+
+
+def plain_price(text: Column) -> Column:
+    """A plain decimal number, outer white space removed; any other text is no price."""
+    bare = strip_all(text)
+    return F.when(bare.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?\z"), bare.try_cast("double"))
+
+
+def real_date(text: Column) -> Column:
+    """A calendar date written yyyy-MM-dd, else null."""
+    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(text, "yyyy-MM-dd"))
+
+
 def monthly_series(keyed_rows: DataFrame) -> DataFrame:
-    """Per country, commodity, currency and month of the keyed table: rows,
-    rows with a numeric price, and the mean, lowest and highest price.  The
-    stored text stays untouched; prices are parsed only here (empty or
-    non-numeric text counts as missing)."""
-    price = F.col("price").try_cast("double")
+    """Per series (country, commodity, unit, price type and currency) and month of the keyed
+    table: rows, rows with a plain price, and the mean, lowest and highest price.  The
+    stored text stays untouched; prices are parsed only here."""
+    price = plain_price(F.col("price"))
     return (keyed_rows.withColumn("month", F.substring("date", 1, 7))
-            .groupBy("countryiso3", "commodity_id", "commodity", "currency", "month")
+            .groupBy("countryiso3", "commodity_id", *SERIES[1:], "month")
             .agg(F.count(F.lit(1)).alias("rows"), F.count(price).alias("priced_rows"),
                  F.avg(price).alias("mean_price"), F.min(price).alias("min_price"),
                  F.max(price).alias("max_price")))
@@ -121,7 +134,7 @@ def monthly_series(keyed_rows: DataFrame) -> DataFrame:
 
 def food_price_monthly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Import the price rows into the keyed table, then chart-ready monthly
-    price figures per country, commodity and currency."""
+    price figures of each series."""
     store = TableStore(spark, new_run_dir(spark, "food-prices"))
     return monthly_series(import_keyed(store, _rows(spark, tables_dir)))
 
@@ -131,10 +144,8 @@ def yearly_change(keyed_rows: DataFrame) -> DataFrame:
     currency) per year, and its ratio to the series' preceding year, however far
     back.  Rows count if their date is a real yyyy-MM-dd date and their price,
     outer white space removed, is a plain decimal number."""
-    series = ["countryiso3", "commodity", "unit", "pricetype", "currency"]
-    day = F.when(F.col("date").rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date("date", "yyyy-MM-dd"))
-    text = strip_all(F.col("price"))
-    price = F.when(text.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?$"), text.cast("double"))
+    series = SERIES
+    day, price = real_date(F.col("date")), plain_price(F.col("price"))
     years = (keyed_rows.select(*series, F.year(day).alias("year"), price.alias("price"))
              .where("year IS NOT NULL AND price IS NOT NULL")
              .groupBy(*series, "year").agg(F.count(F.lit(1)).alias("prices"), F.avg("price").alias("mean_price")))
@@ -149,3 +160,28 @@ def food_price_yearly_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     country, commodity and year."""
     store = TableStore(spark, new_run_dir(spark, "food-prices"))
     return yearly_change(import_keyed(store, _rows(spark, tables_dir)))
+
+
+def market_gaps(rows: DataFrame) -> DataFrame:
+    """Per series and date with two markets or more: how many, the cheapest and the dearest
+    with their prices, and how far apart these are.
+
+    A market's price is the mean of its rows from the latest file, so a revision replaces
+    what it revises.  Equal prices go to the smaller market id."""
+    series = [*SERIES, "date"]
+    valid = rows.withColumn("price", plain_price(F.col("price"))).where(
+        F.col("price").isNotNull() & real_date(F.col("date")).isNotNull() & F.col("market_id").isNotNull())
+    files = valid.groupBy(*series, "market_id", SOURCE).agg(F.avg("price").alias("price"))
+    markets = files.groupBy(*series, "market_id").agg(F.max_by("price", SOURCE).alias("price"))
+    ends = markets.groupBy(*series).agg(
+        F.count(F.lit(1)).alias("markets"), F.min(F.struct("price", "market_id")).alias("low"),
+        F.min(F.struct((-F.col("price")).alias("less"), "market_id")).alias("high")).where("markets >= 2")
+    lowest, highest = F.col("low.price"), -F.col("high.less")
+    return ends.select(*series, "markets", F.col("low.market_id").alias("cheapest_market"), lowest.alias("lowest_price"),
+                       F.col("high.market_id").alias("dearest_market"), highest.alias("highest_price"),
+                       F.when(lowest != 0, highest / lowest).alias("ratio"))
+
+
+def food_price_market_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where food is dear: price gaps between the markets of a country."""
+    return market_gaps(data_rows(_rows(spark, tables_dir)))

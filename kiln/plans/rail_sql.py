@@ -47,3 +47,13 @@ RAIL_STATION_BURSTS_SQL = DECODED + """
   FROM decoded WHERE station_name IS NOT NULL WINDOW station AS (PARTITION BY station_name ORDER BY "timestamp")),
 numbered AS (SELECT *, count(*) FILTER (begins) OVER (PARTITION BY station_name ORDER BY moment) AS burst FROM gaps)
 SELECT station_name, min(moment) AS burst_start, max(moment) AS burst_end, count(*) AS messages FROM numbered GROUP BY station_name, burst"""
+
+RAIL_STATION_DWELL_SQL = DECODED + """
+, stops AS (
+  SELECT DISTINCT train_number, station_name, arrival_time, departure_time FROM decoded
+  WHERE train_number IS NOT NULL AND station_name IS NOT NULL
+    AND regexp_matches(arrival_time, '^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$')
+    AND regexp_matches(departure_time, '^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$')),
+stood AS (
+  SELECT station_name, (86400 + date_diff('second', CAST(arrival_time AS TIME), CAST(departure_time AS TIME))) % 86400 AS seconds FROM stops)
+SELECT station_name, count(*) AS stops, avg(seconds) / 60 AS mean_minutes, max(seconds) / 60 AS longest_minutes FROM stood GROUP BY 1"""

@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kiln.plans.collections import (SESSIONS, SPLIT_SECONDS, delete_parents, docs_table, fresh_store, inserted_before, load,
-                                    read_stored)
+from kiln.plans.collections import (SESSIONS, SPLIT_SECONDS, TICKETS, delete_parents, docs_table, expose_tables, fresh_store,
+                                    inserted_before, load, read_stored)
+from kiln.plans.marts import refresh_mart
 from kiln.sinks.store import TableStore
+from kiln.sources.files import read_source_table
 
 #: Size of a day's user sketch as a power of two; counts are off by about 0.8 %.
 SKETCH_SIZE = 14
@@ -122,3 +124,27 @@ def retention(sessions: DataFrame) -> DataFrame:
 def user_retention_weeks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Retention of each weekly cohort of users."""
     return retention(_sessions(spark, tables_dir))
+
+
+PROFILE_SCHEMA = ("user_id string, sessions_count bigint, last_session_at timestamp_ntz, top_page string, tickets_count bigint, "
+                  "unresolved_tickets bigint, last_ticket_at timestamp_ntz")
+
+
+def customer_profiles(sessions: DataFrame, pages: DataFrame, tickets: DataFrame) -> DataFrame:
+    """One row per user of sessions or tickets: how many, the latest, the page visited most (the
+    smaller path of equals), and tickets not closed.  Counts of a side without rows are 0."""
+    visits = pages.join(sessions.select("session_id", "user_id"), "session_id").groupBy("user_id", "page_path").agg(F.count(F.lit(1)).alias("n"))
+    top = visits.groupBy("user_id").agg(F.min_by("page_path", F.struct(-F.col("n"), "page_path")).alias("top_page"))
+    online = sessions.groupBy("user_id").agg(F.count(F.lit(1)).alias("sessions_count"), F.max("start_time").alias("last_session_at"))
+    asked = tickets.groupBy("user_id").agg(F.count(F.lit(1)).alias("tickets_count"), F.count_if(F.col("status") != "closed").alias("unresolved_tickets"),
+                                           F.max("created_at").alias("last_ticket_at"))
+    return online.join(top, "user_id", "left").join(asked, "user_id", "full").na.fill(0, ["sessions_count", "tickets_count", "unresolved_tickets"])
+
+
+def customer_profile_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load sessions and tickets, then build the support desk's mart from the stored tables."""
+    store = fresh_store(spark, "customer-profiles")
+    load(store, [(spec, docs_table(spark, tables_dir, spec)) for spec in (SESSIONS, TICKETS)])
+    expose_tables(store, "stored")
+    tables = [read_source_table(spark, f"stored_{name}") for name in ("user_sessions", "session_pages", "support_tickets")]
+    return refresh_mart(store, "customer_profiles", PROFILE_SCHEMA, customer_profiles(*tables))

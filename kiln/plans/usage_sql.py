@@ -63,3 +63,13 @@ SELECT table_name, CAST(stored_versions AS BIGINT) AS stored_versions, CAST(curr
 
 COMPACT_STORED_TABLES_SQL = f"""
 SELECT table_name, CAST(stored_versions AS BIGINT) AS rows_before, CAST(current_rows AS BIGINT) AS rows_after FROM ({_GROWTH})"""
+
+CUSTOMER_PROFILE_SQL = f"""
+WITH s AS ({SESSION_CHECKS} SELECT * FROM latest), t AS ({TICKET_CHECKS} SELECT * FROM latest),
+visits AS (SELECT user_id, unnest(pages_visited) AS page FROM s),
+tops AS (SELECT user_id, first(page ORDER BY n DESC, page) AS top_page FROM (SELECT user_id, page, count(*) AS n FROM visits GROUP BY ALL) GROUP BY 1),
+online AS (SELECT user_id, count(*) AS n, max(start_time) AS last_session_at FROM s GROUP BY 1),
+asked AS (SELECT user_id, count(*) AS n, count(*) FILTER (status <> 'closed') AS unresolved, max(created_at) AS last_ticket_at FROM t GROUP BY 1)
+SELECT user_id, coalesce(online.n, 0) AS sessions_count, last_session_at, top_page, coalesce(asked.n, 0) AS tickets_count,
+       coalesce(unresolved, 0) AS unresolved_tickets, last_ticket_at
+FROM online FULL JOIN asked USING (user_id) LEFT JOIN tops USING (user_id)"""
