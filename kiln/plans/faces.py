@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.sinks.files import write_parquet
-from kiln.sources.files import EXACT_TEXT, read_csv
+from kiln.sources.files import exact_text, read_csv
 from kiln.workspace import new_run_dir
 
 COLUMNS = ("age", "gender", "ethnicity", "img_name", "pixels")
@@ -38,14 +38,15 @@ def adults(rows: DataFrame, limit: int = AGE_LIMIT) -> DataFrame:
     return rows.where(integer_part_over(F.col("age"), limit)).select(*COLUMNS)
 
 
-def read_face_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Headed CSV, every column text exactly as written, line breaks included."""
-    return read_csv(spark, path, CSV_SCHEMA, options=EXACT_TEXT)
+def read_face_csv(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
+    """Headed CSV, every column text exactly as written; see ``exact_text`` for ``line_breaks``."""
+    return read_csv(spark, path, CSV_SCHEMA, options=exact_text(line_breaks))
 
 
-def filter_csv_to_parquet(spark: SparkSession, csv_path: str, out: str, limit: int = AGE_LIMIT) -> DataFrame:
+def filter_csv_to_parquet(spark: SparkSession, csv_path: str, out: str, limit: int = AGE_LIMIT,
+                          line_breaks: bool = True) -> DataFrame:
     """The whole job: CSV as text, keep ages over the limit, overwrite Parquet."""
-    write_parquet(adults(read_face_csv(spark, csv_path), limit), out)
+    write_parquet(adults(read_face_csv(spark, csv_path, line_breaks), limit), out)
     return spark.read.parquet(out)
 
 

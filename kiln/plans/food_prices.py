@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from kiln.functions.documents import strip_all
 from kiln.sinks.files import write_parquet
 from kiln.sinks.store import TableStore
-from kiln.sources.files import EXACT_TEXT, read_csv
+from kiln.sources.files import exact_text, read_csv
 from kiln.workspace import new_run_dir, read_table
 
 COLUMNS = ("countryiso3", "date", "admin1", "admin2", "market", "market_id", "latitude", "longitude",
@@ -32,10 +32,10 @@ TABLE_SCHEMA = ", ".join(f"{c} string" for c in COLUMNS) + f", _{SOURCE} string"
 CSV_SCHEMA = ", ".join(f"{c} string" for c in COLUMNS)
 
 
-def read_price_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
+def read_price_files(spark: SparkSession, paths: list[str] | str, line_breaks: bool = True) -> DataFrame:
     """Read headed price CSV files as text exactly as written, with the file
-    name each row came from."""
-    return read_csv(spark, paths, CSV_SCHEMA, options=EXACT_TEXT).withColumn(SOURCE, F.col("_metadata.file_name"))
+    name each row came from; see ``exact_text`` for ``line_breaks``."""
+    return read_csv(spark, paths, CSV_SCHEMA, options=exact_text(line_breaks)).withColumn(SOURCE, F.col("_metadata.file_name"))
 
 
 def is_tag_row(countryiso3: Column) -> Column:

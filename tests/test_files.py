@@ -82,3 +82,17 @@ def test_copy_gives_the_same_rows_from_csv_or_parquet(spark, sf0001, scratch):
     from_csv = FA.copy_to_parquet(spark, csv_in, os.path.join(scratch, "out2"), fmt="csv")
     assert from_parquet.exceptAll(from_csv).isEmpty() and from_csv.exceptAll(from_parquet).isEmpty()
     assert from_csv.count() == faces.count() + 1
+
+
+def test_files_without_line_breaks_are_split(spark, scratch):
+    row = ("31", "1", "2", "a.jpg", "0 " * 2000)
+    table = spark.createDataFrame([row] * 500, FA.CSV_SCHEMA).coalesce(1)
+    table.write.option("header", "true").csv(scratch + "/faces")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "300000")
+    try:
+        whole, parts = (FA.read_face_csv(spark, scratch + "/faces", line_breaks=b) for b in (True, False))
+        assert whole.rdd.getNumPartitions() == 1 and parts.rdd.getNumPartitions() > 1
+        assert whole.count() == parts.count() == 500
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
