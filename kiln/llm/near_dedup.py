@@ -9,9 +9,9 @@ is the similarity which links are defined by.  A text in which shingles repeat
 has a second signature, where these weigh more.
 
 Texts with the same shingles count once.  Documents that agree in a whole band of
-places become candidates, and each connected group of candidates is compared
-exactly, by shared shingles.  A large group is dealt over tasks as pairs of
-bounded blocks, so that every pair of its texts still meets.
+places become candidates, and these are compared exactly, by shared shingles.
+A connected group of candidates meets in one task if it fits; a larger one is
+dealt over tasks so that all texts that share a band still meet.
 """
 
 from __future__ import annotations
@@ -151,22 +151,46 @@ def _similar(members: list[tuple[int, np.ndarray]], least: float) -> Iterator[tu
                 yield int(ids[at]), int(ids[other])
 
 
-def _verified_links(groups: DataFrame, texts: DataFrame, least: float) -> DataFrame:
-    """Links between the similar texts of each candidate group (row, doc_id,
-    print, size, label)."""
-    totals = groups.groupBy("label").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("blocks"))
-    # a group of several blocks meets as pairs of blocks; each pair is a unit of work
+def meeting_units(groups: DataFrame) -> DataFrame:
+    """Where the texts of candidate groups (row, doc_id, print, size, bands, label)
+    meet: doc_id, print, row, unit.  All texts that share a band share a unit.
+
+    A group that fits a task is one unit.  The texts of a larger one meet either
+    band by band, where its chains are long, or as a whole, where nearly all of them
+    share bands: whichever sends fewer rows.  What is still too large for a task is
+    dealt as pairs of blocks.
+    """
+    blocks = F.ceil(F.sum("size") / BLOCK_SHINGLES)
+    totals = groups.groupBy("label").agg(blocks.alias("blocks"), F.count(F.lit(1)).alias("texts"))
+    sized = groups.join(totals, "label")
+    banded = sized.where("blocks > 1").select("doc_id", "print", "row", "size", "label", F.explode(F.array_distinct("bands")).alias("band"))
+    # bands with the same texts need to meet once
+    met = (banded.groupBy("label", "band").agg(blocks.alias("blocks"), F.count(F.lit(1)).alias("texts"), F.bit_xor(F.xxhash64("row")).alias("which"))
+           .where("texts > 1").groupBy("label", "which", "texts", "blocks").agg(F.min("band").alias("band")))
+    met = stored(met.drop("which"), "bands")
+    sent = F.col("texts") * F.greatest(F.lit(1), F.col("blocks") - 1)
+    chained = (met.groupBy("label").agg(F.sum(sent).alias("by_band")).join(totals.withColumn("whole", sent), "label")
+               .where("by_band < whole").select("label"))
+    chained = stored(chained, "chained-groups")
+    places = sized.join(chained, "label", "left_anti").select("doc_id", "print", "row", F.col("label").alias("place"), "blocks").unionByName(
+        banded.join(met.join(chained, "label", "left_semi").drop("texts"), ["label", "band"])
+        .select("doc_id", "print", "row", F.col("band").alias("place"), "blocks"))
     own = F.pmod(F.xxhash64("row"), F.col("blocks"))
-    units = groups.join(totals, "label").withColumn("own", own).withColumn("other", F.explode(
+    units = places.withColumn("own", own).withColumn("other", F.explode(
         F.when(F.col("blocks") > 1, F.array_remove(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), F.col("own")))
         .otherwise(F.array(F.lit(0).cast("long")))))
-    units = units.select("doc_id", "print", "row", F.struct("label", F.least("own", "other").alias("low"),
+    return units.select("doc_id", "print", "row", F.struct("place", F.least("own", "other").alias("low"),
                                                            F.greatest("own", "other").alias("high")).alias("unit"))
+
+
+def _verified_links(groups: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """Links between the similar texts of each candidate group (see ``meeting_units``)."""
+    units = meeting_units(groups)
     units = units.groupBy("doc_id", "print", "row").agg(F.collect_list("unit").alias("units"))
     # candidates grow with the corpus: no broadcast, at any size
     units = units.withColumnsRenamed({"doc_id": "own_id", "print": "own_print"}).hint("shuffle_hash")
     rows = (texts.join(units, F.col("doc_id").eqNullSafe(F.col("own_id")) & (F.col("print") == F.col("own_print")))
-            .select("row", "units", "text").mapInArrow(_with_shingles, "row long, units array<struct<label long, low long, high long>>, found binary")
+            .select("row", "units", "text").mapInArrow(_with_shingles, "row long, units array<struct<place long, low long, high long>>, found binary")
             .select(F.explode("units").alias("unit"), "row", "found"))
     parts = rows.select(F.xxhash64("unit").alias("unit"), "row", "found").repartition("unit").sortWithinPartitions("unit")
 
@@ -232,7 +256,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, id_c
     bands = firsts.select("row", F.explode(F.array_distinct("bands")).alias("band"))
     shared = bands.groupBy("band").agg(F.min("row").alias("least"), F.max("row").alias("most")).where("least < most")
     candidates = components(bands.join(shared, "band").where("row <> least").select("row", "least"))
-    groups = stored(firsts.drop("bands", "alike").join(candidates.withColumnRenamed("node", "row"), "row"), "candidates")
+    groups = stored(firsts.drop("alike").join(candidates.withColumnRenamed("node", "row"), "row"), "candidates")
     labels = components(_verified_links(groups, texts, similarity))
 
     classes = rows.select("row", "doc_id", "print", "alike").join(firsts.select("alike", F.col("row").alias("node")), "alike", "left").join(

@@ -102,3 +102,20 @@ def test_near_copies_without_ids(spark):
     got = near_dedup.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
     assert sorted((r.doc_id or 0, r.class_id or 0) for r in got) == [(0, 0), (0, 7), (0, 7), (0, 7), (7, 7), (8, 7)]
     assert sum(r.kept for r in got) == 2
+
+
+@pytest.mark.parametrize("chained", [True, False])
+def test_texts_that_share_a_band_meet(spark, monkeypatch, chained):
+    """In a chain of texts the rows sent grow with its length, not its square."""
+    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 1000)
+    sent = []
+    for count in (60, 120):
+        bands = {i: [i, i + 1] if chained else [1, 2, 3 + i % 2] for i in range(count)}
+        groups = spark.createDataFrame([(i, i, 0, 100, b, 0) for i, b in bands.items()],
+                                       "row long, doc_id long, print long, size long, bands array<long>, label long")
+        units = {}
+        for r in near_dedup.meeting_units(groups).collect():
+            units.setdefault(r.row, set()).add(tuple(r.unit))
+        assert all(units[i] & units[j] for i in bands for j in range(i) if set(bands[i]) & set(bands[j]))
+        sent.append(sum(map(len, units.values())))
+    assert not chained or sent[1] < 2.2 * sent[0] < 5 * 60
