@@ -4,13 +4,17 @@ Vectors belong to the cell of their nearest pivot.  A cell's summary (size,
 radius, distances of its members nearest to the pivot) bounds every score in
 it: a vector x at distance d from pivot p scores between q.p - |q|d and q.p +
 |q|d.  The summaries alone give each query a score that ``k`` vectors are sure to
-reach, and so the cells that can still hold a better one; the query is sent to
-those cells only.  Large cells are split into blocks of bounded size; each
-block answers its queries exactly, and the best answers are merged.
+reach, and so the cells that can still hold a better one.  Queries are grouped
+by their own cells too: a cell's vectors are copied only to groups in which some
+query can need them, and there meet only such queries.  Large cells and groups are
+split into blocks of bounded size; each block answers its queries exactly, and the
+best answers are merged.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -19,12 +23,14 @@ from pyspark.sql import functions as F
 from kiln.llm.steps import stored
 from kiln.workspace import read_table
 
-PIVOTS = 64
+#: Fewest and most pivots; between them their number grows with the square root of the rows.
+PIVOTS = 64, 1024
 #: Most vectors, and most queries, that meet in one block, give or take the hash.
 BLOCK_ROWS = 20_000
 #: Queries that are scored together inside a block.
 SCORED_TOGETHER = 256
 
+_NO_SCORE = np.iinfo(np.int64).min
 _MATCHES = "query long, query_id long, vec_id long, score long"
 
 
@@ -46,6 +52,14 @@ def _matrix(column: pa.Array, width: int) -> np.ndarray:
     return rows
 
 
+def _products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Integer inner products of the rows of two matrices of whole numbers."""
+    largest = [np.abs(x).max(initial=0) for x in (a, b)]
+    if largest[0] * largest[1] * a.shape[1] < 2.0**53:
+        return (a @ b.T).astype(np.int64)  # exact in doubles
+    return a.astype(np.int64) @ b.astype(np.int64).T
+
+
 def _with_cells(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
     def assign(batches):
         for batch in batches:
@@ -56,7 +70,7 @@ def _with_cells(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cell, pa.int64()), pa.array(distance)],
                                              names=[*batch.schema.names, "cell", "distance"])
 
-    return vectors.mapInArrow(assign, "row long, vec_id long, vector array<long>, cell long, distance double")
+    return vectors.mapInArrow(assign, "row long, vec_id long, vector array<long>, asks boolean, cell long, distance double")
 
 
 def _reachable(queries: DataFrame, pivots: np.ndarray, k: int, sizes: np.ndarray, radii: np.ndarray,
@@ -75,12 +89,33 @@ def _reachable(queries: DataFrame, pivots: np.ndarray, k: int, sizes: np.ndarray
             # rows with the query's own id are no candidates; with fewer than k others every cell stays open
             sure[batch.column(1).to_numpy()[:, None] == near_id] = -np.inf
             floor = np.sort(sure, axis=1)[:, -k] if sure.shape[1] >= k else np.full(len(rows), -np.inf)
-            open_ = (centre + length * radii >= floor[:, None] - 1) & (sizes > 0)
+            slack = 1 + 1e-9 * length * (np.sqrt((pivots**2).sum(axis=1)) + radii)
+            open_ = (centre + length * radii + slack >= floor[:, None]) & (sizes > 0)
             cells = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(open_.sum(axis=1))]).astype(np.int32),
                                              np.nonzero(open_)[1].astype(np.int64))
             yield pa.RecordBatch.from_arrays([*batch.columns, cells], names=[*batch.schema.names, "cells"])
 
-    return queries.mapInArrow(route, "row long, vec_id long, vector array<long>, cells array<long>")
+    return queries.mapInArrow(route, "row long, vec_id long, vector array<long>, home long, cells array<long>")
+
+
+def _share(cell: Column, counts: np.ndarray) -> Column:
+    """One of the bounded blocks that the rows of a cell are dealt to."""
+    return F.pmod(F.xxhash64("row"), _blocks(cell, counts)).cast("int")
+
+
+def _blocks(cell: Column, counts: np.ndarray) -> Column:
+    return F.element_at(F.lit([int(1 + n // BLOCK_ROWS) for n in counts]), (cell + 1).cast("int"))
+
+
+def meeting_blocks(queries: DataFrame, data: DataFrame, asked: np.ndarray, sizes: np.ndarray) -> tuple[DataFrame, DataFrame]:
+    """Queries (row, vec_id, vector, home, cells) and data (row, vec_id, vector,
+    cell), each with the units (cell, block, home, share) in which they meet.
+    ``asked`` and ``sizes`` count the queries and the data of each cell."""
+    asking = queries.withColumn("share", _share(F.col("home"), asked)).withColumn("cell", F.explode("cells")).drop("cells")
+    # which groups of queries need a cell: at most one row for each two cells and share
+    needed = asking.select(*[F.col(c).alias(c) for c in ("cell", "home", "share")]).distinct()
+    held = data.withColumn("block", _share(F.col("cell"), sizes)).join(needed, "cell")
+    return asking.withColumn("block", F.explode(F.sequence(F.lit(0), _blocks(F.col("cell"), sizes) - 1))), held
 
 
 def top_matches(vectors: DataFrame, is_query: Column, k: int, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
@@ -91,33 +126,30 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int, id_col: str = "vec
     query's own id are no candidates; fewer than ``k`` candidates are all
     returned.  A vector that is null, or holds a null, NaN or infinite component,
     takes no part; neither does a row without id.  A shorter vector counts as
-    ending in zeros.  Repeated rows are separate queries and candidates.
+    ending in zeros.  Repeated rows are separate queries and candidates.  Scores are
+    exact as long as they fit 64 bits.  An empty table gives no rows.
     """
     rows = stored(vectors.where(F.col(id_col).isNotNull()).select(
         F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("vec_id"),
         scaled(F.col(vector_col)).alias("vector"), F.coalesce(is_query, F.lit(False)).alias("asks")).where("vector IS NOT NULL"), "vectors")
     spark = vectors.sparkSession
     width = rows.agg(F.max(F.size("vector"))).first()[0] or 1
-    sample = rows.select("row", "vector").orderBy(F.xxhash64("row"), "row").limit(PIVOTS).collect()
+    count = max(PIVOTS[0], min(PIVOTS[1], math.isqrt(rows.count()) // 4))
+    sample = rows.select("row", "vector").orderBy(F.xxhash64("row"), "row").limit(count).collect()
     pivots = np.zeros((max(1, len(sample)), width))
     for i, r in enumerate(sample):
         pivots[i, :len(r.vector)] = r.vector
 
-    data = stored(_with_cells(rows.drop("asks"), pivots), "cells")
-    sizes, radii = np.zeros(len(pivots), dtype=np.int64), np.zeros(len(pivots))
-    for r in data.groupBy("cell").agg(F.count(F.lit(1)).alias("n"), F.max("distance").alias("radius")).collect():
-        sizes[r.cell], radii[r.cell] = r.n, r.radius
+    data = stored(_with_cells(rows, pivots), "cells")
+    sizes, asked, radii = np.zeros(len(pivots), dtype=np.int64), np.zeros(len(pivots), dtype=np.int64), np.zeros(len(pivots))
+    for r in data.groupBy("cell").agg(F.count(F.lit(1)).alias("n"), F.count_if("asks").alias("asked"), F.max("distance").alias("radius")).collect():
+        sizes[r.cell], asked[r.cell], radii[r.cell] = r.n, r.asked, r.radius
     closest = F.row_number().over(Window.partitionBy("cell").orderBy("distance"))
     nearest = [(r.cell, r.vec_id, r.distance) for r in data.select("cell", "vec_id", "distance", closest.alias("place")).where(F.col("place") <= k + 1).collect()]
 
-    asked = rows.where("asks").drop("asks")
-    queries = _reachable(asked, pivots, k, sizes, radii, nearest)
-    shares = 1 + asked.count() // BLOCK_ROWS
-    blocks = F.element_at(F.lit([int(1 + n // BLOCK_ROWS) for n in sizes]), (F.col("cell") + 1).cast("int"))
-    queries = (queries.select("row", "vec_id", "vector", F.pmod(F.xxhash64("row"), F.lit(shares)).alias("share"), F.explode("cells").alias("cell"))
-               .withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1))))
-    data = (data.select("row", "vec_id", "vector", "cell", F.pmod(F.xxhash64("row"), blocks).cast("int").alias("block"))
-            .withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shares - 1).cast("long")))))
+    queries = data.where("asks").select("row", "vec_id", "vector", F.col("cell").alias("home"))
+    queries, data = meeting_blocks(stored(_reachable(queries, pivots, k, sizes, radii, nearest), "queries"),
+                                   data.select("row", "vec_id", "vector", "cell"), asked, sizes)
 
     def answer(asking: pa.Table, held: pa.Table) -> pa.Table:
         found = [np.zeros(0, dtype=np.int64)] * 4, []
@@ -126,21 +158,22 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int, id_col: str = "vec
             ids, own = held["vec_id"].to_numpy(), asking["vec_id"].to_numpy()
             vectors_, asked_ = _matrix(held["vector"], width), _matrix(asking["vector"], width)
             for a in range(0, len(own), SCORED_TOGETHER):
-                scores = asked_[a:a + SCORED_TOGETHER] @ vectors_.T
-                scores[own[a:a + SCORED_TOGETHER, None] == ids] = -np.inf
+                scores = _products(asked_[a:a + SCORED_TOGETHER], vectors_)
+                other = own[a:a + SCORED_TOGETHER, None] != ids
+                scores[~other] = _NO_SCORE
                 # what exceeds the k-th score, and of those that tie with it the smallest ids
-                least = np.partition(scores, -k, axis=1)[:, -k, None] if len(ids) > k else np.full((len(scores), 1), -np.inf)
+                least = np.partition(scores, -k, axis=1)[:, -k, None] if len(ids) > k else np.full((len(scores), 1), _NO_SCORE)
                 ties = scores == least
-                q, v = np.nonzero(((scores > least) | ties & (np.cumsum(ties, axis=1) <= k)) & (scores > -np.inf))
+                q, v = np.nonzero(((scores > least) | ties & (np.cumsum(ties & other, axis=1) <= k)) & other)
                 order = np.lexsort((v, -scores[q, v], q))
                 q, v = q[order], v[order]
                 place = np.arange(len(q)) - np.searchsorted(q, q)
                 q, v = q[place < k], v[place < k]
-                found[1].append((asking["row"].to_numpy()[a + q], own[a + q], ids[v], scores[q, v].astype(np.int64)))
+                found[1].append((asking["row"].to_numpy()[a + q], own[a + q], ids[v], scores[q, v]))
         columns = [np.concatenate(c) for c in zip(*found[1])] if found[1] else found[0]
         return pa.table(columns, names=["query", "query_id", "vec_id", "score"])
 
-    unit = ["cell", "block", "share"]
+    unit = ["cell", "block", "home", "share"]
     matches = queries.groupBy(*unit).cogroup(data.groupBy(*unit)).applyInArrow(answer, _MATCHES)
     rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
     return matches.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -43,6 +43,28 @@ def test_copies_of_the_query_rule_no_cell_out(spark):
     assert sorted(map(tuple, got)) == slow_matches(rows, 5)
 
 
+def test_vectors_go_only_to_queries_that_can_need_them(spark, monkeypatch):
+    """Far clusters never meet: the copies of the data follow the queries near them."""
+    monkeypatch.setattr(vector_search, "BLOCK_ROWS", 10)
+    sizes, asked = np.array([40, 40, 5]), np.array([20, 1, 0])
+    data = spark.createDataFrame([(i, i, [1], 0 if i < 40 else 1 if i < 80 else 2) for i in range(85)], "row long, vec_id long, vector array<long>, cell long")
+    queries = spark.createDataFrame([(i, i, [1], 0, [0]) for i in range(20)] + [(50, 50, [1], 1, [1, 0])],
+                                    "row long, vec_id long, vector array<long>, home long, cells array<long>")
+    asking, held = vector_search.meeting_blocks(queries, data, asked, sizes)
+    copies = {r.cell: r["count"] for r in held.groupBy("cell").count().collect()}
+    assert copies == {0: 40 * 4, 1: 40}  # three shares of the first group and the lone query; nobody needs the third cell
+    unit = ["cell", "block", "home", "share"]
+    met = {tuple(r) for r in asking.select(F.col("row").alias("q"), *unit).join(held, unit).select("q", "row").collect()}
+    assert met == {(q, v) for q in range(20) for v in range(40)} | {(50, v) for v in range(80)}
+
+
+def test_large_components_are_scored_exactly(spark):
+    rows = [(0, [2.0**20 + 1, 3.0]), (1, [2.0**20, 5.0]), (2, [2.0**20, 4.0]), (3, [2.0**20, 5.0 + 2**-8])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = vector_search.top_matches(table, F.col("vec_id") == 0, 5).collect()
+    assert sorted(map(tuple, got)) == slow_matches(rows, 5)
+
+
 def test_few_rows(spark):
     none = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert vector_search.top_matches(none, F.col("vec_id") == 0, 5).collect() == []
