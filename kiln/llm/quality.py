@@ -4,9 +4,9 @@ A logistic model of a text's form (shares of capitals, symbols and repeats,
 word lengths) gives each document its own evidence.  Sites differ in how much of
 their text is good: grouped sums of the evidence give every host, and every path
 on it, a share of good documents, where a path with few documents leans on
-its host and a host with few on the whole corpus.  A document's posterior
-odds are its own evidence times what its site's share says against the
-corpus's.
+its host and a host with few on the whole corpus.  How much they lean is
+estimated from how much sites differ.  A document's posterior odds are its own
+evidence times what its site's share says against the corpus's.
 """
 
 from __future__ import annotations
@@ -25,10 +25,8 @@ from kiln.workspace import read_table, spread
 
 #: Most texts of each label that the evidence is learned from.
 TRAINING_TEXTS = 4000
-#: Documents that the broader level counts for when a site's share is estimated.
-PRIOR_DOCUMENTS = 20
-#: How far a site's odds move a document's.
-SITE_WEIGHT = 0.5
+#: Least and most documents that the broader level may count for when a site's share is estimated.
+PRIOR_RANGE = 1.0, 1e6
 
 _KINDS = np.zeros(256, dtype=np.int8)
 for _kind, _bytes in enumerate((b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b".,;:?!'\"()-", b" \t\n\r"), 1):
@@ -88,6 +86,21 @@ def learn_evidence(docs: DataFrame, labels: DataFrame) -> Logistic:
     return fit_logistic(np.array([r.features for r in rows]).reshape(len(rows), FEATURES), np.array([r.label for r in rows]), sizes)
 
 
+def prior_documents(squares: float, inner: float, outer: float, groups: int, parents: int, total: int, overlap: float) -> float:
+    """For how many documents of its own a group's parent should count.
+
+    This is the variance of the evidence inside groups over the variance of the
+    groups' true shares around their parents', both estimated by moments.
+    ``squares`` sums the squared evidence, ``inner`` (``outer``) the squared sum of
+    evidence of each group (parent) over its documents, and ``overlap`` the squared
+    documents of each group over those of its parent.
+    """
+    within = max(squares - inner, 0) / max(total - groups, 1)
+    between = (inner - outer - (groups - parents) * within) / max(total - overlap, 1)
+    least, most = PRIOR_RANGE
+    return most if between * most <= within else max(least, within / between)
+
+
 def _odds(share: Column) -> Column:
     return F.log(share / (1 - share))
 
@@ -99,7 +112,8 @@ def score_quality(docs: DataFrame, evidence: Logistic, host: Column, path: Colum
     text_print (xxhash64 of the text).
 
     ``host`` and ``path`` name a document's site; null is a site of its own.  A null text
-    counts as empty.  Every row gives one row; other columns are ignored.
+    counts as empty.  Every row, repeated ones too, gives one row, so an empty table
+    gives none; other columns are ignored.
     """
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -113,16 +127,28 @@ def score_quality(docs: DataFrame, evidence: Logistic, host: Column, path: Colum
     rows = stored(spread(sites).mapInArrow(
         weigh, f"doc_id {id_type}, host string, path string, text_print long, evidence double"), "evidence")
 
-    paths = rows.groupBy("host", "path").agg(F.count(F.lit(1)).alias("n"), F.sum("evidence").alias("good"))
-    hosts = paths.groupBy("host").agg(F.sum("n").alias("host_n"), F.sum("good").alias("host_good"))
-    whole = rows.agg((F.sum("evidence") + 0.5).alias("good"), (F.count(F.lit(1)) + 1).alias("n")).first()
-    corpus = (whole.good or 0.5) / whole.n
-    host_share = (F.col("host_good") + PRIOR_DOCUMENTS * corpus) / (F.col("host_n") + PRIOR_DOCUMENTS)
+    squared = F.col("good") * F.col("good") / F.col("n")
+    paths = rows.groupBy("host", "path").agg(F.count(F.lit(1)).alias("n"), F.sum("evidence").alias("good"),
+                                             F.sum(F.col("evidence") * F.col("evidence")).alias("squares"))
+    hosts = paths.groupBy("host").agg(F.sum("n").alias("host_n"), F.sum("good").alias("host_good"), F.sum("squares").alias("squares"),
+                                      F.sum(squared).alias("inner"), F.count(F.lit(1)).alias("paths"),
+                                      (F.sum(F.col("n").cast("double") * F.col("n")) / F.sum("n")).alias("overlap"))
+    whole = hosts.agg(
+        F.sum("host_n").alias("n"), F.sum("host_good").alias("good"), F.sum("squares").alias("squares"), F.sum("inner").alias("inner"),
+        F.sum(F.col("host_good") * F.col("host_good") / F.col("host_n")).alias("outer"), F.sum("paths").alias("paths"),
+        F.count(F.lit(1)).alias("hosts"), F.sum("overlap").alias("overlap"), F.sum(F.col("host_n").cast("double") * F.col("host_n")).alias("sizes")).first()
+    corpus, for_host, for_path = 0.5, *PRIOR_RANGE
+    if whole.n:
+        corpus = (whole.good + 0.5) / (whole.n + 1)
+        for_host = prior_documents(whole.squares, whole.outer, whole.good**2 / whole.n, whole.hosts, 1, whole.n, whole.sizes / whole.n)
+        for_path = prior_documents(whole.squares, whole.inner, whole.outer, whole.paths, whole.hosts, whole.n, whole.overlap)
+    hosts = hosts.select("host", "host_n", "host_good")
+    host_share = (F.col("host_good") + for_host * corpus) / (F.col("host_n") + for_host)
     shares = (paths.join(hosts, paths.host.eqNullSafe(hosts.host)).drop(hosts.host)
               .select(F.col("host").alias("h"), F.col("path").alias("p"),
-                      ((F.col("good") + PRIOR_DOCUMENTS * host_share) / (F.col("n") + PRIOR_DOCUMENTS)).alias("path_share")))
+                      ((F.col("good") + for_path * host_share) / (F.col("n") + for_path)).alias("path_share")))
     own = F.greatest(F.lit(1e-9), F.least(F.lit(1 - 1e-9), F.col("evidence")))
-    odds = _odds(own) + SITE_WEIGHT * (_odds(F.col("path_share")) - _odds(F.lit(corpus)))
+    odds = _odds(own) + _odds(F.col("path_share")) - _odds(F.lit(corpus))
     return (rows.join(shares, rows.host.eqNullSafe(F.col("h")) & rows.path.eqNullSafe(F.col("p")))
             .withColumn("quality", 1 / (1 + F.exp(-odds)))
             .select("doc_id", "host", "path", "evidence", "path_share", "quality", (F.col("quality") >= 0.5).alias("kept"), "text_print"))

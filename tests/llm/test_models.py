@@ -141,3 +141,17 @@ def test_sample_counts_copies_once(spark):
     assert sizes == {"a": 5000, "b": 3000}
     assert sorted(r.text for r in found if r.label == "a") == [f"text {i}" for i in range(10)]
     assert 400 < sum(r.label == "b" for r in found) < 600
+
+
+@pytest.mark.parametrize("spread", [0.0, 0.05, 0.2])
+def test_prior_follows_how_much_sites_differ(spread):
+    """The strength is the variance inside sites over that between them."""
+    rng = np.random.default_rng(8)
+    sites = [np.clip(0.5 + spread * rng.normal() + 0.1 * rng.normal(size=rng.integers(2, 60)), 0, 1) for _ in range(3000)]
+    total = sum(map(len, sites))
+    found = quality.prior_documents(sum((s**2).sum() for s in sites), sum(s.sum()**2 / len(s) for s in sites), sum(s.sum() for s in sites)**2 / total,
+                                    len(sites), 1, total, sum(len(s)**2 for s in sites) / total)
+    if spread:
+        assert found == pytest.approx(max(1, 0.1**2 / spread**2), rel=0.15)
+    else:
+        assert found > 500
