@@ -98,6 +98,20 @@ def _reachable(queries: DataFrame, pivots: np.ndarray, k: int, sizes: np.ndarray
     return queries.mapInArrow(route, "row long, vec_id long, vector array<long>, home long, cells array<long>")
 
 
+def query_groups(pivots: np.ndarray, asked: np.ndarray) -> np.ndarray:
+    """The group of each cell's queries: neighbouring cells share one until it
+    holds ``BLOCK_ROWS`` queries, as each group may need a copy of the data."""
+    order, left = [0], np.ones(len(pivots), dtype=bool)
+    left[0] = False
+    while left.any():
+        distance = ((pivots - pivots[order[-1]]) ** 2).sum(axis=1)
+        order.append(int(np.where(left, distance, np.inf).argmin()))
+        left[order[-1]] = False
+    groups = np.zeros(len(pivots), dtype=np.int64)
+    groups[order] = (np.cumsum(asked[order]) - asked[order]) // BLOCK_ROWS
+    return np.unique(groups, return_inverse=True)[1]
+
+
 def _share(cell: Column, counts: np.ndarray) -> Column:
     """One of the bounded blocks that the rows of a cell are dealt to."""
     return F.pmod(F.xxhash64("row"), _blocks(cell, counts)).cast("int")
@@ -110,7 +124,7 @@ def _blocks(cell: Column, counts: np.ndarray) -> Column:
 def meeting_blocks(queries: DataFrame, data: DataFrame, asked: np.ndarray, sizes: np.ndarray) -> tuple[DataFrame, DataFrame]:
     """Queries (row, vec_id, vector, home, cells) and data (row, vec_id, vector,
     cell), each with the units (cell, block, home, share) in which they meet.
-    ``asked`` and ``sizes`` count the queries and the data of each cell."""
+    ``asked`` counts the queries of each group ``home``, ``sizes`` the data of each cell."""
     asking = queries.withColumn("share", _share(F.col("home"), asked)).withColumn("cell", F.explode("cells")).drop("cells")
     # which groups of queries need a cell: at most one row for each two cells and share
     needed = asking.select(*[F.col(c).alias(c) for c in ("cell", "home", "share")]).distinct()
@@ -147,9 +161,11 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int, id_col: str = "vec
     closest = F.row_number().over(Window.partitionBy("cell").orderBy("distance"))
     nearest = [(r.cell, r.vec_id, r.distance) for r in data.select("cell", "vec_id", "distance", closest.alias("place")).where(F.col("place") <= k + 1).collect()]
 
-    queries = data.where("asks").select("row", "vec_id", "vector", F.col("cell").alias("home"))
+    groups = query_groups(pivots, asked)
+    home = F.element_at(F.lit(groups.tolist()), (F.col("cell") + 1).cast("int")).cast("long")
+    queries = data.where("asks").select("row", "vec_id", "vector", home.alias("home"))
     queries, data = meeting_blocks(stored(_reachable(queries, pivots, k, sizes, radii, nearest), "queries"),
-                                   data.select("row", "vec_id", "vector", "cell"), asked, sizes)
+                                   data.select("row", "vec_id", "vector", "cell"), np.bincount(groups, asked), sizes)
 
     def answer(asking: pa.Table, held: pa.Table) -> pa.Table:
         found = [np.zeros(0, dtype=np.int64)] * 4, []

@@ -58,6 +58,13 @@ def test_vectors_go_only_to_queries_that_can_need_them(spark, monkeypatch):
     assert met == {(q, v) for q in range(20) for v in range(40)} | {(50, v) for v in range(80)}
 
 
+def test_neighbouring_cells_share_a_group_of_queries(monkeypatch):
+    monkeypatch.setattr(vector_search, "BLOCK_ROWS", 10)
+    pivots = np.array([[0.0], [9.0], [1.0], [8.0]])
+    assert vector_search.query_groups(pivots, np.array([1, 2, 3, 1])).tolist() == [0, 0, 0, 0]
+    assert vector_search.query_groups(pivots, np.array([5, 20, 5, 5])).tolist() == [0, 1, 0, 1]
+
+
 def test_large_components_are_scored_exactly(spark):
     rows = [(0, [2.0**20 + 1, 3.0]), (1, [2.0**20, 5.0]), (2, [2.0**20, 4.0]), (3, [2.0**20, 5.0 + 2**-8])]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
