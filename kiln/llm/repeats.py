@@ -12,8 +12,11 @@ repeats, are verified by names of their own.
 Names travel in blocks: a task sorts the names of its texts into buckets by
 value and sends one binary row for each bucket, with the places in the same
 order.  A bucket holds about ``BUCKET_CHARS`` characters' worth of names,
-whatever the size of the corpus, and a frequent passage is only as many
-entries of eight bytes as it has copies.
+whatever the size of the corpus.  A task settles what it can by itself: of a
+name's places among its texts only the earliest goes to the name's bucket, since
+the others are repeats wherever else the name stands.  They go straight to
+their documents, so a passage in millions of documents is spread like these, and
+its bucket sees one entry for each million windows sent.
 """
 
 from __future__ import annotations
@@ -29,7 +32,7 @@ from pyspark.sql import functions as F
 
 from kiln.llm.steps import stored
 from kiln.llm.tokens import spread_out
-from kiln.llm.words import combine, scramble, text_steps, whole_windows, window_names, word_names, word_spans
+from kiln.llm.words import combine, scramble, text_steps, whole_windows, window_checks, window_names, word_names, word_spans
 from kiln.workspace import read_table
 
 WINDOW = 20
@@ -40,7 +43,8 @@ BUCKET_CHARS = 8_000_000
 SENT_TOGETHER = 1_000_000
 
 #: Windows of one bucket from one task: runs of ``counts`` windows share a document.
-_BLOCKS = "bucket long, names binary, ids binary, prints binary, counts binary, starts binary"
+#: Buckets below zero hold places that are settled, by document.
+_BLOCKS = "bucket long, names binary, checks binary, ids binary, prints binary, counts binary, starts binary"
 _SCHEMA = pa.schema([("bucket", pa.int64()), *((n.split()[0], pa.binary()) for n in _BLOCKS.split(", ")[1:])])
 
 
@@ -60,26 +64,65 @@ def _changes(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[True], np.logical_or.reduce([c[1:] != c[:-1] for c in columns])]))
 
 
-def _pack(bucket: np.ndarray, ids: np.ndarray, prints: np.ndarray, starts: np.ndarray, names: np.ndarray) -> pa.Table:
-    """One row for each bucket; ``names`` may be empty."""
+class Places(NamedTuple):
+    """Where names stand.  Windows are equal if both ``names`` and ``checks`` are."""
+
+    names: np.ndarray
+    checks: np.ndarray
+    ids: np.ndarray
+    prints: np.ndarray
+    starts: np.ndarray
+
+    def take(self, at: np.ndarray) -> Places:
+        return Places(*(column[at] for column in self))
+
+
+def _pack(bucket: np.ndarray, places: Places, named: bool = True) -> pa.Table:
+    """One row for each bucket, with or without the names."""
     order = np.argsort(bucket, kind="stable")
-    bucket, ids, prints, starts = (c[order] for c in (bucket, ids, prints, starts))
-    names = names[order] if len(names) else names
+    bucket, (names, checks, ids, prints, starts) = bucket[order], places.take(order)
+    if not named:
+        names, checks = names[:0], checks[:0]
     cuts, rows = _changes(bucket), []
     for a, b in zip(cuts, [*cuts[1:], len(bucket)]):
         own = _changes(ids[a:b], prints[a:b])
-        rows.append((int(bucket[a]), names[a:b].tobytes(), ids[a:b][own].tobytes(), prints[a:b][own].tobytes(),
+        rows.append((int(bucket[a]), names[a:b].tobytes(), checks[a:b].tobytes(), ids[a:b][own].tobytes(), prints[a:b][own].tobytes(),
                      _planes(np.diff(own, append=b - a)), _planes(starts[a:b])))
     return pa.table([pa.array(c, f.type) for c, f in zip(list(zip(*rows)) or [()] * len(_SCHEMA), _SCHEMA)], schema=_SCHEMA)
 
 
 def _unpack(block: pa.Table) -> tuple[np.ndarray, ...]:
-    """names, ids, prints, counts, starts of all rows of a bucket."""
+    """names, checks, ids, prints, counts, starts of all rows of a bucket."""
     plain = [np.concatenate([np.frombuffer(x, kind) for x in block[c].to_pylist()])
-             for c, kind in (("names", np.uint64), ("ids", np.int64), ("prints", np.int64))]
+             for c, kind in (("names", np.uint64), ("checks", np.uint32), ("ids", np.int64), ("prints", np.int64))]
     return *plain, *(np.concatenate([_from_planes(x) for x in block[c].to_pylist()]).astype(np.int64) for c in ("counts", "starts"))
 
 
+def _by_document(places: Places, parts: int) -> np.ndarray:
+    return (scramble(places.ids.view(np.uint64)) % np.uint64(parts)).astype(np.int64)
+
+
+def _same_name(names: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order by name, and there: is the one before, is the one after the same?"""
+    order = np.argsort(names)
+    same = np.zeros(len(names) + 1, dtype=bool)
+    same[1:-1] = names[order[1:]] == names[order[:-1]]
+    return order, same[:-1], same[1:]
+
+
+def later_places(places: Places) -> np.ndarray:
+    """The places whose window also starts earlier: in a document with a smaller
+    id, or earlier in the same one."""
+    order, before, after = _same_name(places.names)
+    at = order[before | after]
+    names, checks, ids, _, starts = places.take(at)
+    order = np.lexsort((starts, ids, checks, names))
+    at, names, checks, ids, starts = (c[order] for c in (at, names, checks, ids, starts))
+    fresh = _changes(names, checks)
+    first = np.repeat(fresh, np.diff(fresh, append=len(at)))
+    return at[(ids != ids[first]) | (starts != starts[first])]
+
+
 class Symbols(NamedTuple):
     """A step's texts after recompression.  ``left[i]`` is where the names begin
     that any passage starting at word ``i`` has in common wherever it stands, and
@@ -145,14 +188,23 @@ def _possible(symbols: Symbols, shared: np.ndarray, at: np.ndarray, width: int)
 def name_blocks(docs: DataFrame, buckets: int, width: int) -> DataFrame:
     """Names and their places by bucket: of all recompressed texts (doc_id, print,
     text), or, if ``docs`` has their shared names in a column ``starts``, of the
-    windows that may repeat."""
+    windows that may repeat.  Places that one task can settle are apart."""
     verify = "starts" in docs.columns
 
     def send(waiting: list[tuple]) -> pa.RecordBatch:
-        names, ids, prints, starts = (np.concatenate(x) for x in zip(*waiting))
+        places = Places(*(np.concatenate(x) for x in zip(*waiting)))
+        if verify:
+            settled = later_places(places)
+        else:  # two places are enough to show that a name is shared
+            order, before, after = _same_name(places.names)
+            settled = order[before & after]
+        is_open = np.ones(len(places.names), dtype=bool)
+        is_open[settled] = False
+        settled, left = places.take(~is_open), places.take(is_open)
         # multiply-shift: an even share of the name range for each bucket
-        bucket = ((names >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
-        return _pack(bucket, ids, prints, starts, names).combine_chunks().to_batches()[0]
+        bucket = ((left.names >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+        both = [_pack(bucket, left), _pack(-1 - _by_document(settled, buckets), settled, named=False)]
+        return pa.concat_tables(both).combine_chunks().to_batches()[0]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, count = [], 0
@@ -170,13 +222,14 @@ def name_blocks(docs: DataFrame, buckets: int, width: int) -> DataFrame:
                     at, row = whole_windows(rows, width)
                     own = _possible(symbols, shared[symbols.starts], at, width)
                     at, row = at[own], row[own]
-                    names = window_names(words, width)[at]
+                    names, checks = window_names(words, width)[at], window_checks(words, width)[at]
                 else:
                     row = np.searchsorted(rows, symbols.starts, side="right") - 1
                     own = np.diff(rows)[row] >= width  # shorter texts have no window
                     at, row, names = symbols.starts[own], row[own], symbols.names[own]
+                    checks = np.zeros(len(names), dtype=np.uint32)
                 if len(at):
-                    waiting.append((names, ids[first + row], prints[first + row], at - rows[row]))
+                    waiting.append((names, checks, ids[first + row], prints[first + row], at - rows[row]))
                     count += len(at)
                 if count >= SENT_TOGETHER:
                     yield send(waiting)
@@ -193,26 +246,22 @@ def repeated_places(blocks: DataFrame, parts: int, first_too: bool) -> DataFrame
     first words (doc_id, print, starts)."""
 
     def compare(block: pa.Table) -> pa.Table:
-        names, ids, prints, counts, starts = _unpack(block)
-        order = np.argsort(names)
-        same = np.zeros(len(names) + 1, dtype=bool)
-        same[1:-1] = names[order[1:]] == names[order[:-1]]
-        shared = order[same[1:] | same[:-1]]
-        owner = np.repeat(np.arange(len(ids), dtype=np.int32), counts)[shared]
-        names, starts, ids, prints = names[shared], starts[shared], ids[owner], prints[owner]
-        if not first_too:
-            order = np.lexsort((starts, ids, names))
-            names, starts, ids, prints = names[order], starts[order], ids[order], prints[order]
-            fresh = _changes(names)
-            first = np.repeat(fresh, np.diff(fresh, append=len(names)))
-            later = (ids != ids[first]) | (starts != starts[first])
-            starts, ids, prints = starts[later], ids[later], prints[later]
-        order = np.lexsort((prints, ids))
-        part = (scramble(ids[order].view(np.uint64)) % np.uint64(parts)).astype(np.int64)
-        return _pack(part, ids[order], prints[order], starts[order], names[:0])
+        bucket = block["bucket"][0].as_py()
+        if bucket < 0:
+            return block.set_column(0, _SCHEMA.field(0), pa.array(np.full(len(block), -1 - bucket)))
+        names, checks, ids, prints, counts, starts = _unpack(block)
+        owner = np.repeat(np.arange(len(ids), dtype=np.int32), counts)
+        places = Places(names, checks, ids[owner], prints[owner], starts)
+        if first_too:
+            order, before, after = _same_name(names)
+            found = places.take(order[before | after])
+        else:
+            found = places.take(later_places(places))
+        found = found.take(np.lexsort((found.prints, found.ids)))
+        return _pack(_by_document(found, parts), found, named=False)
 
     def gather(part: pa.Table) -> pa.Table:
-        _, ids, prints, counts, starts = _unpack(part)
+        _, _, ids, prints, counts, starts = _unpack(part)
         order = np.lexsort((prints, ids))
         starts = starts[spread_out((np.cumsum(counts) - counts)[order], counts[order])].astype("<u4")
         ids, prints, ends = ids[order], prints[order], np.cumsum(counts[order])

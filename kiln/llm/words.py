@@ -132,6 +132,17 @@ def window_names(names: np.ndarray, width: int) -> np.ndarray:
     return total[:len(names) - width + 1]
 
 
+def window_checks(names: np.ndarray, width: int) -> np.ndarray:
+    """Another hash of the same runs, 32 bits long: runs that share a window name
+    by chance differ here."""
+    if len(names) < width:
+        return np.zeros(0, dtype=np.uint32)
+    sums = np.zeros(len(names) + 1, dtype=np.uint64)
+    np.cumsum(names * _powers(_BASE, len(names)), out=sums[1:])
+    runs = (sums[width:] - sums[:-width]) * _powers(_BASE_INVERSE, len(names) - width + 1)
+    return (scramble(runs) >> np.uint64(32)).astype(np.uint32)
+
+
 def whole_windows(rows: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Index of every window of ``width`` words that lies in one row, and its
     row.  ``rows`` holds the first word of each row."""

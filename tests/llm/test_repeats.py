@@ -41,6 +41,38 @@ def test_repeated_rows_and_null_ids(spark):
     assert got == [(0, 30, 30), (1, 30, 0), (1, 30, 0), (1, 31, 30)]
 
 
+def test_a_frequent_passage_is_spread_over_its_documents(spark):
+    """Its names' buckets get a few places from each task, not one for each copy."""
+    from pyspark.sql import functions as F
+
+    from kiln.llm.repeats import name_blocks
+
+    passage = " ".join(f"w{i}" for i in range(30))
+    docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.xxhash64("id").alias("print"),
+                                    F.concat(F.lit(passage + " "), F.col("id").cast("string")).alias("text")).repartition(4)
+    rows = name_blocks(docs, 50, 20).selectExpr("bucket", "length(starts) DIV 4 AS places").collect()
+    settled = {r.bucket: r.places for r in rows if r.bucket < 0}
+    assert len(settled) == 50
+    assert sum(r.places for r in rows if r.bucket >= 0) < 4000 + 4 * 2 * 31 + 4000  # an own name or two for each text
+    assert sum(r.places for r in rows) > 5 * 4000
+
+
+def test_windows_that_share_a_name_by_chance_are_told_apart():
+    import numpy as np
+
+    from kiln.llm.repeats import Places, later_places
+    from kiln.llm.words import scramble, window_checks
+
+    columns = np.array([(7, 1, 5, 0), (7, 2, 6, 0), (7, 1, 8, 3), (7, 1, 8, 1), (9, 1, 1, 0), (7, 2, 6, 0)]).T
+    names, checks, ids, starts = columns
+    places = Places(names.astype(np.uint64), checks.astype(np.uint32), ids, ids, starts)
+    assert sorted(later_places(places)) == [2, 3]
+    words = scramble(np.arange(100, dtype=np.uint64) % np.uint64(30))
+    found = window_checks(words, 20)
+    assert len(found) == 81 and (found[:51] == found[30:]).all() and len(set(found.tolist())) == 30
+    assert len(window_checks(words[:5], 20)) == 0
+
+
 def test_empty_table(spark):
     assert without_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
