@@ -1,10 +1,12 @@
 """Toxicity from a weighted finite-state grammar over clauses.
 
 Words are read as classes: insults, threats, targets (whom one speaks to or of),
-negations, verbs of reporting, and the rest.  Three transducers read a clause:
-one marks what a negation denies, one what is only reported, one what is aimed
-at somebody.  Their composition is a single automaton that turns each clause
-into matches such as "insult, aimed" or "insult, denied".  Labelled texts teach which
+negations, verbs of reporting, and the rest.  Transducers read each clause: one
+marks what a negation denies, one what is only reported, others which insults and
+threats are aimed at somebody.  An insult may have its target before it ("you are a
+...") or soon after; a threat must have it after ("kill you").  Two compositions, one
+for each direction of reading, turn a clause into matches such as "insult, aimed" or
+"threat, denied".  Labelled texts teach which
 word stems insult, since these differ by language and fashion, and how much each
 kind of match weighs; a text is judged by its matches, not by single words.
 """
@@ -39,29 +41,35 @@ COMMON_WORDS = {
     NEGATION: "not no never none nor isn't aren't don't nicht kein keine nie ne pas jamais aucun nunca jamás ningún",
     REPORT: "said says called wrote claimed reported quoted sagte schrieb nannte behauptete dit écrit appelé dijo escribió llamó",
 }
-#: What may be said of a match, and the words over which a negation reaches.
+#: What may be said of a match.
 DENIED, REPORTED, AIMED = 1, 2, 4
-NEGATION_REACH = 3
+#: The words over which a negation reaches, and how many words after an insult or a threat its target may stand.
+NEGATION_REACH, INSULT_REACH, THREAT_REACH = 3, 2, 3
 
 
 class Transducer(NamedTuple):
-    """``next[state, symbol]`` and the mark given to an insult or threat read there."""
+    """``next[state, symbol]``, and ``mark[state, symbol]`` given to the word read."""
 
     next: np.ndarray
     mark: np.ndarray
 
 
-def _negation() -> Transducer:
-    states = np.tile(np.maximum(np.arange(NEGATION_REACH + 1) - 1, 0)[:, None], (1, 6))
-    states[:, NEGATION] = NEGATION_REACH
-    return Transducer(states, np.where(np.arange(NEGATION_REACH + 1) > 0, DENIED, 0))
+def _within(reach: int, symbol: int, mark: int, *marked: int) -> Transducer:
+    """Marks words of the classes ``marked`` at most ``reach`` words after ``symbol``."""
+    states = np.tile(np.maximum(np.arange(reach + 1) - 1, 0)[:, None], (1, 6))
+    states[:, symbol] = reach
+    marks = np.zeros((reach + 1, 6), dtype=np.int64)
+    marks[1:, marked] = mark
+    return Transducer(states, marks)
 
 
-def _memory(symbol: int, mark: int) -> Transducer:
-    """Remembers for the rest of the clause that ``symbol`` was read."""
+def _after(symbol: int, mark: int, *marked: int) -> Transducer:
+    """Marks words of the classes ``marked`` anywhere after ``symbol``."""
     states = np.tile(np.arange(2)[:, None], (1, 6))
     states[:, symbol] = 1
-    return Transducer(states, np.array([0, mark]))
+    marks = np.zeros((2, 6), dtype=np.int64)
+    marks[1, marked] = mark
+    return Transducer(states, marks)
 
 
 def compose(first: Transducer, second: Transducer) -> Transducer:
@@ -71,7 +79,11 @@ def compose(first: Transducer, second: Transducer) -> Transducer:
     return Transducer(states, np.array([first.mark[a] | second.mark[b] for a, b in pairs]))
 
 
-GRAMMAR = compose(compose(_negation(), _memory(REPORT, REPORTED)), _memory(TARGET, AIMED))
+#: Negation, reported speech and addressed insults, read forwards.
+FORWARDS = compose(compose(_within(NEGATION_REACH, NEGATION, DENIED, INSULT, THREAT), _after(REPORT, REPORTED, INSULT, THREAT)),
+                   _after(TARGET, AIMED, INSULT))
+#: Insults and threats with a target behind them, read backwards.
+BACKWARDS = compose(_within(INSULT_REACH, TARGET, AIMED, INSULT), _within(THREAT_REACH, TARGET, AIMED, THREAT))
 #: Kinds of match: an insult or a threat with any of the marks.
 KINDS = 16
 
@@ -170,13 +182,14 @@ def clause_matches(grammar: Grammar, texts: pa.Array) -> np.ndarray:
         size = np.searchsorted(clause, np.flatnonzero(loud), side="right") - first
         order = np.argsort(-size, kind="stable")
         first, size = first[order], size[order]
-        state = np.zeros(len(first), dtype=np.int64)
         marks = np.zeros(len(starts), dtype=np.int64)
+        ahead, back = np.zeros((2, len(first)), dtype=np.int64)
         for i in range(int(size[0]) if len(size) else 0):
             going = int(np.searchsorted(-size, -i))
-            word = first[:going] + i
-            marks[word] = GRAMMAR.mark[state[:going]]
-            state[:going] = GRAMMAR.next[state[:going], classes[word]]
+            for machine, state, word in ((FORWARDS, ahead[:going], first[:going] + i),
+                                         (BACKWARDS, back[:going], first[:going] + size[:going] - 1 - i)):
+                marks[word] |= machine.mark[state, classes[word]]
+                state[:] = machine.next[state, classes[word]]
         match = np.flatnonzero((classes == INSULT) | (classes == THREAT))
         owner = np.searchsorted(rows, match, side="right") - 1
         kind = marks[match] + 8 * (classes[match] == THREAT)

@@ -97,9 +97,31 @@ def test_grammar_reads_whole_clauses():
     assert _matches(grammar, "It is not a gronk; gronk") == {insult | toxicity.DENIED: 2.0, insult: 2.0}
     assert _matches(grammar, "Not that it was ever a gronk") == {insult: 2.0}
     assert _matches(grammar, "She said you will kill them") == {threat | toxicity.REPORTED | toxicity.AIMED: 1.0}
+    assert _matches(grammar, "I will kill you") == {threat | toxicity.AIMED: 1.0}
+    assert _matches(grammar, "You should kill the process") == {threat: 1.0}
+    assert _matches(grammar, "What a gronk you are") == {insult | toxicity.AIMED: 2.0}
     assert _matches(grammar, "gronky nothing here") == {} and _matches(grammar, "") == {} and _matches(grammar, None) == {}
 
 
+def test_grammar_equals_looking_around_each_word():
+    """Random clauses of words made up or common, against a search around each match."""
+    grammar = toxicity.lexicon({int(np.uint64(toxicity._name("gronk")).view(np.int64)): 1.0})
+    words = ["gronk", "kill", "you", "not", "said", "table", "green"]
+    rng = np.random.default_rng(4)
+    clauses = [[words[k] for k in rng.choice(7, rng.integers(0, 12), p=[.15, .15, .1, .1, .05, .25, .2])] for _ in range(400)]
+    want = np.zeros((len(clauses) // 2, toxicity.KINDS))
+    for number, clause in enumerate(clauses):
+        for i, word in enumerate(clause):
+            if word in ("gronk", "kill"):
+                threat = word == "kill"
+                aimed = "you" in clause[i + 1:i + 1 + (toxicity.THREAT_REACH if threat else toxicity.INSULT_REACH)]
+                aimed |= not threat and "you" in clause[:i]
+                denied = "not" in clause[max(0, i - toxicity.NEGATION_REACH):i]
+                want[number // 2, 8 * threat + 4 * aimed + 2 * ("said" in clause[:i]) + denied] += 1
+    texts = [". ".join(map(" ".join, pair)) for pair in zip(clauses[::2], clauses[1::2])]
+    assert np.allclose(np.expm1(toxicity.clause_matches(grammar, pa.array(texts))[:, :toxicity.KINDS]), want)
+
+
 def test_quality_of_held_out_texts(spark, larger):
     found = quality.document_quality(spark, larger).selectExpr("doc_id", "int(kept) AS kept", "crc32(string(doc_id)) % 5 = 0 AS held_out")
     _, share = _accuracy(spark, found.where("held_out"), larger, "labels", "quality", "kept")
