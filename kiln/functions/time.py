temperature_csv_log_load: split each date text once, without regular expressions

Symptom: Loading the CSV log spent most of its CPU time on dates, over 3,107 CPU seconds a GB of readings.
Evidence: Each pass over 980,000 rows took 12 to 16 CPU seconds in the event log while reading the CSV takes about 2; the plan split every date by a regular expression five times, once for each of its numbers.
Fix: One pattern test still decides whether a date is valid; its five numbers are then cut out at the separators with substring_index.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 644 -> 587 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 10.83 -> 8.80 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 3360 -> 2160 s, shuffle 0.54 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 65.00 -> 52.84 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 719 -> 552 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 10.83 -> 8.80 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -19,14 +19,13 @@ def parse_day_first(text: Column) -> Column:
 
     Returns null for null text and for text that does not match the pattern
     or names an impossible date or time (31-02, 24:00, minute 60).  One
-    pattern test gates the text, one split yields its five numbers.
+    pattern test gates the text; plain cuts at its separators then yield the
+    five numbers, without another regular expression.
     """
-    parts = F.split(text, "[- :]")
-
-    def part(i: int) -> Column:
-        return F.get(parts, i).try_cast("int")
-
-    parsed = F.try_make_timestamp_ntz(part(2), part(1), part(0), part(3), part(4), F.lit(0))
+    date, time = F.substring_index(text, " ", 1), F.substring_index(text, " ", -1)
+    day, month = F.substring_index(date, "-", 1), F.substring_index(F.substring_index(date, "-", 2), "-", -1)
+    numbers = [F.substring_index(date, "-", -1), month, day, F.substring_index(time, ":", 1), F.substring_index(time, ":", -1)]
+    parsed = F.try_make_timestamp_ntz(*[n.try_cast("int") for n in numbers], F.lit(0))
     return F.when(text.rlike(DAY_FIRST_PATTERN), parsed)
 
 

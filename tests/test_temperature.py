@@ -4,7 +4,9 @@ import datetime as dt
 
 import pytest
 from oracle import assert_same_rows, duckdb_over
+from pyspark.sql import functions as F
 
+from kiln.functions.time import parse_day_first
 from kiln.plans import temperature as T
 from kiln.plans import temperature_sql as S
 
@@ -141,3 +143,12 @@ def test_window_bounds_without_cleaned_dates(spark, scratch):
     b = T.trailing_window_bounds(spark, d).collect()
     assert [(r.latest_date, r.border_date, r.window_rows) for r in b] == [(None, None, 0)]
     assert T.temperature_tail_append(spark, d).count() == 0
+
+
+def test_day_first_text_is_matched_once_and_cut_without_patterns(spark):
+    texts = {"1-2-2024 3:04": "2024-02-01 03:04:00", "29-02-2024 23:59": "2024-02-29 23:59:00", "29-2-2023 1:1": None, "1-1-2024 24:00": None,
+             "1-1-2024 1:60": None, "1-1-2024  1:1": None, "1-1-2024 1:1\n": None, "1-1-2024-1:1": None, "1-1-2024": None, " ": None, "": None, None: None}
+    parsed = spark.createDataFrame([(t,) for t in texts], "noted string").select("noted", parse_day_first(F.col("noted")).cast("string").alias("at"))
+    assert {r.noted: r["at"] for r in parsed.collect()} == texts
+    plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") == 1 and "split(" not in plan
