@@ -289,7 +289,8 @@ def load_csv_log(spark: SparkSession, log: str, out: str) -> DataFrame:
     write_csv(clean_readings(readings).rows, f"{out}/staged")
     staged = read_csv(spark, f"{out}/staged", STAGED_SCHEMA, options={"dateFormat": "yyyy-MM-dd"})
     full_load(spark, staged, f"{out}/table")
-    append_tail(staged, f"{out}/table")
+    # the table now holds the staged rows by date, so only its last dates are read for the window
+    append_tail(_read_temperature_table(spark, f"{out}/table"), f"{out}/table")
 
     indoor = indoor_readings(readings).select(parse_day_first(F.col("noted_date")).cast("date").alias("noted_date"))
     counted = None

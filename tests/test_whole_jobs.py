@@ -48,6 +48,24 @@ def test_csv_log_is_staged_loaded_and_reconciled(spark, scratch):
         T.load_csv_log(spark, f"{scratch}/log.csv", f"{scratch}/out")
 
 
+def test_log_window_is_read_from_the_loaded_table(spark, scratch, monkeypatch):
+    """The table keeps its dates apart, so the trailing window needs no further pass over the staged file."""
+    with open(f"{scratch}/log.csv", "w") as f:
+        f.write("\n".join(["id,room_id,noted_date,temp,out/in", *(f"r{d},room,{d}-1-2024 1:05,20,In" for d in range(1, 9)), "none,room,,20,In"]) + "\n")
+    read, append = [], T.append_tail
+    monkeypatch.setattr(T, "append_tail", lambda rows, path: (read.extend(rows.inputFiles()), append(rows, path)))
+    T.load_csv_log(spark, f"{scratch}/log.csv", f"{scratch}/out")
+    assert read and all(f"{scratch}/out/table/noted_date=" in path for path in read)
+
+
+@pytest.mark.parametrize("line, want", [("a,room,n/a,20,Out", []), ("a,room,,20,In", [(None, 1, 1, 1)]), ("a,room,1-1-2024 1:05,,In", [(dt.date(2024, 1, 1), 1, 0, 0)])])
+def test_log_without_staged_dates(spark, scratch, line, want):
+    with open(f"{scratch}/log.csv", "w") as f:
+        f.write(f"id,room_id,noted_date,temp,out/in\n{line}\n")
+    for _ in range(2):
+        assert [tuple(r) for r in T.load_csv_log(spark, f"{scratch}/log.csv", f"{scratch}/out").collect()] == want
+
+
 def test_exports_become_plain_tables_and_marts(spark, scratch):
     sessions = _sessions(spark, [("1", "a", "u", T0, at(10), ["/x", "/y"], ["c"]), ("2", "b", "u", T0, at(20), [], []),
                                  ("3", "bad", None, T0, T0, [], [])])
