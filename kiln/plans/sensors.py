@@ -54,25 +54,30 @@ def sensor_hourly_filled(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hourly_filled(room_temperatures(readings_table(spark, tables_dir)))
 
 
-def _medians(part: pa.Table) -> pa.Table:
-    """Median of the preceding 24 hours for each minute of one room's day.  ``part``
-    counts the readings of each minute and temperature, the day before included."""
+def _far_medians(part: pa.Table) -> pa.Table:
+    """Median of the preceding 24 hours for each minute of one room's day that holds a
+    temperature far from it.  ``part`` counts the readings of each minute and
+    temperature, the day before included."""
     part = part.sort_by("minute")
     room, day = part["room_id"][0], part["day"][0].as_py()
-    minutes, counts = part["minute"].to_numpy(), part["n"].to_numpy()
-    values, place = np.unique(part["temp"].to_numpy(), return_inverse=True)
-    held, found, low, high = np.zeros(len(values), dtype=np.int64), [], 0, 0
-    for minute in np.unique(minutes[minutes >= day * WINDOW_MINUTES]):
-        enter, leave = np.searchsorted(minutes, [minute, minute - WINDOW_MINUTES])
+    minutes, counts, temps = (part[c].to_numpy() for c in ("minute", "n", "temp"))
+    values, place = np.unique(temps, return_inverse=True)
+    today = minutes >= day * WINDOW_MINUTES
+    asked, row_of = np.unique(minutes[today], return_inverse=True)
+    medians, filled = np.zeros(len(asked)), np.zeros(len(asked), dtype=bool)
+    held, low, high = np.zeros(len(values), dtype=np.int64), 0, 0
+    for i, (leave, enter) in enumerate(zip(np.searchsorted(minutes, asked - WINDOW_MINUTES), np.searchsorted(minutes, asked))):
         np.add.at(held, place[high:enter], counts[high:enter])
         np.subtract.at(held, place[low:leave], counts[low:leave])
         low, high = leave, enter
         running = np.cumsum(held)
         if running[-1]:
             middle = np.searchsorted(running, [(running[-1] - 1) // 2, running[-1] // 2], side="right")
-            found.append((minute, values[middle].mean()))
-    minute, median = zip(*found) if found else ((), ())
-    return pa.table([pa.array([room.as_py()] * len(found), pa.string()), pa.array(minute, pa.int64()), pa.array(median, pa.float64())],
+            medians[i], filled[i] = values[middle].mean(), True
+    # as in Spark, a difference that is no number (of two infinities) is a large one
+    far = filled[row_of] & ~(np.abs(temps[today] - medians[row_of]) <= FAR + ROUNDING)
+    found = np.unique(row_of[far])
+    return pa.table([pa.array([room.as_py()] * len(found), pa.string()), pa.array(asked[found], pa.int64()), pa.array(medians[found], pa.float64())],
                     names=["room_id", "minute", "median_temp"])
 
 
@@ -80,14 +85,18 @@ def rolling_outliers(rows: DataFrame) -> DataFrame:
     """Readings more than ten degrees from the median of their room's preceding 24
     hours: id, room_id, noted_at, temp, median_temp.
 
-    Each day of a room is a group of its own that also holds the day before it."""
+    The readings are dealt out once, by room and minute.  There the copies of a reading
+    meet, and there the medians come back, of the few minutes with a far reading.  Each
+    day of a room is a group of its own that also holds the day before it."""
     at = (_day("noted_at").cast("long") * WINDOW_MINUTES + F.hour("noted_at") * 60 + F.minute("noted_at")).alias("minute")
+    rows = rows.select("*", at).where("room_id IS NOT NULL AND minute IS NOT NULL").repartition("room_id", "minute")
     # copies of a reading count once
-    rows = rows.dropDuplicates(["id"]).select("*", at)
+    copy = F.row_number().over(Window.partitionBy("room_id", "minute", "id").orderBy("noted_at", "temp"))
+    rows = rows.withColumn("copy", copy).where("copy = 1").drop("copy")
     counts = rows.groupBy("room_id", "minute", "temp").agg(F.count(F.lit(1)).alias("n"))
     day = F.floor(F.col("minute") / WINDOW_MINUTES)
     slices = counts.withColumn("day", F.explode(F.array(day, day + 1)))
-    medians = slices.groupBy("room_id", "day").applyInArrow(_medians, "room_id string, minute long, median_temp double")
+    medians = slices.groupBy("room_id", "day").applyInArrow(_far_medians, "room_id string, minute long, median_temp double")
     far = F.abs(F.col("temp") - F.col("median_temp")) > FAR + ROUNDING
     return rows.join(medians, ["room_id", "minute"]).where(far).select("id", "room_id", "noted_at", "temp", "median_temp")
 

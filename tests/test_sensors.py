@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import random
+import re
 import statistics
 
 from kiln.plans import sensors
@@ -40,6 +42,26 @@ def test_outliers_equal_a_median_of_each_window(spark):
     assert {r.id for r in got if r.room_id == "z"} == {"far"}
 
 
+def test_odd_readings_among_outliers(spark):
+    inf = math.inf
+    rows = [("a", "r", at(1, 1), 20.0), ("b", "r", at(1, 2), inf), ("c", "s", at(1, 1), inf), ("d", "s", at(1, 2), inf), ("e", "s", at(2, 3), 0.0),
+            ("f", None, at(1, 1), 20.0), ("g", None, at(1, 2), 50.0), ("h", "t", at(1, 1), 20.0), ("h", "t", at(1, 1), 20.0), ("i", "t", at(1, 1), 60.0),
+            ("j", "t", at(1, 2), 60.0), ("j", "t", at(1, 2), 60.0)]
+    got = {r.id: r.median_temp for r in sensors.rolling_outliers(spark.createDataFrame(rows, ROWS)).collect()}
+    # a difference of two infinities is no number, which Spark ranks above every other; h counts once
+    assert got == {"b": 20.0, "d": inf, "j": 40.0}
+
+
+def test_readings_are_dealt_out_once_for_outliers(spark):
+    rows = [(f"r{i}", "r", at(1, i), 20.0 + 30 * (i == 9)) for i in range(12)]
+    found = sensors.rolling_outliers(spark.createDataFrame(rows, ROWS))
+    plan = found._jdf.queryExecution().executedPlan()
+    # the readings, for either side of the join; the counts of each day and the day after; the few medians
+    assert len(re.findall(r"^\W*Exchange ", plan.toString(), re.MULTILINE)) == 4
+    assert [r.id for r in found.collect()] == ["r9"]
+    assert "ReusedExchange" in plan.toString()  # both sides take the same readings
+
+
 def test_no_rows(spark):
     none = spark.createDataFrame([], ROWS)
     assert sensors.hourly_filled(none).collect() == [] and sensors.rolling_outliers(none).collect() == []
